@@ -8,40 +8,46 @@ two results row by row.
 from __future__ import annotations
 
 
-def _int(name: str) -> str:
-    return f"CASE WHEN regexp_full_match({name}, '-?[0-9]+') THEN TRY_CAST({name} AS INTEGER) END AS {name}"
+def _int(name: str, prefix: str) -> str:
+    return f"CASE WHEN regexp_full_match({name}, '-?[0-9]+') THEN TRY_CAST({name} AS INTEGER) END AS {prefix}{name}"
 
 
-def _text(name: str) -> str:
-    return f"NULLIF({name}, '') AS {name}"
+def _text(name: str, prefix: str) -> str:
+    return f"NULLIF({name}, '') AS {prefix}{name}"
 
 
-_PRICE = (
-    "CASE WHEN regexp_full_match(price, '-?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN CAST(price AS DOUBLE) "
-    "WHEN price = 'NaN' THEN CAST('NaN' AS DOUBLE) END AS price"
-)
+def _price(prefix: str) -> str:
+    return (
+        "CASE WHEN regexp_full_match(price, '-?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN CAST(price AS DOUBLE) "
+        f"WHEN price = 'NaN' THEN CAST('NaN' AS DOUBLE) END AS {prefix}price"
+    )
 
 
-def _typed(txn_id_as_int: bool, extra: str = "") -> str:
+def typed_columns_sql(txn_id_as_int: bool, prefix: str = "") -> str:
+    """The 16 typed feed fields as a select list, each alias prefixed with ``prefix``."""
     cols = [
-        _int("order_id"),
-        _int("customer_id"),
-        _text("customer_name"),
-        _int("product_id"),
-        _text("product_name"),
-        _text("product_category"),
-        _text("payment_type"),
-        _int("qty"),
-        _PRICE,
-        _text("datetime"),
-        _text("country"),
-        _text("city"),
-        _text("ecommerce_website_name"),
-        _int("payment_txn_id") if txn_id_as_int else _text("payment_txn_id"),
-        _text("payment_txn_success"),
-        _text("failure_reason"),
+        _int("order_id", prefix),
+        _int("customer_id", prefix),
+        _text("customer_name", prefix),
+        _int("product_id", prefix),
+        _text("product_name", prefix),
+        _text("product_category", prefix),
+        _text("payment_type", prefix),
+        _int("qty", prefix),
+        _price(prefix),
+        _text("datetime", prefix),
+        _text("country", prefix),
+        _text("city", prefix),
+        _text("ecommerce_website_name", prefix),
+        _int("payment_txn_id", prefix) if txn_id_as_int else _text("payment_txn_id", prefix),
+        _text("payment_txn_success", prefix),
+        _text("failure_reason", prefix),
     ]
-    return "SELECT " + ", ".join(cols) + extra + " FROM shop_orders"
+    return ", ".join(cols)
+
+
+def _typed(txn_id_as_int: bool) -> str:
+    return "SELECT " + typed_columns_sql(txn_id_as_int) + " FROM shop_orders"
 
 
 _ALL_PRESENT = " AND ".join(
