@@ -4,11 +4,12 @@ Records that are not 16 fields wide after repair, carry the placeholder
 timestamp, have an empty field among the first 15, or lack a full time of day
 are set aside with the first check they fail.  Repeated lines stay repeated.
 
-Plan shape: one scan of the line column and no shuffle.  The repaired field
-array is produced by a one-element ``explode``: a filter above a generator is
-not rewritten into the expression that made its input, so the quote removal,
-country rewrites and split run once per line instead of once per reference in
-the checks.
+Plan shape: one scan of the line column, one whole-stage-codegen stage, no
+shuffle.  The repaired field array is computed in a projection (where shared
+subexpressions such as the quote removal are evaluated once) and passed
+through a one-element ``explode``.  A filter above a generator is not
+rewritten into the expression that made its input, so the repair runs once
+per line instead of once per reference in the checks.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from ordercraft.plans.tables import read_table
 
 def _checked(lines: DataFrame, *keep: str) -> DataFrame:
     """Each line with its repaired fields and the first failed check (NULL when it passes)."""
-    with_fields = lines.select(*keep, F.col("line"), F.explode(F.array(repaired_fields(F.col("line")))).alias("_fields"))
+    computed = lines.select(*keep, F.col("line"), repaired_fields(F.col("line")).alias("_repaired"))
+    with_fields = computed.select(*keep, F.col("line"), F.explode(F.array(F.col("_repaired"))).alias("_fields"))
     return with_fields.select(*keep, "line", "_fields", rejection_check(F.col("_fields")).alias("_check"))
 
 
