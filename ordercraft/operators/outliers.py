@@ -1,16 +1,18 @@
 """Three-sigma screening: global bounds, a filter, flags and iterative clipping.
 
 Bounds are global statistics of a column, so any plan needs them before it
-can test a row.  Here they are a one-row aggregate referenced as scalar
-subqueries: Spark merges the subqueries into one aggregation job (partial
-aggregation per task, one row per task shuffled), then filters in a second
-pass that is a plain scan with no join.
+can test a row.  They are computed by one aggregation job (partial
+aggregates per task, one row per task shuffled) whose few numbers come back
+as literals; the filter is then a second, plain pass with no join.  Scalar
+subqueries would keep the plan lazy, but Spark re-runs one per reference of
+a bound, rescanning the input each time.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from decimal import Decimal, localcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +35,11 @@ def sigma_bounds(df: DataFrame, columns: Sequence[str], k: float = 3.0) -> DataF
 
 def _bound_tests(df: DataFrame, columns: Sequence[str], k: float) -> dict[str, Column]:
     """Per column, a test that is true when the value lies within its bounds (or the deviation is NULL)."""
-    bounds = sigma_bounds(df, columns, k)
+    bounds = sigma_bounds(df, columns, k).first()
     tests = {}
     for c in columns:
-        lower = bounds.select(f"{c}_lower").scalar()
-        upper = bounds.select(f"{c}_upper").scalar()
-        tests[c] = F.when(lower.isNull(), F.lit(True)).otherwise(F.col(c).between(lower, upper))
+        lower, upper = bounds[f"{c}_lower"], bounds[f"{c}_upper"]
+        tests[c] = F.lit(True) if lower is None else F.col(c).between(F.lit(lower), F.lit(upper))
     return tests
 
 
@@ -62,6 +63,13 @@ def flag_sigma_outliers(df: DataFrame, columns: Sequence[str], k: float = 3.0) -
     return flagged.filter(cond)
 
 
+def _exact_moments(values: DataFrame, column: str) -> tuple[int, Decimal, Decimal]:
+    """Row count, sum and sum of squares of ``column`` over a table of (value, row count), in exact decimal."""
+    x, rows = exact_money(F.col(column)), F.col("_rows").cast("decimal(20,0)")
+    n, total, squares = values.agg(F.sum("_rows"), F.sum(rows * x), F.sum(rows * x * x)).first()
+    return n or 0, total, squares
+
+
 def clip_bounds_until_stable(df: DataFrame, column: str, k: float = 3.0) -> tuple[float, float] | None:
     """The final bounds of repeated three-sigma clipping of one column, or None if no round applies.
 
@@ -69,31 +77,33 @@ def clip_bounds_until_stable(df: DataFrame, column: str, k: float = 3.0) -> tupl
     keeps values within ``mean -/+ k`` deviations.  Rounds repeat until one
     removes nothing or fewer than two rows remain.  Because every round keeps
     an interval of values, the kept rows are always those within the latest
-    bounds, so each round is an aggregation over the table of distinct values
-    and their row counts.  That table is checkpointed once; each round then
-    runs two small jobs over it and brings back two numbers.
+    bounds, so a round is one aggregation over the table of distinct values
+    and their row counts.  That table is checkpointed once (it is no larger
+    than the number of distinct values); each round then runs one small job
+    returning three exact sums, from which the driver derives the next bounds.
     """
     from ordercraft.session import reliable_checkpoint
 
     values = reliable_checkpoint(df.groupBy(column).agg(F.count(F.lit(1)).alias("_rows")))
-    x, rows = F.col(column), F.col("_rows")
+    x = F.col(column)
     lower = upper = None
-    while True:
-        current = values if lower is None else values.filter(x.between(lower, upper))
-        n, total = current.agg(F.sum(rows), F.sum(rows.cast("decimal(20,0)") * exact_money(x))).first()
-        if n is None or n < 2:
-            break
-        mean = float(total) / n
-        squares = current.agg(F.sum(rows * (x - F.lit(mean)) * (x - F.lit(mean)))).first()[0]
-        sd = math.sqrt(squares / (n - 1))
-        # Rows kept so far lie within the earlier bounds, so the kept interval is the intersection.
-        new_lower, new_upper = mean - k * sd, mean + k * sd
-        if lower is not None:
-            new_lower, new_upper = max(lower, new_lower), min(upper, new_upper)
-        kept = values.filter(x.between(new_lower, new_upper)).agg(F.sum(rows)).first()[0] or 0
-        lower, upper = new_lower, new_upper
-        if kept == n or kept < 2:
-            break
+    previous = None
+    with localcontext() as ctx:
+        ctx.prec = 80
+        while True:
+            current = values if lower is None else values.filter(x.between(F.lit(lower), F.lit(upper)))
+            n, total, squares = _exact_moments(current, column)
+            if n == previous or n < 2:
+                # The last round removed nothing, or too few rows remain for a deviation.
+                break
+            mean = total / n
+            variance = (squares - total * total / n) / (n - 1)
+            sd = math.sqrt(max(float(variance), 0.0))
+            new_lower, new_upper = float(mean) - k * sd, float(mean) + k * sd
+            # Rows kept so far lie within the earlier bounds, so the kept interval is the intersection.
+            if lower is not None:
+                new_lower, new_upper = max(lower, new_lower), min(upper, new_upper)
+            lower, upper, previous = new_lower, new_upper, n
     return None if lower is None else (lower, upper)
 
 

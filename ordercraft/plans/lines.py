@@ -35,7 +35,7 @@ def repair_order_lines(lines: DataFrame) -> DataFrame:
 
 
 def repair_order_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repair_order_lines(read_table(spark, tables_dir, "order_lines", ["line"]))
+    return repair_order_lines(read_table(spark, tables_dir, "order_lines", ["line"], spread_rows=True))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def repair_rejected_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rejected_lines(read_table(spark, tables_dir, "order_lines", ["source_file", "line_no", "line"]))
+    return rejected_lines(read_table(spark, tables_dir, "order_lines", ["source_file", "line_no", "line"], spread_rows=True))
 
 
 # Reference SQL for the jobs above, over DuckDB views named like the tables.

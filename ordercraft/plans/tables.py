@@ -9,10 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from ordercraft.schema import ORDER_FIELDS
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, columns: Iterable[str] | None = None) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer splits than the cluster has cores.
+
+    A large table is read in many splits and is returned as it is, with no
+    shuffle.  A table stored as a single row group is read by one task; the
+    per-row work after the scan (typing, regular expressions) is then spread
+    over the cluster at the cost of one small shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    columns: Iterable[str] | None = None,
+    *,
+    spread_rows: bool = False,
+) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``; naming columns prunes the scan to them."""
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return df if columns is None else df.select(*columns)
+    df = df if columns is None else df.select(*columns)
+    return spread(df) if spread_rows else df
 
 
 def order_feed(spark: SparkSession, tables_dir: str, *, with_source: bool = False) -> DataFrame:
