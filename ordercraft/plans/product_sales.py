@@ -54,6 +54,24 @@ def sales_report(sales: DataFrame, by_country: bool = False) -> DataFrame:
     )
 
 
+# The sales report in Spark SQL over a view of the cleaned product sales.
+SALES_REPORT_SPARK_SQL = """
+SELECT product_category AS Category, {extra}
+       CAST(ROUND(SUM(TRY_CAST(price AS DECIMAL(38,6))), 2) AS DOUBLE) AS Sales,
+       COUNT(order_id) AS Units_Sold
+FROM product_sales
+GROUP BY product_category{group_extra}
+"""
+
+
+def sales_report_sql(sales: DataFrame, by_country: bool = False) -> DataFrame:
+    """The sales report written in Spark SQL; the same plan as :func:`sales_report`."""
+    from ordercraft.sources.views import query_view
+
+    extra, group_extra = ("country,", ", country") if by_country else ("", "")
+    return query_view(sales, "product_sales", SALES_REPORT_SPARK_SQL.format(extra=extra, group_extra=group_extra))
+
+
 def clean_product_sales_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product sales cleaning over the ``shop_orders`` table."""
     return clean_product_sales(order_feed(spark, tables_dir))
@@ -69,6 +87,52 @@ def sales_by_category_country_from_tables(spark: SparkSession, tables_dir: str)
     return sales_report(clean_product_sales_from_tables(spark, tables_dir), by_country=True)
 
 
+# Characters treated as white space when folding category spellings (includes no-break space).
+_SPACE = "[\\s\u00a0]+"
+# The fault marker feeds put in a field; it is kept as it is when folding.
+_FAULT_MARKER = "CORRUPTED"
+
+
+def category_key(label: F.Column) -> F.Column:
+    """A spelling-insensitive key of a category label: trimmed, single-spaced, ``', '`` between parts, lower case."""
+    spaced = F.regexp_replace(label, _SPACE, " ")
+    commas = F.regexp_replace(spaced, " ?, ?", ", ")
+    return F.lower(F.trim(commas))
+
+
+def normalized_category(label: F.Column) -> F.Column:
+    """The product group of a label's folded spelling, else the folded spelling in title case."""
+    from ordercraft.functions.categories import CATEGORY_GROUPS
+
+    key = category_key(label)
+    folded_groups = {raw.lower(): group for raw, group in CATEGORY_GROUPS.items()}
+    expr = None
+    for raw, group in folded_groups.items():
+        test = key == raw
+        expr = F.when(test, F.lit(group)) if expr is None else expr.when(test, F.lit(group))
+    return expr.when(F.upper(key) == _FAULT_MARKER, F.lit(_FAULT_MARKER)).otherwise(F.initcap(key))
+
+
+def sales_by_normalized_category(raw: DataFrame) -> DataFrame:
+    """Sales per category after folding case, white space and comma-spacing variants of the labels.
+
+    Exact recoding leaves ``'PILLOWS'``, ``'Plants\u00a0'`` or ``'Garden,Plants'`` in
+    groups of their own; here they join their product group.  ``labels`` counts
+    the raw spellings folded into each category.
+    """
+    kept = product_sales_rows(raw)
+    folded = kept.withColumn("Category", normalized_category(F.col("product_category")))
+    return folded.groupBy("Category").agg(
+        sum_cents(F.col("price")).alias("Sales"),
+        F.count("order_id").alias("Units_Sold"),
+        F.countDistinct("product_category").alias("labels"),
+    )
+
+
+def sales_by_normalized_category_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_by_normalized_category(order_feed(spark, tables_dir))
+
+
 def category_recode_audit(raw: DataFrame) -> DataFrame:
     """How each raw category label of the kept rows maps under recoding, with row counts."""
     kept = product_sales_rows(raw)

@@ -60,7 +60,50 @@ def write_quarantine(rejected: DataFrame, path: str, mode: str = "errorifexists"
     rejected.write.mode(mode).partitionBy("reason").parquet(path)
 
 
+# Rows dated more than this many days before their file arrived count as late.
+LATE_AFTER_DAYS = 7
+_ARRIVAL_IN_PATH = r"inbox/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+_ORDER_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+
+def order_lateness_by_arrival(feed: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per file arrival date: rows, rows with a readable order date, late rows and the largest delay.
+
+    The arrival date is the ``inbox/<date>/`` part of ``source_file``; the order
+    date is the leading ``yyyy-MM-dd`` of ``datetime`` (with or without a time,
+    ``T`` or seconds).  A row is late when its order date is more than
+    ``late_after_days`` days before arrival.  Rows count per arrival, so the
+    report shows how far behind each day's deliveries reach.
+    """
+    arrival = F.try_to_date(F.regexp_extract("source_file", _ARRIVAL_IN_PATH, 1), "yyyy-MM-dd")
+    ordered = F.try_to_date(F.regexp_extract("datetime", _ORDER_DAY, 0), "yyyy-MM-dd")
+    delay = F.datediff(F.col("arrival_date"), F.col("_ordered"))
+    dated = feed.select(arrival.alias("arrival_date"), ordered.alias("_ordered"))
+    return dated.groupBy("arrival_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("_ordered").alias("dated_rows"),
+        F.count(F.when(delay > late_after_days, F.lit(1))).alias("late_rows"),
+        F.max(delay).alias("max_delay_days"),
+    )
+
+
+def order_lateness_by_arrival_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_lateness_by_arrival(order_feed(spark, tables_dir, with_source=True))
+
+
 # Reference SQL for the jobs above, over DuckDB views named like the tables.
+ORDER_LATENESS_BY_ARRIVAL_SQL = f"""
+WITH d AS (
+  SELECT TRY_CAST(NULLIF(regexp_extract(source_file, 'inbox/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1), '') AS DATE)
+           AS arrival_date,
+         TRY_CAST(NULLIF(regexp_extract(datetime, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}', 0), '') AS DATE) AS ordered
+  FROM shop_orders)
+SELECT arrival_date, COUNT(*) AS rows, COUNT(ordered) AS dated_rows,
+       COUNT(*) FILTER (WHERE date_diff('day', ordered, arrival_date) > {LATE_AFTER_DAYS}) AS late_rows,
+       CAST(MAX(date_diff('day', ordered, arrival_date)) AS INTEGER) AS max_delay_days
+FROM d GROUP BY arrival_date
+"""
+
 _REASON_SQL = (
     "CASE "
     + " ".join(

@@ -52,3 +52,13 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV with a header, column types inferred from the data (one extra pass over the files)."""
     return spark.read.options(**CSV_OPTIONS).csv(path, header=True, inferSchema=True)
+
+
+def read_csv_columns(spark: SparkSession, path: str, positions: dict[int, str], *, header: bool = False) -> DataFrame:
+    """Pick columns of a CSV lookup list by 0-based position, as text, under the given names.
+
+    With ``header=False`` a header line, if any, is read as data, which suits
+    lists whose first line must count like any other.
+    """
+    df = spark.read.options(**CSV_OPTIONS).csv(path, header=header)
+    return df.select(*[F.col(df.columns[i]).alias(name) for i, name in sorted(positions.items())])
