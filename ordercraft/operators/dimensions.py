@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Assumed upper bound of a dimension row's size, used to decide on a broadcast.
-DIMENSION_ROW_BYTES = 512
 
 
 def _size_in_bytes(text: str) -> int:
@@ -21,15 +19,21 @@ def _size_in_bytes(text: str) -> int:
     return int(text)
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], dim_rows: int) -> DataFrame:
-    """Inner-join ``dim`` to ``fact``, broadcasting ``dim`` only when its known size fits.
+def measured_bytes(df: DataFrame) -> int:
+    """The size of ``df``'s rows as JSON text, in bytes: one small aggregation job."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0]
+    return int(size or 0)
 
-    ``dim_rows`` is the dimension's row count (a parameter of the generator,
-    not an estimate).  Beyond the broadcast threshold the join is a regular
-    shuffle join, which adaptive execution can still split when keys are skewed.
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Inner-join ``dim`` to ``fact``, broadcasting ``dim`` only when its measured size fits.
+
+    The dimension's size is measured, not estimated, against the session's
+    broadcast threshold.  Beyond it the join is a regular shuffle join, which
+    adaptive execution can still split when keys are skewed.
     """
     threshold = _size_in_bytes(fact.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b"))
-    if 0 < dim_rows * DIMENSION_ROW_BYTES <= threshold:
+    if 0 < threshold and measured_bytes(dim) <= threshold:
         dim = F.broadcast(dim)
     return fact.join(dim, on, "inner")
 

@@ -140,8 +140,9 @@ def generate_orders(
 ) -> DataFrame:
     """``n`` order records in feed order, all fields as text, with faults injected.
 
-    ``customers``, ``products`` and ``cities`` carry a 0-based ``idx``; their
-    row counts are given so that the joins can broadcast them only when small.
+    ``customers``, ``products`` and ``cities`` carry a 0-based ``idx`` and
+    hold ``customer_count``, ``product_count`` and ``city_count`` rows; each is
+    broadcast only when its measured size fits the broadcast threshold.
     One payment in twenty fails and gets a uniformly drawn reason; the others
     succeed with no reason.  Dates are uniform from ``start`` to ``end``, both
     included.  Then about ``corrupt_percent`` % of rows get one corrupted field.
@@ -195,9 +196,9 @@ def generate_orders(
         F.col("idx").alias("product_idx"), "product_id", "product_name", "product_category", "price"
     )
     city = cities.select(F.col("idx").alias("city_idx"), "city", "country")
-    joined = join_dimension(base, cust, "customer_idx", customer_count)
-    joined = join_dimension(joined, prod, "product_idx", product_count)
-    joined = join_dimension(joined, city, "city_idx", city_count)
+    joined = join_dimension(base, cust, "customer_idx")
+    joined = join_dimension(joined, prod, "product_idx")
+    joined = join_dimension(joined, city, "city_idx")
     rows = joined.select("order_no", *[F.col(f).cast("string").alias(f) for f in ORDER_FIELDS])
     return corrupt_cells(rows, ORDER_FIELDS, [F.col("order_no")], seed, corrupt_percent).select(*ORDER_FIELDS)
 
