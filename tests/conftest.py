@@ -44,9 +44,7 @@ def tables(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_tables(data_root) -> str:
     """A small copy of the tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")
-    ) else os.path.join(data_root, "odd")
+    return os.path.join(data_root, "odd")
 
 
 @pytest.fixture()
