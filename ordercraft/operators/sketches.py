@@ -44,8 +44,9 @@ def frequent_items(df: DataFrame, column: str, min_share: float, out: str = "row
 
     Counts are exact: a grouped count combines rows per task before the
     shuffle, so its cost is one row per distinct value and task.  The total is
-    a scalar subquery over the same input.
+    a scalar subquery summing those same counts, so Spark reuses the grouped
+    count's shuffle instead of scanning the input again.
     """
-    total = df.agg(F.count(F.lit(1)))
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias(out))
+    total = counts.agg(F.sum(out))
     return counts.filter(F.col(out) >= F.lit(min_share) * total.scalar())
