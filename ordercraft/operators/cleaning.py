@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -60,5 +61,5 @@ def drop_sentinel(df: DataFrame, column: str = "datetime", value: str = DATETIME
 
 
 def split_part(text: Column, separator: str, index: int) -> Column:
-    """The 0-based ``index``-th part of text split at a literal one-character separator, NULL if absent."""
-    return F.get(F.split(text, "\\" + separator if separator in ".|*+?^$()[]{}\\" else separator, -1), index)
+    """The 0-based ``index``-th part of text split at every occurrence of ``separator``; NULL if absent."""
+    return F.get(F.split(text, re.escape(separator), -1), index)

@@ -14,15 +14,16 @@ or country costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordercraft.functions.categories import recode_category
-from ordercraft.functions.money import sum_cents
+from ordercraft.functions.categories import CATEGORY_GROUPS, recode_category
+from ordercraft.functions.money import cents, exact_line_total, exact_money, sum_cents
 from ordercraft.operators.cleaning import drop_incomplete, drop_sentinel, type_order_fields
 from ordercraft.plans.sql_fragments import CLEAN_PRODUCT_SALES_SQL, MONEY_SQL_TYPE, PRODUCT_SALES_KEPT_SQL, RECODE_SQL
 from ordercraft.plans.tables import order_feed
 from ordercraft.schema import PRODUCT_SALES_COLUMNS
+from ordercraft.sources.views import query_view
 
 
 def product_sales_rows(raw: DataFrame) -> DataFrame:
@@ -66,8 +67,6 @@ GROUP BY product_category{group_extra}
 
 def sales_report_sql(sales: DataFrame, by_country: bool = False) -> DataFrame:
     """The sales report written in Spark SQL; the same plan as :func:`sales_report`."""
-    from ordercraft.sources.views import query_view
-
     extra, group_extra = ("country,", ", country") if by_country else ("", "")
     return query_view(sales, "product_sales", SALES_REPORT_SPARK_SQL.format(extra=extra, group_extra=group_extra))
 
@@ -102,8 +101,6 @@ def category_key(label: F.Column) -> F.Column:
 
 def normalized_category(label: F.Column) -> F.Column:
     """The product group of a label's folded spelling, else the folded spelling in title case."""
-    from ordercraft.functions.categories import CATEGORY_GROUPS
-
     key = category_key(label)
     folded_groups = {raw.lower(): group for raw, group in CATEGORY_GROUPS.items()}
     expr = None
@@ -146,8 +143,6 @@ def category_recode_audit_from_tables(spark: SparkSession, tables_dir: str) -> D
 
 def revenue_by_category(sales: DataFrame) -> DataFrame:
     """Rows, units and quantity-weighted revenue per category, the measures the sales report leaves out."""
-    from ordercraft.functions.money import cents, exact_line_total
-
     return sales.groupBy(F.col("product_category").alias("Category")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(F.col("qty").cast("bigint")).alias("units"),
@@ -182,10 +177,6 @@ def country_category_share(sales: DataFrame) -> DataFrame:
     The share divides exact decimal sums; the window runs over the already
     aggregated report (one row per category and country), partitioned by country.
     """
-    from pyspark.sql import Window
-
-    from ordercraft.functions.money import cents, exact_money
-
     pair = sales.groupBy(F.col("product_category").alias("Category"), "country").agg(
         F.sum(exact_money(F.col("price"))).alias("_sum"),
         F.count("order_id").alias("Units_Sold"),
@@ -201,8 +192,6 @@ def country_category_share_from_tables(spark: SparkSession, tables_dir: str) ->
 
 def top_category_by_country(report: DataFrame) -> DataFrame:
     """Per country, the category row or rows with the highest Sales of the per-country report."""
-    from pyspark.sql import Window
-
     best = F.max("Sales").over(Window.partitionBy("country"))
     return report.withColumn("_best", best).filter(F.col("Sales") == F.col("_best")).select(
         "country", "Category", "Sales", "Units_Sold"
