@@ -38,3 +38,44 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Settings for large inputs.  Adaptive execution re-plans partition counts and joins from
+# run-time sizes and splits skewed join partitions; the state store keeps streaming state
+# off the JVM heap.
+LARGE_INPUT_SETTINGS: dict[str, str] = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+# Target shuffle partition size before adaptive coalescing.
+SHUFFLE_PARTITION_BYTES = 128 * 2**20
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = SHUFFLE_PARTITION_BYTES, minimum: int = 8) -> int:
+    """A starting shuffle partition count for an input of ``input_bytes``.
+
+    Start with enough partitions that each holds about ``partition_bytes``;
+    adaptive execution then merges the small ones, so starting high costs little
+    while starting low makes partitions spill.
+    """
+    return max(minimum, -(-input_bytes // partition_bytes))
+
+
+def apply_large_input_settings(spark: SparkSession, input_bytes: int) -> None:
+    """Apply :data:`LARGE_INPUT_SETTINGS` and a shuffle partition count sized for the input.
+
+    The state store provider can only be chosen before a streaming query first
+    runs, so it is left alone when the session already names one.
+    """
+    for key, value in LARGE_INPUT_SETTINGS.items():
+        if key == "spark.sql.streaming.stateStore.providerClass" and spark.conf.get(key, None):
+            continue
+        spark.conf.set(key, value)
+    spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(input_bytes)))
