@@ -7,10 +7,12 @@ typing is left to the jobs so that one typing rule applies to every source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordercraft.operators.dimensions import join_dimension
 from ordercraft.schema import FEED_SCHEMA
+from ordercraft.session import reliable_checkpoint
 
 # CSV dialect of the feeds: comma separated, double quotes, a quote inside a quoted value doubled.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
@@ -32,21 +34,29 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with their file and 1-based line number.
-
-    Numbering needs a file's lines in order, so each file is read as one
-    value and split; this bounds a task by the largest file, which suits feed
-    files.  Use :func:`read_lines` when numbers are not needed.
+    """Lines with their file and 1-based line number, for files of any size.
+
+    Files are read in splits as usual, so a file holding a third of all lines
+    is still spread over many tasks.  A line belongs to the split it starts
+    in, and a split's lines are read in order by one task, so a line's number
+    is the count of lines in the file's earlier splits plus its position in
+    its own split.  The per-split counts form a table with one row per split;
+    it is checkpointed and joined back (broadcast when its measured size fits).
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("value"), F.col("_metadata.file_path").alias("source_file")
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"),
     )
-    # A final line break ends the last line rather than starting an empty one; an empty file has no lines.
-    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
-    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, r"\r?\n", -1))
-    return files.select("source_file", F.posexplode(lines).alias("pos", "line")).select(
-        "source_file", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    splits = lines.groupBy("source_file", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = reliable_checkpoint(
+        splits.select("source_file", "_split", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
     )
+    numbered = join_dimension(lines, offsets, ["source_file", "_split"])
+    line_no = F.col("_before") + F.col("_row") - F.col("_first") + 1
+    return numbered.select("source_file", line_no.cast("int").alias("line_no"), "line")
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

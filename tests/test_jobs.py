@@ -98,3 +98,25 @@ def test_price_catalogue_job(spark, data_root, tmp_path):
     assert products.count() + unpriced.count() == spark.read.parquet(src).count() - 1
     ids = sorted(r.product_id for r in products.collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_numbered_lines_across_many_splits(spark, tmp_path):
+    # Made-up files: one large enough to be read in many splits, one small, one empty.
+    big = tmp_path / "big.txt"
+    big.write_text("".join(f"row {i} " + "x" * (i % 41) + "\n" for i in range(1, 3001)))
+    (tmp_path / "small.txt").write_text("a\nb\n\nc")
+    (tmp_path / "empty.txt").write_text("")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_numbered_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.source_file.rsplit("/", 1)[-1], []).append((r.line_no, r.line))
+    big_rows = sorted(by_file["big.txt"])
+    assert [n for n, _ in big_rows] == list(range(1, 3001))
+    assert all(line.startswith(f"row {n} ") for n, line in big_rows)
+    assert sorted(by_file["small.txt"]) == [(1, "a"), (2, "b"), (3, ""), (4, "c")]
+    assert "empty.txt" not in by_file
