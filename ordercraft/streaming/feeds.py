@@ -11,7 +11,9 @@ last committed batch: no file is processed twice and none is skipped.
   its output.
 * The sales report keeps running totals per (category, country) in the state
   store and writes only the groups a batch changed, as one update folder per
-  batch; the report is the latest update of each group.  No watermark is
+  batch; the report is the latest update of each group.  Every few batches
+  the job also writes a snapshot of the whole report, so readers apply only
+  the updates after the newest snapshot.  No watermark is
   needed: state is one row per group, and late orders simply add to theirs.
 
 ``max_files_per_trigger`` bounds each micro-batch, so a backlog of files is
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from ordercraft.functions.money import cents, exact_money
@@ -108,11 +111,45 @@ def start_clean_product_sales(
     return _trigger(writer, available_now, interval).start(output_path)
 
 
-def _write_report_updates(report_path: str):
+# Batches between snapshots of the running report.
+SNAPSHOT_EVERY = 50
+
+
+def _latest_report(spark: SparkSession, report_path: str, upto: int | None = None) -> DataFrame:
+    """Each group's totals as of the latest batch (at most ``upto``) that changed them.
+
+    Starts from the newest snapshot, when there is one, and applies only the
+    updates written after it, so reading does not grow with the stream's age.
+    With ``upto``, only snapshots taken before batch ``upto`` are used, so the
+    snapshot of batch ``upto`` itself can be (re)written from the result.
+    """
+    try:
+        snapshots = spark.read.parquet(f"{report_path}/snapshots")
+        if upto is not None:
+            snapshots = snapshots.filter(F.col("upto") < upto)
+        base = snapshots.agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        base = None
+    updates = spark.read.parquet(f"{report_path}/updates")
+    if upto is not None:
+        updates = updates.filter(F.col("batch_id") <= upto)
+    if base is not None:
+        snapshot = spark.read.parquet(f"{report_path}/snapshots/upto={base}").withColumn("batch_id", F.lit(base))
+        updates = updates.filter(F.col("batch_id") > base).unionByName(snapshot)
+    latest = updates.groupBy("Category", "country").agg(
+        F.max_by(F.struct("Sales", "Units_Sold"), "batch_id").alias("_latest")
+    )
+    return latest.select("Category", "country", "_latest.Sales", "_latest.Units_Sold")
+
+
+def _write_report_updates(report_path: str, snapshot_every: int):
     def write(updates: DataFrame, batch_id: int) -> None:
-        # A batch re-run after a failure recomputes the same totals and replaces its own folder.
+        # A batch re-run after a failure recomputes the same totals and replaces its own folders.
         rows = updates.select("Category", "country", cents(F.col("_sum")).alias("Sales"), "Units_Sold")
         rows.write.mode("overwrite").parquet(f"{report_path}/updates/batch_id={batch_id}")
+        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+            current = _latest_report(updates.sparkSession, report_path, upto=batch_id)
+            current.write.mode("overwrite").parquet(f"{report_path}/snapshots/upto={batch_id}")
 
     return write
 
@@ -127,10 +164,13 @@ def start_sales_by_category_country(
     file_format: str = "csv",
     available_now: bool = True,
     interval: str = "1 minute",
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Keep the per-category-and-country sales report current as feed files arrive.
 
     Running totals are the exact decimal price sum and the row count per group.
+    Every ``snapshot_every`` batches the whole report is also written as a
+    snapshot, from which readers start.
     """
     sales = clean_product_sales(stream_order_feed(spark, landing_path, header=header, file_format=file_format))
     totals = sales.groupBy(F.col("product_category").alias("Category"), "country").agg(
@@ -139,15 +179,11 @@ def start_sales_by_category_country(
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_write_report_updates(report_path))
+        .foreachBatch(_write_report_updates(report_path, snapshot_every))
     )
     return _trigger(writer, available_now, interval).start()
 
 
 def read_sales_report(spark: SparkSession, report_path: str) -> DataFrame:
     """The current report: for each group, its totals as of the latest batch that changed them."""
-    updates = spark.read.parquet(f"{report_path}/updates")
-    latest = updates.groupBy("Category", "country").agg(
-        F.max_by(F.struct("Sales", "Units_Sold"), "batch_id").alias("_latest")
-    )
-    return latest.select("Category", "country", "_latest.Sales", "_latest.Units_Sold")
+    return _latest_report(spark, report_path)

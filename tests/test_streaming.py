@@ -72,3 +72,15 @@ def test_repair_lines_stream_equals_batch(spark, data_root, tmp_path):
     out = _run(spark, feeds.start_repair_order_lines, _waves(lines), land, str(tmp_path))
     got = sorted(r.value for r in spark.read.text(out).collect())
     assert got == sorted(r.line for r in ln.repair_order_lines(lines.select("line")).collect())
+
+
+def test_report_snapshots_bound_what_readers_apply(spark, data_root, tmp_path):
+    orders = spark.read.parquet(os.path.join(data_root, "sf0.001", "shop_orders.parquet"))
+    expected = ps.sales_report(ps.clean_product_sales(orders.select(*ORDER_FIELDS)), by_country=True)
+
+    def start(spark_, landing, out, ckpt):
+        return feeds.start_sales_by_category_country(spark_, landing, out, ckpt, snapshot_every=2)
+
+    report = _run(spark, start, _waves(orders, n=5), _land_orders, str(tmp_path))
+    assert spark.read.parquet(f"{report}/snapshots").select("upto").distinct().count() >= 1
+    assert _rows(feeds.read_sales_report(spark, report)) == _rows(expected)
