@@ -120,3 +120,11 @@ def test_numbered_lines_across_many_splits(spark, tmp_path):
     assert all(line.startswith(f"row {n} ") for n, line in big_rows)
     assert sorted(by_file["small.txt"]) == [(1, "a"), (2, "b"), (3, ""), (4, "c")]
     assert "empty.txt" not in by_file
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_path):
+    from ordercraft.__main__ import main
+
+    src = os.path.join(data_root, "sf0.001", "product_catalogue.parquet")
+    assert main(["price-catalogue", src, str(tmp_path / "p"), str(tmp_path / "u")]) == 0
+    assert spark.read.parquet(str(tmp_path / "p")).count() > 0
