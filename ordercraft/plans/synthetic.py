@@ -4,8 +4,9 @@ Everything is generated from ``spark.range`` rows and hashed draws, so the
 output is reproducible for a seed and independent of partitioning, and the
 order generator scales out like any other scan: no row is produced on the
 driver.  Orders pick customers and products with a bell-shaped popularity
-(Normal(n/2, n/4) over the list position, truncated toward zero and redrawn
-outside the list), cities uniformly, and dates uniformly between two days.
+(Normal(n/2, n/4) over the list position, truncated toward zero and
+conditioned on falling inside the list, as redrawing would give), cities
+uniformly, and dates uniformly between two days.
 """
 
 from __future__ import annotations
@@ -19,10 +20,9 @@ from ordercraft.functions.draws import (
     choice_of,
     draw_array,
     draws_for_token,
-    first_accepted,
     random_token,
     token_of,
-    truncated_normal_candidates_of,
+    truncated_normal_int_of,
     uniform_int,
     uniform_int_of,
 )
@@ -58,8 +58,6 @@ QTY_MEAN, QTY_SD = 5.0, 2.5
 FIRST_ORDER_DAY = dt.date(2022, 1, 1)
 
 DEFAULT_SEED = 42
-# Draws per bell-shaped pick; each gives two candidates, so twelve tries in all.
-NORMAL_DRAWS = 6
 
 
 def _numbered_names(names: DataFrame) -> DataFrame:
@@ -151,12 +149,9 @@ def generate_orders(
     days = (end - start).days + 1
     # Every draw of an order, named; computed once per row into one array column.
     names = (
-        [f"customer/{a}" for a in range(NORMAL_DRAWS)]
-        + [f"product/{a}" for a in range(NORMAL_DRAWS)]
-        + [f"qty/{a}" for a in range(NORMAL_DRAWS)]
+        ["customer", "product", "qty", "city", "payment_type", "day", "site", "payment", "reason"]
         + [f"order_id/{g}" for g in range(draws_for_token(24))]
         + [f"txn/{g}" for g in range(draws_for_token(16))]
-        + ["city", "payment_type", "day", "site", "payment", "reason"]
     )
     at = {name: k for k, name in enumerate(names)}
     drawn = spark.range(n).select(F.col("id").alias("order_no"), draw_array(seed, names, F.col("id")).alias("_h"))
@@ -164,27 +159,19 @@ def generate_orders(
     def h(name: str) -> Column:
         return F.get(F.col("_h"), at[name])
 
-    def candidates(prefix: str, mean: float, sd: float) -> Column:
-        return F.array(*truncated_normal_candidates_of([h(f"{prefix}/{a}") for a in range(NORMAL_DRAWS)], mean, sd))
-
-    # Candidate positions and quantities, each computed once per row.
-    with_candidates = drawn.select(
-        "order_no",
-        "_h",
-        candidates("customer", customer_count / 2, customer_count / 4).alias("_cust"),
-        candidates("product", product_count / 2, product_count / 4).alias("_prod"),
-        candidates("qty", QTY_MEAN, QTY_SD).alias("_qty"),
-    )
-    tries = 2 * NORMAL_DRAWS
     failed = uniform_int_of(h("payment"), FAILED_PAYMENT_ONE_IN) == 0
-    base = with_candidates.select(
+    base = drawn.select(
         "order_no",
-        first_accepted(F.col("_cust"), tries, 0, customer_count, customer_count // 2).alias("customer_idx"),
-        first_accepted(F.col("_prod"), tries, 0, product_count, product_count // 2).alias("product_idx"),
+        truncated_normal_int_of(h("customer"), customer_count / 2, customer_count / 4, 0, customer_count).alias(
+            "customer_idx"
+        ),
+        truncated_normal_int_of(h("product"), product_count / 2, product_count / 4, 0, product_count).alias(
+            "product_idx"
+        ),
         uniform_int_of(h("city"), city_count).cast("int").alias("city_idx"),
         token_of([h(f"order_id/{g}") for g in range(draws_for_token(24))], 24).alias("order_id"),
         choice_of(h("payment_type"), PAYMENT_TYPES).alias("payment_type"),
-        first_accepted(F.col("_qty"), tries, 1, None, int(QTY_MEAN)).alias("qty"),
+        truncated_normal_int_of(h("qty"), QTY_MEAN, QTY_SD, 1, None).alias("qty"),
         F.date_add(F.lit(start), uniform_int_of(h("day"), days).cast("int")).cast("string").alias("datetime"),
         choice_of(h("site"), SITES).alias("ecommerce_website_name"),
         token_of([h(f"txn/{g}") for g in range(draws_for_token(16))], 16).alias("payment_txn_id"),

@@ -135,3 +135,41 @@ def test_corrupt_cells_changes_at_most_one_field(spark, tables):
     diff = ((a[list(ORDER_FIELDS)].fillna("\0") != b[list(ORDER_FIELDS)].fillna("\0"))).sum(axis=1)
     assert diff.max() == 1
     assert 0.02 < (diff == 1).mean() < 0.06
+
+
+def test_inverse_normal_cdf_is_accurate(spark):
+    from statistics import NormalDist
+
+    from ordercraft.functions.draws import inverse_normal_cdf
+
+    ps = [1e-12, 1e-6, 0.001, 0.02, 0.02425, 0.1, 0.3, 0.5, 0.7, 0.9, 0.97575, 0.99, 0.999999]
+    df = spark.createDataFrame([(p,) for p in ps], "p double")
+    got = [r.z for r in df.select(inverse_normal_cdf(F.col("p")).alias("z")).collect()]
+    for p, z in zip(ps, got):
+        expected = NormalDist().inv_cdf(p)
+        assert abs(z - expected) <= 1e-8 * max(1.0, abs(expected)), (p, z, expected)
+
+
+def test_truncated_normal_matches_redrawing(spark):
+    from statistics import NormalDist
+
+    from ordercraft.functions.draws import draw_hash, truncated_normal_int_of
+
+    n = 200_000
+    df = spark.range(n).select(truncated_normal_int_of(draw_hash(3, "q", F.col("id")), 5.0, 2.5, 1, None).alias("q"))
+    counts = {r.q: r["count"] for r in df.groupBy("q").count().collect()}
+    assert min(counts) == 1
+    dist = NormalDist(5.0, 2.5)
+    mass = 1 - dist.cdf(1.0)
+    for value in range(1, 12):
+        expected = (dist.cdf(value + 1) - dist.cdf(value)) / mass * n
+        assert abs(counts.get(value, 0) - expected) < 5 * expected**0.5 + 5, (value, counts.get(value), expected)
+    # Positions: truncation toward zero gives position 0 the mass of (-1, 1).
+    df = spark.range(n).select(truncated_normal_int_of(draw_hash(4, "c", F.col("id")), 500.0, 250.0, 0, 1000).alias("i"))
+    counts = {r.i: r["count"] for r in df.groupBy("i").count().collect()}
+    assert min(counts) >= 0 and max(counts) <= 999
+    dist = NormalDist(500.0, 250.0)
+    mass = dist.cdf(1000) - dist.cdf(-1)
+    for value, lo, hi in [(0, -1, 1), (500, 500, 501), (999, 999, 1000)]:
+        expected = (dist.cdf(hi) - dist.cdf(lo)) / mass * n
+        assert abs(counts.get(value, 0) - expected) < 5 * expected**0.5 + 5, (value, counts.get(value), expected)
