@@ -10,6 +10,7 @@ task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,4 +50,5 @@ def frequent_items(df: DataFrame, column: str, min_share: float, out: str = "row
     """
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias(out))
     total = counts.agg(F.sum(out))
-    return counts.filter(F.col(out) >= F.lit(min_share) * total.scalar())
+    # The share is a decimal literal, so a count of exactly that share compares exactly.
+    return counts.filter(F.col(out) >= F.lit(Decimal(repr(min_share))) * total.scalar())

@@ -51,3 +51,13 @@ def test_repeated_rows_with_made_up_records(spark):
     df = spark.createDataFrame(rows, "k string, v string, src string")
     out = {(r.k, r.v): (r.copies, r.files) for r in repeated_records(df, ["k", "v"], "src").collect()}
     assert out == {("a", None): (3, 2)}
+
+
+def test_frequent_items_boundary_is_exact(spark):
+    from ordercraft.operators.sketches import frequent_items
+
+    # 300 made-up rows: value 1 holds exactly 1%, value 2 one row less.
+    rows = [(1,)] * 3 + [(2,)] * 2 + [(k,) for k in range(10, 305)]
+    df = spark.createDataFrame(rows, "v int")
+    got = {r.v: r.rows for r in frequent_items(df, "v", 0.01).collect()}
+    assert got == {1: 3}
