@@ -55,6 +55,23 @@ def drop_incomplete(df: DataFrame, *, nan_is_missing: bool = False) -> DataFrame
     return df.filter(complete_condition(present, nan_is_missing=nan_is_missing))
 
 
+def drop_blank_fields(raw: DataFrame) -> DataFrame:
+    """Drop raw feed rows with a required field missing or empty, before any typing.
+
+    These tests are on the stored text columns, so Spark pushes them into the
+    Parquet scan (``IsNotNull``, ``Not(EqualTo(..., ''))``), where row groups
+    can be skipped from their statistics; typing then only has to reject
+    numbers that do not parse.
+    """
+    cond = None
+    for name in ORDER_FIELDS:
+        if name in OPTIONAL_FIELDS:
+            continue
+        test = F.col(name).isNotNull() & (F.col(name) != "")
+        cond = test if cond is None else cond & test
+    return raw.filter(cond)
+
+
 def drop_sentinel(df: DataFrame, column: str = "datetime", value: str = DATETIME_SENTINEL) -> DataFrame:
     """Drop rows whose column holds the placeholder value (a NULL fails the test too)."""
     return df.filter(F.col(column) != value)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.functions.money import MONEY_TYPE, cents, exact_line_total
-from ordercraft.operators.cleaning import drop_incomplete, drop_sentinel, split_part, type_order_fields
+from ordercraft.operators.cleaning import drop_blank_fields, drop_incomplete, drop_sentinel, split_part, type_order_fields
 from ordercraft.plans.sql_fragments import CLEAN_ORDERS_SQL, MONEY_SQL_TYPE
 from ordercraft.plans.tables import order_feed
 from ordercraft.schema import CLEAN_ORDER_COLUMNS
@@ -45,8 +45,9 @@ def derive_report_columns(typed: DataFrame) -> DataFrame:
 
 def clean_orders(raw: DataFrame) -> DataFrame:
     """The 20-column order reporting table; one row per kept feed record, repeats included."""
-    typed = type_order_fields(raw, txn_id_as_int=True)
-    return derive_report_columns(drop_sentinel(drop_incomplete(typed)))
+    present = drop_sentinel(drop_blank_fields(raw))
+    typed = type_order_fields(present, txn_id_as_int=True)
+    return derive_report_columns(drop_incomplete(typed))
 
 
 def clean_orders_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

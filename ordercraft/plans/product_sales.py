@@ -5,9 +5,10 @@ sentinel-dated rows, keeps the eight product columns and recodes category
 labels into four product groups.  The sales report sums price and counts order
 rows per category, and per category and country.
 
-Plan shape: one Parquet scan pruned to the needed columns, with the
-``isNotNull`` tests pushed into it; typing, filtering and recoding fuse into a
-single whole-stage-codegen stage.  The reports add one partial aggregation per
+Plan shape: one Parquet scan pruned to the needed columns, with the text-level
+tests (field present and non-empty, datetime not the placeholder) pushed into
+it; typing, filtering and recoding fuse into a single whole-stage-codegen
+stage.  The reports add one partial aggregation per
 task before a shuffle of at most one row per group and task, so a hot category
 or country costs no more than any other.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ordercraft.functions.categories import CATEGORY_GROUPS, recode_category
 from ordercraft.functions.money import cents, exact_line_total, exact_money, sum_cents
-from ordercraft.operators.cleaning import drop_incomplete, drop_sentinel, type_order_fields
+from ordercraft.operators.cleaning import drop_blank_fields, drop_incomplete, drop_sentinel, type_order_fields
 from ordercraft.plans.sql_fragments import CLEAN_PRODUCT_SALES_SQL, MONEY_SQL_TYPE, PRODUCT_SALES_KEPT_SQL, RECODE_SQL
 from ordercraft.plans.tables import order_feed
 from ordercraft.schema import PRODUCT_SALES_COLUMNS
@@ -33,9 +34,9 @@ def product_sales_rows(raw: DataFrame) -> DataFrame:
     typing, when price is NaN, or when ``datetime`` is the placeholder.
     Repeated records stay.
     """
-    typed = type_order_fields(raw, txn_id_as_int=False)
-    kept = drop_sentinel(drop_incomplete(typed, nan_is_missing=True))
-    return kept.select(*PRODUCT_SALES_COLUMNS)
+    present = drop_sentinel(drop_blank_fields(raw))
+    typed = type_order_fields(present, txn_id_as_int=False)
+    return drop_incomplete(typed, nan_is_missing=True).select(*PRODUCT_SALES_COLUMNS)
 
 
 def clean_product_sales(raw: DataFrame) -> DataFrame:
