@@ -82,3 +82,12 @@ def test_generated_orders_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert first == again
+
+
+@pytest.mark.parametrize(
+    "job", [product_sales.clean_product_sales_from_tables, orders.clean_orders_from_tables], ids=lambda j: j.__name__
+)
+def test_cleaners_push_text_tests_into_the_scan(spark, tables, job):
+    plan = _plan(job(spark, tables))
+    pushed = plan.split("PushedFilters:")[1].split("\n")[0]
+    assert "IsNotNull(order_id)" in pushed and "Not(EqualTo(order_id,))" in pushed
