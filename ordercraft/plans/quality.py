@@ -91,7 +91,84 @@ def order_lateness_by_arrival_from_tables(spark: SparkSession, tables_dir: str)
     return order_lateness_by_arrival(order_feed(spark, tables_dir, with_source=True))
 
 
+def customer_name_variants(feed: DataFrame) -> DataFrame:
+    """Customer ids delivered under more than one name spelling (exact text), with their most common one.
+
+    Rows count when the id parses as a 32-bit integer and the name is not
+    empty.  ``top_name`` is the spelling with the most rows (the smallest text
+    on a tie).  Both aggregations combine per task before their shuffle, so
+    the reseller account's many rows cost one partial row per task.
+    """
+    ids = feed.select(
+        typed_field("customer_id", txn_id_as_int=False), typed_field("customer_name", txn_id_as_int=False)
+    ).filter(F.col("customer_id").isNotNull() & F.col("customer_name").isNotNull())
+    spellings = ids.groupBy("customer_id", "customer_name").agg(F.count(F.lit(1)).alias("_rows"))
+    best = F.min(F.struct((-F.col("_rows")).alias("_order"), F.col("customer_name").alias("_name")))
+    per_id = spellings.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("spellings"), F.sum("_rows").alias("rows"), best.alias("_best")
+    )
+    return per_id.filter(F.col("spellings") > 1).select(
+        "customer_id", "spellings", "rows", F.col("_best._name").alias("top_name"), (-F.col("_best._order")).alias("top_rows")
+    )
+
+
+def customer_name_variants_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_name_variants(order_feed(spark, tables_dir))
+
+
+# The older feed format: 24-character order ids, 16-character customer and transaction ids,
+# and an order date without a time.
+_LEGACY_ORDER_ID = r"^[A-Za-z0-9]{24}\z"
+_LEGACY_SHORT_ID = r"^[A-Za-z0-9]{16}\z"
+_DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+
+def legacy_feed_rows(feed: DataFrame) -> DataFrame:
+    """Rows per source file, and how many are in the older feed format, to find feeds not yet migrated.
+
+    A row is in the older format when its order id has 24 letters or digits,
+    its customer and transaction ids 16, and its datetime is a date alone.
+    """
+    legacy = (
+        F.col("order_id").rlike(_LEGACY_ORDER_ID)
+        & F.col("customer_id").rlike(_LEGACY_SHORT_ID)
+        & F.col("payment_txn_id").rlike(_LEGACY_SHORT_ID)
+        & F.col("datetime").rlike(_DATE_ONLY)
+    )
+    return feed.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(legacy, F.lit(1))).alias("legacy_rows")
+    )
+
+
+def legacy_feed_rows_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return legacy_feed_rows(order_feed(spark, tables_dir, with_source=True))
+
+
 # Reference SQL for the jobs above, over DuckDB views named like the tables.
+CUSTOMER_NAME_VARIANTS_SQL = """
+WITH ids AS (
+  SELECT CASE WHEN regexp_full_match(customer_id, '-?[0-9]+') THEN TRY_CAST(customer_id AS INTEGER) END AS customer_id,
+         NULLIF(customer_name, '') AS customer_name
+  FROM shop_orders),
+s AS (SELECT customer_id, customer_name, COUNT(*) AS n FROM ids
+      WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, customer_name) AS rk,
+             COUNT(*) OVER (PARTITION BY customer_id) AS spellings,
+             SUM(n) OVER (PARTITION BY customer_id) AS rows
+      FROM s)
+SELECT customer_id, spellings, CAST(rows AS BIGINT) AS rows, customer_name AS top_name, n AS top_rows
+FROM r WHERE rk = 1 AND spellings > 1
+"""
+
+LEGACY_FEED_ROWS_SQL = """
+SELECT source_file, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE regexp_full_match(order_id, '[A-Za-z0-9]{24}')
+                          AND regexp_full_match(customer_id, '[A-Za-z0-9]{16}')
+                          AND regexp_full_match(payment_txn_id, '[A-Za-z0-9]{16}')
+                          AND regexp_full_match(datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2}')) AS legacy_rows
+FROM shop_orders GROUP BY source_file
+"""
+
 ORDER_LATENESS_BY_ARRIVAL_SQL = f"""
 WITH d AS (
   SELECT TRY_CAST(NULLIF(regexp_extract(source_file, 'inbox/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1), '') AS DATE)

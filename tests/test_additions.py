@@ -73,3 +73,30 @@ def test_read_csv_columns_by_position(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == [
         ("Lima", "Peru", "9999"), ("Seoul", "Korea, South", "37000000"), ("city", "country", "population")
     ]
+
+
+def test_name_variants_and_legacy_rows_match_sql(spark, tables):
+    got = q.customer_name_variants_from_tables(spark, tables)
+    assert assert_same_rows(got, q.CUSTOMER_NAME_VARIANTS_SQL, tables) > 0
+    assert 4242 in {r.customer_id for r in got.collect()}
+    legacy = q.legacy_feed_rows_from_tables(spark, tables)
+    assert assert_same_rows(legacy, q.LEGACY_FEED_ROWS_SQL, tables) > 0
+
+
+def test_legacy_rows_are_recognised(spark):
+    from ordercraft.schema import FEED_SCHEMA
+
+    # Made-up records: one in the older format, one current, one older-format id with a time.
+    old = ["aB3dE5gH7jK9mN1pQ3sT5vX7", "Zx9Yw8Vu7Ts6Rq5P", "A B", "1", "p", "c", "Card", "1", "1.00",
+           "2023-05-06", "Peru", "Lima", "www.x.com", "Qw1Er2Ty3Ui4Op5A", "Y", None]
+    new = ["17", "4242", "A B", "1", "p", "c", "Card", "1", "1.00", "2023-05-06 10:11:12", "Peru", "Lima",
+           "www.x.com", "123", "Y", None]
+    timed = old[:9] + ["2023-05-06 10:11:12"] + old[10:]
+    rows = [tuple(r) + (f,) for r, f in [(old, "a.csv"), (new, "a.csv"), (timed, "b.csv")]]
+    df = spark.createDataFrame(rows, FEED_SCHEMA.add("source_file", "string"))
+    got = {r.source_file: (r.rows, r.legacy_rows) for r in q.legacy_feed_rows(df).collect()}
+    assert got == {"a.csv": (2, 1), "b.csv": (1, 0)}
+
+
+def test_name_variants_on_odd_rows(spark, odd_tables):
+    assert_same_rows(q.customer_name_variants_from_tables(spark, odd_tables), q.CUSTOMER_NAME_VARIANTS_SQL, odd_tables)
