@@ -25,14 +25,19 @@ def measured_bytes(df: DataFrame) -> int:
     return int(size or 0)
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def join_dimension(
+    fact: DataFrame, dim: DataFrame, on: str | Sequence[str], limit_bytes: int | None = None
+) -> DataFrame:
     """Inner-join ``dim`` to ``fact``, broadcasting ``dim`` only when its measured size fits.
 
-    The dimension's size is measured, not estimated, against the session's
-    broadcast threshold.  Beyond it the join is a regular shuffle join, which
-    adaptive execution can still split when keys are skewed.
+    The dimension's size is measured, not estimated, against ``limit_bytes``
+    (by default the session's broadcast threshold).  Beyond it the join is a
+    regular shuffle join, which adaptive execution can still split when keys
+    are skewed.
     """
-    threshold = _size_in_bytes(fact.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b"))
+    threshold = limit_bytes
+    if threshold is None:
+        threshold = _size_in_bytes(fact.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b"))
     if 0 < threshold and measured_bytes(dim) <= threshold:
         dim = F.broadcast(dim)
     return fact.join(dim, on, "inner")

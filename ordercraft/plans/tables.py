@@ -9,16 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from ordercraft.schema import ORDER_FIELDS
 
 
+# Scans with fewer splits than this are small (at most a few row groups) and cheap to redistribute.
+SMALL_SCAN_SPLITS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it has fewer splits than the cluster has cores.
+    """Round-robin a small scan over all cores before CPU-heavy per-row work.
 
-    A large table is read in many splits and is returned as it is, with no
-    shuffle.  A table stored as a single row group is read by one task; the
-    per-row work after the scan (typing, regular expressions) is then spread
-    over the cluster at the cost of one small shuffle.
+    A table stored as one or a few row groups is read by as many tasks; its
+    rows are then spread over the cluster at the cost of one small shuffle.
+    Any larger table is already read by many tasks and is returned as it is,
+    with no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    splits = df.rdd.getNumPartitions()
+    if splits < min(cores, SMALL_SCAN_SPLITS):
         return df.repartition(cores)
     return df
 

@@ -33,6 +33,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("source_file"))
 
 
+# The split table has one small row per file split (about 1 M rows for 100 TB in 128 MB
+# splits); broadcasting it up to this measured size avoids shuffling every line.
+SPLIT_TABLE_BROADCAST_BYTES = 256 * 2**20
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines with their file and 1-based line number, for files of any size.
 
@@ -41,7 +46,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     in, and a split's lines are read in order by one task, so a line's number
     is the count of lines in the file's earlier splits plus its position in
     its own split.  The per-split counts form a table with one row per split;
-    it is checkpointed and joined back (broadcast when its measured size fits).
+    it is checkpointed and joined back, broadcast when its measured size is
+    within ``SPLIT_TABLE_BROADCAST_BYTES``.
     """
     lines = spark.read.text(path).select(
         F.col("value").alias("line"),
@@ -54,7 +60,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     offsets = reliable_checkpoint(
         splits.select("source_file", "_split", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
     )
-    numbered = join_dimension(lines, offsets, ["source_file", "_split"])
+    numbered = join_dimension(lines, offsets, ["source_file", "_split"], limit_bytes=SPLIT_TABLE_BROADCAST_BYTES)
     line_no = F.col("_before") + F.col("_row") - F.col("_first") + 1
     return numbered.select("source_file", line_no.cast("int").alias("line_no"), "line")
 
