@@ -114,6 +114,8 @@ def start_clean_product_sales(
 # Batches between snapshots of the running report.
 SNAPSHOT_EVERY = 50
 
+REPORT_SCHEMA = "Category string, country string, Sales double, Units_Sold bigint"
+
 
 def _latest_report(spark: SparkSession, report_path: str, upto: int | None = None) -> DataFrame:
     """Each group's totals as of the latest batch (at most ``upto``) that changed them.
@@ -130,7 +132,11 @@ def _latest_report(spark: SparkSession, report_path: str, upto: int | None = Non
         base = snapshots.agg(F.max("upto")).first()[0]
     except AnalysisException:
         base = None
-    updates = spark.read.parquet(f"{report_path}/updates")
+    try:
+        updates = spark.read.parquet(f"{report_path}/updates")
+    except AnalysisException:
+        # No batch has been committed yet: the report is empty.
+        return spark.createDataFrame([], REPORT_SCHEMA)
     if upto is not None:
         updates = updates.filter(F.col("batch_id") <= upto)
     if base is not None:

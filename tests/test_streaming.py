@@ -84,3 +84,8 @@ def test_report_snapshots_bound_what_readers_apply(spark, data_root, tmp_path):
     report = _run(spark, start, _waves(orders, n=5), _land_orders, str(tmp_path))
     assert spark.read.parquet(f"{report}/snapshots").select("upto").distinct().count() >= 1
     assert _rows(feeds.read_sales_report(spark, report)) == _rows(expected)
+
+
+def test_report_before_any_batch_is_empty(spark, tmp_path):
+    report = feeds.read_sales_report(spark, str(tmp_path / "nothing"))
+    assert report.count() == 0 and report.columns == ["Category", "country", "Sales", "Units_Sold"]
