@@ -14,7 +14,7 @@ from ordercraft.plans.catalogue import write_priced_catalogue
 from ordercraft.plans.lines import rejected_lines, repair_order_lines
 from ordercraft.plans.orders import clean_orders
 from ordercraft.plans.outliers import clean_product_sales_no_outliers
-from ordercraft.plans.product_sales import clean_product_sales, sales_report
+from ordercraft.plans.product_sales import clean_product_sales, sales_reports
 from ordercraft.plans.quality import rejected_orders
 from ordercraft.sources.feeds import read_csv_inferred, read_lines, read_numbered_lines, read_order_feed
 from ordercraft.sources.sinks import write_csv, write_lines, write_table
@@ -39,11 +39,11 @@ def run_clean_product_sales(
 def run_sales_report(spark: SparkSession, sales_path: str, by_category_path: str, by_country_path: str) -> None:
     """Cleaned product sales (CSV with header, types inferred) to both sales reports, as CSV without header.
 
-    Both reports fail if their output exists.
+    Both reports come from one aggregation of the rows; both fail if their output exists.
     """
-    sales = read_csv_inferred(spark, sales_path)
-    write_csv(sales_report(sales), by_category_path, header=False, mode="errorifexists")
-    write_csv(sales_report(sales, by_country=True), by_country_path, header=False, mode="errorifexists")
+    by_category, by_country = sales_reports(read_csv_inferred(spark, sales_path))
+    write_csv(by_category, by_category_path, header=False, mode="errorifexists")
+    write_csv(by_country, by_country_path, header=False, mode="errorifexists")
 
 
 def run_quarantine_rejected_orders(spark: SparkSession, feed_path: str, quarantine_path: str, *, header: bool = False) -> None:

@@ -24,6 +24,7 @@ from ordercraft.operators.cleaning import drop_blank_fields, drop_incomplete, dr
 from ordercraft.plans.sql_fragments import CLEAN_PRODUCT_SALES_SQL, MONEY_SQL_TYPE, PRODUCT_SALES_KEPT_SQL, RECODE_SQL
 from ordercraft.plans.tables import order_feed
 from ordercraft.schema import PRODUCT_SALES_COLUMNS
+from ordercraft.session import reliable_checkpoint
 from ordercraft.sources.views import query_view
 
 
@@ -56,6 +57,25 @@ def sales_report(sales: DataFrame, by_country: bool = False) -> DataFrame:
     )
 
 
+def sales_reports(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sales reports, per category and per category and country, from one aggregation.
+
+    The rows are aggregated once per (category, country), keeping the exact
+    decimal sums; that table (one row per pair) is checkpointed and both
+    reports are derived from it, so the cleaned rows are read once.
+    """
+    pairs = reliable_checkpoint(
+        sales.groupBy(F.col("product_category").alias("Category"), "country").agg(
+            F.sum(exact_money(F.col("price"))).alias("_sum"), F.count("order_id").alias("Units_Sold")
+        )
+    )
+    by_country = pairs.select("Category", "country", cents(F.col("_sum")).alias("Sales"), "Units_Sold")
+    by_category = pairs.groupBy("Category").agg(
+        cents(F.sum("_sum")).alias("Sales"), F.sum("Units_Sold").alias("Units_Sold")
+    )
+    return by_category, by_country
+
+
 # The sales report in Spark SQL over a view of the cleaned product sales.
 SALES_REPORT_SPARK_SQL = """
 SELECT product_category AS Category, {extra}

@@ -44,3 +44,10 @@ def test_units_add_up_and_recode_is_idempotent(spark, tables):
 
     again = sales.filter(recode_category(F.col("product_category")) != F.col("product_category")).count()
     assert again == 0
+
+
+def test_both_reports_from_one_aggregation(spark, tables):
+    sales = ps.clean_product_sales_from_tables(spark, tables)
+    by_category, by_country = ps.sales_reports(sales)
+    assert sorted(map(tuple, by_category.collect())) == sorted(map(tuple, ps.sales_report(sales).collect()))
+    assert sorted(map(tuple, by_country.collect())) == sorted(map(tuple, ps.sales_report(sales, by_country=True).collect()))
