@@ -24,8 +24,13 @@ ORDER_FIELDS: tuple[str, ...] = (
     "failure_reason",
 )
 
-# A feed file is bound by position: every field arrives as text and is typed by the jobs.
-FEED_SCHEMA = StructType([StructField(name, StringType(), True) for name in ORDER_FIELDS])
+def feed_schema(*extra: str) -> StructType:
+    """The schema a feed file is bound to by position: every field is text, typed later by the jobs.
+
+    A new ``StructType`` each call (the type is mutable); ``extra`` names
+    further text columns to append.
+    """
+    return StructType([StructField(name, StringType(), True) for name in (*ORDER_FIELDS, *extra)])
 
 # The placeholder some feeds put in ``datetime`` when the order time is unknown.
 DATETIME_SENTINEL = "00000000000"

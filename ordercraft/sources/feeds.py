@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordercraft.operators.dimensions import join_dimension
-from ordercraft.schema import FEED_SCHEMA
+from ordercraft.schema import feed_schema
 from ordercraft.session import reliable_checkpoint
 
 # CSV dialect of the feeds: comma separated, double quotes, a quote inside a quoted value doubled.
@@ -24,7 +24,7 @@ def read_order_feed(spark: SparkSession, path: str, *, header: bool = False) ->
     Short records are padded with NULL and long ones cut to 16 fields.  White
     space around values is kept: it is part of the delivered text.
     """
-    reader = spark.read.schema(FEED_SCHEMA).options(**CSV_OPTIONS).option("header", header)
+    reader = spark.read.schema(feed_schema()).options(**CSV_OPTIONS).option("header", header)
     return reader.csv(path).withColumn("source_file", F.col("_metadata.file_path"))
 
 

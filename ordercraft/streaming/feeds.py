@@ -31,7 +31,7 @@ from ordercraft.functions.money import cents, exact_money
 from ordercraft.plans.lines import repair_order_lines
 from ordercraft.plans.orders import clean_orders
 from ordercraft.plans.product_sales import clean_product_sales
-from ordercraft.schema import FEED_SCHEMA
+from ordercraft.schema import feed_schema
 from ordercraft.sources.feeds import CSV_OPTIONS
 
 DEFAULT_FILES_PER_TRIGGER = 100
@@ -50,7 +50,7 @@ def stream_order_feed(
     max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """New order feed files under ``landing_path`` as a stream, bound by position to the 16 text fields."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(feed_schema()).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_format == "csv":
         reader = reader.options(**CSV_OPTIONS).option("header", header)
     return reader.format(file_format).load(landing_path)

@@ -84,7 +84,7 @@ def test_name_variants_and_legacy_rows_match_sql(spark, tables):
 
 
 def test_legacy_rows_are_recognised(spark):
-    from ordercraft.schema import FEED_SCHEMA
+    from ordercraft.schema import feed_schema
 
     # Made-up records: one in the older format, one current, one older-format id with a time.
     old = ["aB3dE5gH7jK9mN1pQ3sT5vX7", "Zx9Yw8Vu7Ts6Rq5P", "A B", "1", "p", "c", "Card", "1", "1.00",
@@ -93,7 +93,7 @@ def test_legacy_rows_are_recognised(spark):
            "www.x.com", "123", "Y", None]
     timed = old[:9] + ["2023-05-06 10:11:12"] + old[10:]
     rows = [tuple(r) + (f,) for r, f in [(old, "a.csv"), (new, "a.csv"), (timed, "b.csv")]]
-    df = spark.createDataFrame(rows, FEED_SCHEMA.add("source_file", "string"))
+    df = spark.createDataFrame(rows, feed_schema("source_file"))
     got = {r.source_file: (r.rows, r.legacy_rows) for r in q.legacy_feed_rows(df).collect()}
     assert got == {"a.csv": (2, 1), "b.csv": (1, 0)}
 

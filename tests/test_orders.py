@@ -29,7 +29,7 @@ def test_clean_orders_odd_rows(spark, odd_tables):
 
 
 def test_example_row(spark):
-    from ordercraft.schema import FEED_SCHEMA
+    from ordercraft.schema import feed_schema
 
     # A made-up feed record; the second repeats it with a comma in the category and no time.
     base = ["1", "10", "SAM LEE", "7", "Fern", "Plants", "Card", "2", "9.50", "2022-03-04 07:08:09",
@@ -42,7 +42,7 @@ def test_example_row(spark):
         base[:8] + ["NaN"] + base[9:],
         base[:9] + ["00000000000"] + base[10:],
     ]
-    out = o.clean_orders(spark.createDataFrame(rows, FEED_SCHEMA)).collect()
+    out = o.clean_orders(spark.createDataFrame(rows, feed_schema())).collect()
     assert len(out) == 3
     first, second, nan_row = out
     assert (first.date, first.time, first.hour, first.total) == ("2022-03-04", "07:08:09", "07", 19.0)
