@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordercraft.operators.duplicates import repeated_records
 from ordercraft.operators.sketches import approx_distinct_by, approx_quantiles_by, frequent_items

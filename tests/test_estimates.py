@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from ordercraft.plans import estimates as est
-from ordercraft.plans import orders as o
 from ordercraft.plans import product_sales as ps
 from tests.compare import assert_same_rows, duck_rows
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from ordercraft.operators.outliers import drop_sigma_outliers, sigma_clip_until_stable
 from ordercraft.plans import outliers as ol
