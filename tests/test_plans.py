@@ -91,3 +91,22 @@ def test_cleaners_push_text_tests_into_the_scan(spark, tables, job):
     plan = _plan(job(spark, tables))
     pushed = plan.split("PushedFilters:")[1].split("\n")[0]
     assert "IsNotNull(order_id)" in pushed and "Not(EqualTo(order_id,))" in pushed
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        orders.sales_by_customer_from_tables,
+        product_sales.sales_by_category_country_from_tables,
+        estimates.repeated_order_rows_from_tables,
+        estimates.frequent_customers_approx_from_tables,
+    ],
+    ids=lambda j: j.__name__,
+)
+def test_hot_keys_are_combined_before_every_shuffle(spark, tables, job):
+    plan = _plan(job(spark, tables))
+    nodes = [line for line in plan.splitlines() if line.startswith("(") and ")" in line]
+    kinds = [n.split(")", 1)[1].strip().split(" ")[0] for n in nodes]
+    for i, kind in enumerate(kinds):
+        if kind == "Exchange" and "hashpartitioning" in plan.split(nodes[i])[1].split("\n(")[0]:
+            assert kinds[i - 1] == "HashAggregate", (nodes[i - 1], nodes[i])
