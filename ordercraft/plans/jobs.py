@@ -36,12 +36,15 @@ def run_clean_product_sales(
     write_csv(sales, output_path, header=True, mode="errorifexists")
 
 
-def run_sales_report(spark: SparkSession, sales_path: str, by_category_path: str, by_country_path: str) -> None:
+def run_sales_report(
+    spark: SparkSession, sales_path: str, by_category_path: str, by_country_path: str, *, sampling_ratio: float = 1.0
+) -> None:
     """Cleaned product sales (CSV with header, types inferred) to both sales reports, as CSV without header.
 
     Both reports come from one aggregation of the rows; both fail if their output exists.
+    ``sampling_ratio`` limits the type-inference pass to a fraction of the rows.
     """
-    by_category, by_country = sales_reports(read_csv_inferred(spark, sales_path))
+    by_category, by_country = sales_reports(read_csv_inferred(spark, sales_path, sampling_ratio=sampling_ratio))
     write_csv(by_category, by_category_path, header=False, mode="errorifexists")
     write_csv(by_country, by_country_path, header=False, mode="errorifexists")
 
