@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.operators.cleaning import typed_field
+from ordercraft.operators.dimensions import join_dimension
 from ordercraft.plans.sql_fragments import typed_columns_sql
 from ordercraft.plans.tables import order_feed
 from ordercraft.schema import DATETIME_SENTINEL, OPTIONAL_FIELDS, ORDER_FIELDS
+from ordercraft.session import reliable_checkpoint
 
 KEPT = "kept"
 
@@ -144,6 +146,59 @@ def legacy_feed_rows_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     return legacy_feed_rows(order_feed(spark, tables_dir, with_source=True))
 
 
+def _record_hash(seed: int) -> Column:
+    """A 64-bit hash of the 16 stored fields; a bit mask of missing fields keeps NULL apart from absence."""
+    missing = sum(F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(ORDER_FIELDS))
+    return F.xxhash64(F.lit(seed), missing, *[F.col(c) for c in ORDER_FIELDS])
+
+
+def duplicate_feed_files(feed: DataFrame) -> DataFrame:
+    """Files whose rows, as a multiset, equal those of an earlier file: the same delivery sent again.
+
+    No two files are ever paired.  Each file gets a fingerprint (its row count
+    and the exact sums of two independent 64-bit record hashes); files sharing
+    a fingerprint form a candidate group.  A group is confirmed exactly: every
+    (record, copies in the file) pair of its files must occur in all of the
+    group's files.  In a confirmed group the file with the smallest name (the
+    earliest arrival folder) is the original; the others are reported with
+    ``resent_of`` naming it.  Unconfirmed groups (a fingerprint collision) are
+    not reported.
+    """
+    hashed = feed.select(
+        *ORDER_FIELDS,
+        "source_file",
+        _record_hash(1).cast("decimal(20,0)").alias("_h1"),
+        _record_hash(2).cast("decimal(20,0)").alias("_h2"),
+    )
+    files = hashed.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("_h1").alias("_s1"), F.sum("_h2").alias("_s2")
+    )
+    fingerprint = ["rows", "_s1", "_s2"]
+    groups = files.groupBy(*fingerprint).agg(
+        F.count(F.lit(1)).alias("_files"), F.min("source_file").alias("resent_of")
+    ).filter(F.col("_files") > 1)
+    candidates = reliable_checkpoint(files.join(groups, fingerprint).select("source_file", "resent_of", "_files", "rows"))
+
+    members = join_dimension(hashed.select(*ORDER_FIELDS, "source_file"), candidates, "source_file")
+    per_file = members.groupBy("resent_of", "_files", *ORDER_FIELDS, "source_file").agg(F.count(F.lit(1)).alias("_copies"))
+    per_pair = per_file.groupBy("resent_of", "_files", *ORDER_FIELDS, "_copies").agg(F.count(F.lit(1)).alias("_holders"))
+    confirmed = (
+        per_pair.groupBy("resent_of")
+        .agg(F.min((F.col("_holders") == F.col("_files")).cast("int")).alias("_all"))
+        .filter(F.col("_all") == 1)
+        .select("resent_of")
+    )
+    return (
+        candidates.join(confirmed, "resent_of", "left_semi")
+        .filter(F.col("source_file") != F.col("resent_of"))
+        .select("source_file", "resent_of", "rows")
+    )
+
+
+def duplicate_feed_files_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return duplicate_feed_files(order_feed(spark, tables_dir, with_source=True))
+
+
 # Reference SQL for the jobs above, over DuckDB views named like the tables.
 CUSTOMER_NAME_VARIANTS_SQL = """
 WITH ids AS (
@@ -160,6 +215,17 @@ SELECT customer_id, spellings, CAST(rows AS BIGINT) AS rows, customer_name AS to
 FROM r WHERE rk = 1 AND spellings > 1
 """
 
+_ROW_TEXT_SQL = "concat_ws(chr(2), " + ", ".join(f"coalesce({c}, chr(0))" for c in ORDER_FIELDS) + ")"
+
+DUPLICATE_FEED_FILES_SQL = f"""
+WITH f AS (
+  SELECT source_file, COUNT(*) AS rows,
+         string_agg({_ROW_TEXT_SQL}, chr(1) ORDER BY {_ROW_TEXT_SQL}) AS content
+  FROM shop_orders GROUP BY source_file),
+g AS (SELECT source_file, rows, MIN(source_file) OVER (PARTITION BY content) AS resent_of FROM f)
+SELECT source_file, resent_of, rows FROM g WHERE source_file <> resent_of
+"""
+
 LEGACY_FEED_ROWS_SQL = """
 SELECT source_file, COUNT(*) AS rows,
        COUNT(*) FILTER (WHERE regexp_full_match(order_id, '[A-Za-z0-9]{24}')

@@ -100,3 +100,43 @@ def test_legacy_rows_are_recognised(spark):
 
 def test_name_variants_on_odd_rows(spark, odd_tables):
     assert_same_rows(q.customer_name_variants_from_tables(spark, odd_tables), q.CUSTOMER_NAME_VARIANTS_SQL, odd_tables)
+
+
+def _resent_brute_force(pdf):
+    from collections import Counter
+
+    fields = [c for c in pdf.columns if c != "source_file"]
+    content = {}
+    for f, g in pdf.groupby("source_file"):
+        key = frozenset(Counter(tuple(None if v != v else v for v in r) for r in g[fields].itertuples(index=False)).items())
+        content.setdefault(key, []).append(f)
+    out = {}
+    for names in content.values():
+        names = sorted(names)
+        for other in names[1:]:
+            out[other] = names[0]
+    return out
+
+
+def test_duplicate_feed_files_against_brute_force(spark, tables):
+    feed = spark.read.parquet(f"{tables}/shop_orders.parquet")
+    got = {r.source_file: r.resent_of for r in q.duplicate_feed_files_from_tables(spark, tables).collect()}
+    expected = _resent_brute_force(feed.toPandas())
+    assert got == expected and len(got) > 0
+    assert_same_rows(q.duplicate_feed_files_from_tables(spark, tables), q.DUPLICATE_FEED_FILES_SQL, tables)
+
+
+def test_duplicate_files_need_equal_multisets(spark):
+    from ordercraft.schema import feed_schema
+
+    # Made-up files: b repeats a exactly, c holds a's rows with one copy fewer, d repeats a with a NULL moved.
+    row1 = tuple(f"v{i}" for i in range(16))
+    row2 = ("x",) + (None,) * 15
+    row3 = (None, "x") + (None,) * 14
+    rows = [row1 + ("a",), row1 + ("a",), row2 + ("a",),
+            row1 + ("b",), row2 + ("b",), row1 + ("b",),
+            row1 + ("c",), row2 + ("c",),
+            row1 + ("d",), row1 + ("d",), row3 + ("d",)]
+    df = spark.createDataFrame(rows, feed_schema("source_file"))
+    got = {r.source_file: (r.resent_of, r.rows) for r in q.duplicate_feed_files(df).collect()}
+    assert got == {"b": ("a", 3)}
