@@ -52,3 +52,27 @@ def test_generated_texts_type_as_the_rules_say(spark):
             assert r.p is not None and math.isnan(r.p), r.t
         else:
             assert r.p == expected, r.t
+
+
+def _expected_catalogue_price(text):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    if text is None:
+        return None
+    digits = re.sub(r"[^0-9.]", "", text)
+    if not re.search(r"[0-9]", digits) or digits.count(".") > 1:
+        return None
+    value = Decimal(digits) * Decimal("0.012")
+    return float(value.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
+def test_generated_catalogue_prices_follow_the_rule(spark):
+    from ordercraft.plans.catalogue import catalogue_price
+
+    rng = random.Random(5)
+    pieces = ["₹", "Rs.", " ", ",", ".", "-", "0", "1", "2", "5", "9", "FREE", "$", "125", "41.66", "999"]
+    texts = [None, "", "₹1,299", "-5", "Rs. 499", "1.25", "n/a", "1.2.3", "41.625", "41.675", "208.33"]
+    texts += ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 6))) for _ in range(3000)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for r in df.select("t", catalogue_price(F.col("t")).alias("p")).collect():
+        assert r.p == _expected_catalogue_price(r.t), r.t
