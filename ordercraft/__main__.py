@@ -47,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the job named on the command line; returns the exit status."""
     args = _parser().parse_args(argv)
     from pyspark.sql import SparkSession
 

@@ -63,6 +63,7 @@ def unpriced_listings(catalogue: DataFrame) -> DataFrame:
 
 
 def price_catalogue_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Priced products numbered in export order, from the ``product_catalogue`` table."""
     return price_catalogue(read_table(spark, tables_dir, "product_catalogue"))
 
 
@@ -94,6 +95,7 @@ def build_products(catalogue: DataFrame, n: int = 1000, seed: int = 0) -> DataFr
 
 
 def build_products_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """1,000 products drawn uniformly with replacement from the priced ``product_catalogue``."""
     return build_products(read_table(spark, tables_dir, "product_catalogue"), n=1000, seed=42)
 
 

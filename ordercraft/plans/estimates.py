@@ -24,6 +24,7 @@ def distinct_customers_by_country(orders: DataFrame) -> DataFrame:
 
 
 def distinct_customers_by_country_approx_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers per country over the orders cleaned from ``shop_orders``."""
     return distinct_customers_by_country(clean_orders_from_tables(spark, tables_dir))
 
 
@@ -34,6 +35,7 @@ def price_quantiles_by_category(sales: DataFrame) -> DataFrame:
 
 
 def price_quantiles_by_category_approx_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price quartiles and 99th percentile per category over the product sales cleaned from ``shop_orders``."""
     return price_quantiles_by_category(clean_product_sales_from_tables(spark, tables_dir))
 
 
@@ -43,6 +45,7 @@ def frequent_customers(orders: DataFrame, min_share: float = FREQUENT_SHARE) ->
 
 
 def frequent_customers_approx_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with at least 1% of the orders cleaned from ``shop_orders``."""
     return frequent_customers(clean_orders_from_tables(spark, tables_dir))
 
 
@@ -52,6 +55,7 @@ def repeated_order_rows(feed: DataFrame) -> DataFrame:
 
 
 def repeated_order_rows_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records delivered more than once in ``shop_orders``, with copy and file counts."""
     return repeated_order_rows(order_feed(spark, tables_dir, with_source=True))
 
 

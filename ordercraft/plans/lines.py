@@ -35,6 +35,7 @@ def repair_order_lines(lines: DataFrame) -> DataFrame:
 
 
 def repair_order_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repaired 19-field lines from the raw lines of ``order_lines``."""
     return repair_order_lines(read_table(spark, tables_dir, "order_lines", ["line"], spread_rows=True))
 
 
@@ -47,6 +48,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def repair_rejected_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw lines of ``order_lines`` that repair drops, with the first failed check."""
     return rejected_lines(read_table(spark, tables_dir, "order_lines", ["source_file", "line_no", "line"], spread_rows=True))
 
 

@@ -51,6 +51,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
 
 
 def clean_orders_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20-column order reporting table cleaned from ``shop_orders``."""
     return clean_orders(order_feed(spark, tables_dir))
 
 
@@ -70,6 +71,7 @@ def daily_sales(orders: DataFrame) -> DataFrame:
 
 
 def daily_sales_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, units and revenue per order date over the orders cleaned from ``shop_orders``."""
     return daily_sales(clean_orders_from_tables(spark, tables_dir))
 
 
@@ -83,6 +85,7 @@ def sales_by_customer(orders: DataFrame) -> DataFrame:
 
 
 def sales_by_customer_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, units and revenue per customer over the orders cleaned from ``shop_orders``."""
     return sales_by_customer(clean_orders_from_tables(spark, tables_dir))
 
 
@@ -92,6 +95,7 @@ def hourly_order_counts(orders: DataFrame) -> DataFrame:
 
 
 def hourly_order_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows per hour-of-day text over the orders cleaned from ``shop_orders``."""
     return hourly_order_counts(clean_orders_from_tables(spark, tables_dir))
 
 
@@ -101,6 +105,7 @@ def split_order_categories(orders: DataFrame) -> DataFrame:
 
 
 def split_order_categories_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows per pair of category parts over the orders cleaned from ``shop_orders``."""
     return split_order_categories(clean_orders_from_tables(spark, tables_dir))
 
 
@@ -115,6 +120,7 @@ def payment_failures_by_site(orders: DataFrame) -> DataFrame:
 
 
 def payment_failures_by_site_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment failure counts and rates per site and payment type, from ``shop_orders``."""
     return payment_failures_by_site(clean_orders_from_tables(spark, tables_dir))
 
 
@@ -125,6 +131,7 @@ def failure_reason_counts(orders: DataFrame) -> DataFrame:
 
 
 def failure_reason_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed payments per failure reason over the orders cleaned from ``shop_orders``."""
     return failure_reason_counts(clean_orders_from_tables(spark, tables_dir))
 
 

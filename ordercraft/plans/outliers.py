@@ -28,6 +28,7 @@ def clean_product_sales_no_outliers(sales: DataFrame, k: float = 3.0) -> DataFra
 
 
 def clean_product_sales_no_outliers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product sales from ``shop_orders`` without three-sigma qty and price outliers."""
     return clean_product_sales_no_outliers(clean_product_sales_from_tables(spark, tables_dir))
 
 
@@ -37,10 +38,12 @@ def order_outliers_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def sales_by_category_no_outliers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-category sales report over product sales without outliers, from ``shop_orders``."""
     return sales_report(clean_product_sales_no_outliers_from_tables(spark, tables_dir))
 
 
 def sales_by_category_country_no_outliers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-category-and-country sales report without outliers, from ``shop_orders``."""
     return sales_report(clean_product_sales_no_outliers_from_tables(spark, tables_dir), by_country=True)
 
 

@@ -148,6 +148,7 @@ def sales_by_normalized_category(raw: DataFrame) -> DataFrame:
 
 
 def sales_by_normalized_category_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per folded category spelling over the rows kept from ``shop_orders``."""
     return sales_by_normalized_category(order_feed(spark, tables_dir))
 
 
@@ -159,6 +160,7 @@ def category_recode_audit(raw: DataFrame) -> DataFrame:
 
 
 def category_recode_audit_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw category labels of the kept ``shop_orders`` rows, their recoding and row counts."""
     return category_recode_audit(order_feed(spark, tables_dir))
 
 
@@ -172,6 +174,7 @@ def revenue_by_category(sales: DataFrame) -> DataFrame:
 
 
 def revenue_by_category_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, units and quantity-weighted revenue per category, from ``shop_orders``."""
     return revenue_by_category(clean_product_sales_from_tables(spark, tables_dir))
 
 
@@ -189,6 +192,7 @@ def monthly_category_sales(sales: DataFrame) -> DataFrame:
 
 
 def monthly_category_sales_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales per category over the product sales cleaned from ``shop_orders``."""
     return monthly_category_sales(clean_product_sales_from_tables(spark, tables_dir))
 
 
@@ -208,6 +212,7 @@ def country_category_share(sales: DataFrame) -> DataFrame:
 
 
 def country_category_share_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's share of its country's sales, from ``shop_orders``."""
     return country_category_share(clean_product_sales_from_tables(spark, tables_dir))
 
 
@@ -220,6 +225,7 @@ def top_category_by_country(report: DataFrame) -> DataFrame:
 
 
 def top_category_by_country_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best-selling category (or tied categories) per country, from ``shop_orders``."""
     return top_category_by_country(sales_by_category_country_from_tables(spark, tables_dir))
 
 
@@ -230,6 +236,7 @@ def top_category_overall(report: DataFrame) -> DataFrame:
 
 
 def top_category_overall_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best-selling category (or tied categories) overall, from ``shop_orders``."""
     return top_category_overall(sales_by_category_from_tables(spark, tables_dir))
 
 

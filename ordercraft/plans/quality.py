@@ -45,6 +45,7 @@ def order_quality_report(raw: DataFrame) -> DataFrame:
 
 
 def order_quality_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``shop_orders`` rows per first rejection reason of the product sales cleaner."""
     return order_quality_report(order_feed(spark, tables_dir))
 
 
@@ -54,6 +55,7 @@ def rejected_orders(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_rejected_orders_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``shop_orders`` rows the product sales cleaner drops, unchanged, with reasons."""
     return rejected_orders(order_feed(spark, tables_dir, with_source=True))
 
 
@@ -90,6 +92,7 @@ def order_lateness_by_arrival(feed: DataFrame, late_after_days: int = LATE_AFTER
 
 
 def order_lateness_by_arrival_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, late rows and largest delay per file arrival date in ``shop_orders``."""
     return order_lateness_by_arrival(order_feed(spark, tables_dir, with_source=True))
 
 
@@ -115,6 +118,7 @@ def customer_name_variants(feed: DataFrame) -> DataFrame:
 
 
 def customer_name_variants_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids delivered under several name spellings in ``shop_orders``."""
     return customer_name_variants(order_feed(spark, tables_dir))
 
 
@@ -143,6 +147,7 @@ def legacy_feed_rows(feed: DataFrame) -> DataFrame:
 
 
 def legacy_feed_rows_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per source file of ``shop_orders`` and how many use the older feed format."""
     return legacy_feed_rows(order_feed(spark, tables_dir, with_source=True))
 
 
@@ -196,6 +201,7 @@ def duplicate_feed_files(feed: DataFrame) -> DataFrame:
 
 
 def duplicate_feed_files_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files of ``shop_orders`` delivered again with identical content."""
     return duplicate_feed_files(order_feed(spark, tables_dir, with_source=True))
 
 

@@ -87,6 +87,7 @@ def build_customers(given_names: DataFrame, surnames: DataFrame, n: int = 1000,
 
 
 def build_customers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """1,000 synthetic customers from the ``given_names`` and ``surnames`` lists."""
     return build_customers(read_table(spark, tables_dir, "given_names"), read_table(spark, tables_dir, "surnames"))
 
 
@@ -103,6 +104,7 @@ def build_cities(world_cities: DataFrame, k: int = 100) -> DataFrame:
 
 
 def build_cities_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most populous ``world_cities`` by population text."""
     return build_cities(read_table(spark, tables_dir, "world_cities"))
 
 
@@ -119,6 +121,7 @@ def build_cities_by_number(world_cities: DataFrame, k: int = 100) -> DataFrame:
 
 
 def build_cities_by_number_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most populous ``world_cities`` by population value."""
     return build_cities_by_number(read_table(spark, tables_dir, "world_cities"))
 
 
