@@ -113,7 +113,8 @@ def test_generated_orders_have_the_intended_shape(spark):
     corrupted = (pdf == "CORRUPTED").any(axis=1).mean()
     assert 0.015 < corrupted < 0.035  # about half of the 5% of hit rows get the text, half an empty field
     qty = pdf.qty[pdf.qty.str.fullmatch(r"[0-9]+", na=False)].astype(int)
-    assert qty.min() >= 1 and 4.5 < qty.mean() < 5.1
+    # Normal(5, 2.5) truncated toward zero and kept from 1 up has mean 4.797.
+    assert qty.min() >= 1 and abs(qty.mean() - 4.797) < 0.06
     idx = pdf.customer_id.dropna()
     idx = idx[idx.str.fullmatch(r"C[0-9]{3}")].str[1:].astype(int)
     middle = ((idx >= 25) & (idx < 75)).mean()
