@@ -70,9 +70,10 @@ def start_repair_order_lines(
     *,
     available_now: bool = True,
     interval: str = "1 minute",
+    max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Repair lines of arriving files and append them to a text folder."""
-    repaired = repair_order_lines(stream_lines(spark, landing_path))
+    repaired = repair_order_lines(stream_lines(spark, landing_path, max_files_per_trigger=max_files_per_trigger))
     writer = repaired.writeStream.format("text").outputMode("append").option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now, interval).start(output_path)
 
@@ -87,9 +88,13 @@ def start_clean_orders(
     file_format: str = "csv",
     available_now: bool = True,
     interval: str = "1 minute",
+    max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Clean arriving feed files into the 20-column order table (Parquet, appended)."""
-    cleaned = clean_orders(stream_order_feed(spark, landing_path, header=header, file_format=file_format))
+    feed = stream_order_feed(
+        spark, landing_path, header=header, file_format=file_format, max_files_per_trigger=max_files_per_trigger
+    )
+    cleaned = clean_orders(feed)
     writer = cleaned.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now, interval).start(output_path)
 
@@ -104,9 +109,13 @@ def start_clean_product_sales(
     file_format: str = "csv",
     available_now: bool = True,
     interval: str = "1 minute",
+    max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Clean and recode arriving feed files into the product sales table (Parquet, appended)."""
-    sales = clean_product_sales(stream_order_feed(spark, landing_path, header=header, file_format=file_format))
+    feed = stream_order_feed(
+        spark, landing_path, header=header, file_format=file_format, max_files_per_trigger=max_files_per_trigger
+    )
+    sales = clean_product_sales(feed)
     writer = sales.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now, interval).start(output_path)
 
@@ -171,6 +180,7 @@ def start_sales_by_category_country(
     available_now: bool = True,
     interval: str = "1 minute",
     snapshot_every: int = SNAPSHOT_EVERY,
+    max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Keep the per-category-and-country sales report current as feed files arrive.
 
@@ -178,7 +188,10 @@ def start_sales_by_category_country(
     Every ``snapshot_every`` batches the whole report is also written as a
     snapshot, from which readers start.
     """
-    sales = clean_product_sales(stream_order_feed(spark, landing_path, header=header, file_format=file_format))
+    feed = stream_order_feed(
+        spark, landing_path, header=header, file_format=file_format, max_files_per_trigger=max_files_per_trigger
+    )
+    sales = clean_product_sales(feed)
     totals = sales.groupBy(F.col("product_category").alias("Category"), "country").agg(
         F.sum(exact_money(F.col("price"))).alias("_sum"), F.count("order_id").alias("Units_Sold")
     )

@@ -79,7 +79,10 @@ def test_report_snapshots_bound_what_readers_apply(spark, data_root, tmp_path):
     expected = ps.sales_report(ps.clean_product_sales(orders.select(*ORDER_FIELDS)), by_country=True)
 
     def start(spark_, landing, out, ckpt):
-        return feeds.start_sales_by_category_country(spark_, landing, out, ckpt, snapshot_every=2)
+        # Two files per micro-batch, so each wave runs several batches.
+        return feeds.start_sales_by_category_country(
+            spark_, landing, out, ckpt, snapshot_every=2, max_files_per_trigger=2
+        )
 
     report = _run(spark, start, _waves(orders, n=5), _land_orders, str(tmp_path))
     assert spark.read.parquet(f"{report}/snapshots").select("upto").distinct().count() >= 1
