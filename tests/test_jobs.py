@@ -128,3 +128,16 @@ def test_command_line_runs_a_job(spark, data_root, tmp_path):
     src = os.path.join(data_root, "sf0.001", "product_catalogue.parquet")
     assert main(["price-catalogue", src, str(tmp_path / "p"), str(tmp_path / "u")]) == 0
     assert spark.read.parquet(str(tmp_path / "p")).count() > 0
+
+
+def test_feed_files_with_a_header_line(spark, data_root, tmp_path):
+    orders = spark.read.parquet(os.path.join(data_root, "sf0.001", "shop_orders.parquet")).select(*ORDER_FIELDS)
+    path = str(tmp_path / "with_header")
+    write_csv(orders.repartition(3), path, header=True, mode="errorifexists")
+    blank = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in ORDER_FIELDS]
+    back = read_order_feed(spark, path, header=True).select(*ORDER_FIELDS)
+    assert _rows(back.select(*blank)) == _rows(orders.select(*blank))
+    # Read without skipping it, each header line is one more row, which typing rejects.
+    raw = read_order_feed(spark, path)
+    assert raw.count() == orders.count() + 3
+    assert ps.clean_product_sales(raw).count() == ps.clean_product_sales(orders).count()
