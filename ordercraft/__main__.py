@@ -6,6 +6,7 @@ Examples::
     python -m ordercraft clean-product-sales /landing/orders /out/product_sales --remove-outliers
     python -m ordercraft sales-report /out/product_sales /out/by_category /out/by_country
     python -m ordercraft repair-lines /landing/raw /out/repaired_lines
+    python -m ordercraft stream-sales-report /landing/orders /out/report /chk/report
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 memory and ``spark.checkpoint.dir`` are set the usual way (``spark-submit``
@@ -18,6 +19,7 @@ import argparse
 import sys
 
 from ordercraft.plans import jobs
+from ordercraft.streaming import feeds
 
 
 def _job(sub, name: str, help_text: str, *paths: str, header: bool = False) -> argparse.ArgumentParser:
@@ -43,9 +45,22 @@ def _parser() -> argparse.ArgumentParser:
     _job(sub, "repair-lines", "raw order files to repaired 19-field lines (text, fails if present)", "lines", "output")
     _job(sub, "quarantine-lines", "set aside the raw lines repair drops, with line numbers", "lines", "quarantine")
     _job(sub, "price-catalogue", "catalogue export (Parquet) to priced, numbered products", "catalogue", "products", "unpriced")
+    for name, text in STREAMS.items():
+        stream = _job(sub, name, text, "landing", "output", "checkpoint")
+        stream.add_argument("--once", action="store_true", help="process the files present now, then stop")
+        stream.add_argument("--interval", default="1 minute", help="trigger interval when running continuously")
     return parser
 
 
+# Streaming jobs: new files under the landing folder, progress in the checkpoint folder.
+STREAMS = {
+    "stream-repair-lines": "repair raw order lines as files arrive (text folder)",
+    "stream-clean-orders": "clean feed files into the order table as they arrive (Parquet)",
+    "stream-clean-product-sales": "clean feed files into the product sales table as they arrive (Parquet)",
+    "stream-sales-report": "keep the category and country sales report current as feed files arrive",
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     """Run the job named on the command line; returns the exit status."""
     args = _parser().parse_args(argv)
@@ -68,6 +83,15 @@ def main(argv: list[str] | None = None) -> int:
         jobs.run_quarantine_rejected_lines(spark, args.lines, args.quarantine)
     elif args.job == "price-catalogue":
         jobs.run_price_catalogue(spark, args.catalogue, args.products, args.unpriced)
+    elif args.job in STREAMS:
+        start = {
+            "stream-repair-lines": feeds.start_repair_order_lines,
+            "stream-clean-orders": feeds.start_clean_orders,
+            "stream-clean-product-sales": feeds.start_clean_product_sales,
+            "stream-sales-report": feeds.start_sales_by_category_country,
+        }[args.job]
+        query = start(spark, args.landing, args.output, args.checkpoint, available_now=args.once, interval=args.interval)
+        query.awaitTermination()
     return 0
 
 

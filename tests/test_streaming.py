@@ -92,3 +92,14 @@ def test_report_snapshots_bound_what_readers_apply(spark, data_root, tmp_path):
 def test_report_before_any_batch_is_empty(spark, tmp_path):
     report = feeds.read_sales_report(spark, str(tmp_path / "nothing"))
     assert report.count() == 0 and report.columns == ["Category", "country", "Sales", "Units_Sold"]
+
+
+def test_command_line_stream_once(spark, data_root, tmp_path):
+    from ordercraft.__main__ import main
+
+    orders = spark.read.parquet(os.path.join(data_root, "sf0.001", "shop_orders.parquet"))
+    landing = str(tmp_path / "landing")
+    _land_orders(orders, landing)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    assert main(["stream-clean-product-sales", landing, out, ckpt, "--once"]) == 0
+    assert _rows(spark.read.parquet(out)) == _rows(ps.clean_product_sales(orders.select(*ORDER_FIELDS)))
