@@ -15,6 +15,7 @@ with one document of the group, and only documents still apart are compared with
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.llm.components import connected_components
+from ordercraft.llm.hashing import mixed, span_codes
 from ordercraft.llm.storage import documents_table, small_or_shuffled, stored
 
 NGRAM_WORDS = 5
@@ -37,41 +39,36 @@ RANKED_NGRAMS = 1_000_000
 PIVOT_ROUNDS = 2
 
 _random = np.random.default_rng(20240501)
-BYTE_CODES = _random.integers(0, 2**64, 256, np.uint64)
-PLACE_CODES = _random.integers(0, 2**64, 256, np.uint64) | np.uint64(1)
-WORD_CODES = _random.integers(0, 2**64, NGRAM_WORDS, np.uint64) | np.uint64(1)
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+BYTE_CODES = np.where(IS_SPACE, np.uint64(0), _random.integers(1, 2**64, 256, np.uint64))
+WORD_CODES = _random.integers(0, 2**64, NGRAM_WORDS, np.uint64) | np.uint64(1)
 
-
-def mixed(codes: np.ndarray) -> np.ndarray:
-    """Spread every input bit over all 64 bits."""
-    codes = (codes ^ (codes >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    codes = (codes ^ (codes >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return codes ^ (codes >> np.uint64(31))
+# Longer texts are read in parts of about so many bytes, cut between words.
+PART_BYTES = 1 << 20
+SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
-def word_codes(text: str) -> np.ndarray:
-    """A 64-bit code for each word of a text, with A-Z in lower case."""
-    raw = text.encode("utf-8", "replace").lower()
+def word_codes(raw: bytes) -> np.ndarray:
+    """A 64-bit code for each word of a text in UTF-8."""
+    if len(raw) > PART_BYTES and (cut := SPACE.search(raw, PART_BYTES)):
+        parts, at = [], 0
+        while cut:
+            parts.append(word_codes(raw[at : cut.start()]))
+            at = cut.start()
+            cut = SPACE.search(raw, at + PART_BYTES)
+        return np.concatenate([*parts, word_codes(raw[at:])])
     data = np.frombuffer(raw, np.uint8)
-    edges = np.flatnonzero(np.diff(IS_SPACE[data], prepend=True, append=True))
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    lengths = ends - starts
-    # Bytes of words only, each weighted by its place in the word.
-    inside = data[~IS_SPACE[data]]
-    firsts = np.cumsum(lengths) - lengths
-    places = np.arange(len(inside)) - np.repeat(firsts, lengths)
-    codes = np.add.reduceat(BYTE_CODES[inside] * PLACE_CODES[places & 255], firsts) + lengths.astype(np.uint64)
-    for k in np.flatnonzero(lengths > 256):
-        codes[k] = int.from_bytes(hashlib.blake2b(raw[starts[k] : ends[k]], digest_size=8).digest(), "little")
-    return mixed(codes)
+    inside = ~IS_SPACE[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    starts = np.flatnonzero(begins)
+    return span_codes(data, starts, BYTE_CODES) if len(starts) else np.empty(0, np.uint64)
 
 
 def ngram_set(text: str | None) -> np.ndarray:
     """The sorted codes of a text's distinct word n-grams; a shorter text is one n-gram of all its words."""
-    words = word_codes(text or "")
+    # Only A-Z change in the lower case of bytes.
+    words = word_codes((text or "").encode("utf-8", "replace").lower())
     if not len(words):
         return words
     n = max(1, len(words) - NGRAM_WORDS + 1)
