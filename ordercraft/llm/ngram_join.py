@@ -2,10 +2,10 @@
 
 Two documents are linked when the Jaccard similarity of their n-gram sets reaches a
 threshold.  The sets' n-grams are put into one global order, rare ones first, so that two
-linked documents share at least one of the few n-grams in each other's prefix.  Documents
-meet on prefix n-grams, are screened by set sizes, by the places of the shared n-gram and by
-how their remaining n-grams spread over ranges of hashes, and each surviving pair is verified
-once on the full sets.
+linked documents share some of the few n-grams in each other's prefix.  Documents meet on
+prefix n-grams, are screened by how many they share there, by set sizes, by the places of the
+shared n-grams and by how their remaining n-grams spread over ranges of hashes, and each
+surviving pair is verified once on the full sets.
 
 Equal sets are one node, however many documents have them.  In a large group of near copies
 not every pair is needed to know that they belong together: each document is first compared
@@ -30,13 +30,20 @@ from ordercraft.llm.storage import documents_table, small_or_shuffled, stored
 NGRAM_WORDS = 5
 SIMILARITY_PERCENT = 80
 
+# Linked documents share one n-gram in a hundred in their prefixes for each percent here.  A longer
+# prefix is more to compare and leaves fewer documents that could be linked.
+SHARED_PERCENT = 5
+
 # N-grams found in fewer documents count as equally rare, and at most so many others are ranked;
 # the ranking is only an order, so it decides the work and never the result.
 COMMON_FROM = 8
 RANKED_NGRAMS = 1_000_000
 
 # Rounds in which each document is compared with one document of its group.
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 3
+
+# Sets are compared by how many n-grams fall in each of 512 ranges before they are compared in full.
+HASH_RANGE_BITS = 9
 
 _random = np.random.default_rng(20240501)
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -84,9 +91,16 @@ def node_of(ngrams: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(ngrams.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def shared_in_prefix(size: int | Column) -> int | Column:
+    """How many n-grams a set of this size shares in their prefixes with a linked one that is not smaller."""
+    if isinstance(size, Column):
+        return F.floor(size * SHARED_PERCENT / 100) + 1
+    return size * SHARED_PERCENT // 100 + 1
+
+
 def prefix_length(size: int, percent: int) -> int:
-    """In any order of n-grams, linked sets share one among the first so many of each."""
-    return size - -(-size * percent // 100) + 1
+    """In any order of n-grams, linked sets share :func:`shared_in_prefix` among the first so many of each."""
+    return size - -(-size * percent // 100) + shared_in_prefix(size)
 
 
 def per_set(docs: DataFrame, rows: Callable[[int, np.ndarray], dict[str, np.ndarray]], schema: str) -> DataFrame:
@@ -137,7 +151,7 @@ def common_ngrams(docs: DataFrame, percent: int) -> tuple[np.ndarray, np.ndarray
     """
 
     def first(node: int, ngrams: np.ndarray) -> dict[str, np.ndarray]:
-        return {"ngram": ngrams[: prefix_length(len(ngrams), percent)].view(np.int64)}
+        return {"ngram": ngrams[: len(ngrams) - len(ngrams) * percent // 100 + 1].view(np.int64)}
 
     counts = per_set(docs, first, "ngram bigint").groupBy("ngram").count().filter(F.col("count") >= COMMON_FROM)
     ranked = stored(counts.select("ngram", F.floor(F.log2("count")).cast("int").alias("rank")), "common-ngrams")
@@ -175,12 +189,13 @@ def prefix_postings(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], perc
 
 
 def full_sets(docs: DataFrame) -> DataFrame:
-    """``node``, its ``ngrams``, their ``size`` and how many fall in each sixteenth of the hash range."""
+    """``node``, its ``ngrams``, their ``size`` and how many fall in each of 512 hash ranges, 127 standing for more."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [ngram_set(text) for text in batch["text"]]
-            spread = [np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=16).astype(np.int32) for s in sets]
+            ranges = [(s >> np.uint64(64 - HASH_RANGE_BITS)).astype(np.int64) for s in sets]
+            spread = [np.minimum(np.bincount(r, minlength=1 << HASH_RANGE_BITS), 127).astype(np.int8) for r in ranges]
             yield pd.DataFrame(
                 {
                     "node": [node_of(s) for s in sets],
@@ -190,7 +205,7 @@ def full_sets(docs: DataFrame) -> DataFrame:
                 }
             )
 
-    return docs.select("text").mapInPandas(run, "node bigint, size int, spread array<int>, ngrams array<bigint>")
+    return docs.select("text").mapInPandas(run, "node bigint, size int, spread array<tinyint>, ngrams array<bigint>")
 
 
 def _enough(shared: Column, size: Column, other_size: Column, percent: int) -> Column:
@@ -202,7 +217,7 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sizes = sets.select("node", "size", "spread")
     a = sizes.toDF("a", "size_a", "spread_a")
     b = sizes.toDF("b", "size_b", "spread_b")
-    apart = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
+    apart = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda x, y: x + y)
     screened = (
         pairs.join(a, "a")
         .join(b, "b")
@@ -231,13 +246,16 @@ def _could_link(left: str, right: str, percent: int) -> Column:
 def linked_nodes(docs: DataFrame, nodes: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``node`` and ``component`` for every node that is linked with another."""
     postings = prefix_postings(docs, common_ngrams(docs, percent), percent)
-    several = (
-        postings.groupBy("ngram")
-        .agg(F.min("node").alias("low"), F.max("node").alias("high"))
-        .filter("low <> high")
-        .select("ngram")
-    )
-    shared = stored(postings.join(several, "ngram").dropDuplicates(["ngram", "node"]), "shared-ngrams")
+    repeated = postings.groupBy("ngram").count().filter("count > 1").select("ngram")
+    repeated = stored(postings.join(repeated, "ngram").dropDuplicates(["ngram", "node"]), "repeated-ngrams")
+
+    # Copies of one text repeat its n-grams too; what counts is n-grams of several nodes, and enough of them.
+    nodes_of = repeated.groupBy("ngram").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    several = repeated.join(nodes_of.filter("low <> high").select("ngram"), "ngram", "left_semi")
+    counted = several.groupBy("node", "size").count()
+    smallest_partner = F.ceil(F.col("size") * percent / 100)
+    linkable = counted.filter(F.col("count") >= shared_in_prefix(smallest_partner)).select("node")
+    shared = stored(several.join(linkable, "node", "left_semi"), "shared-ngrams")
 
     # One document stands for each node that shares an n-gram; only their sets are kept.
     ids = nodes.groupBy("node").agg(F.coalesce(F.min("doc_id"), F.lit(-1).cast("bigint")).alias("id"))
@@ -273,19 +291,30 @@ def linked_nodes(docs: DataFrame, nodes: DataFrame, percent: int = SIMILARITY_PE
         best = apart.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
         link(best)
 
-    # Whatever is still apart from the largest component of an n-gram meets all others there.
+    # Whatever is still apart from the largest component of an n-gram meets all others there, once for each n-gram.
     postings = stored(current(), "shared-ngrams")
     counted = postings.groupBy("ngram", "component").count()
     main = counted.groupBy("ngram").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
     rest = postings.join(main, "ngram").filter("component <> main")
-    link(
+    apart = (
         rest.alias("own")
         .join(postings.alias("other"), "ngram")
         .filter(F.col("own.component") != F.col("other.component"))
+        .filter((F.col("other.component") == F.col("main")) | (F.col("own.node") < F.col("other.node")))
         .filter(_could_link("own", "other", percent))
-        .select(F.least("own.node", "other.node").alias("a"), F.greatest("own.node", "other.node").alias("b"))
-        .distinct()
+        .groupBy(
+            F.least("own.node", "other.node").alias("a"),
+            F.greatest("own.node", "other.node").alias("b"),
+            F.least("own.size", "other.size").alias("size"),
+            F.greatest("own.size", "other.size").alias("other_size"),
+        )
+        .count()
     )
+    # All else that two sets share lies beyond the prefix of one of them.
+    size, other = F.col("size"), F.col("other_size")
+    beyond = F.greatest(*[F.ceil(n * percent / 100) - shared_in_prefix(n) for n in (size, other)])
+    likely = apart.filter(_enough(F.col("count") + beyond, size, other, percent))
+    link(likely.filter(F.col("count") >= shared_in_prefix(size)).select("a", "b"))
     return components
 
 

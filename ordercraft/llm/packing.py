@@ -9,6 +9,7 @@ first that a piece fits into in logarithmic time.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,8 +26,9 @@ END_OF_DOCUMENT = 1
 # Rests packed together; more of them leave less padding and take more time each.
 GROUP_PIECES = 4096
 
-# Distinct words whose token ids a Python worker remembers before it starts afresh.
-CACHED_WORDS = 500_000
+# Entries a Python worker remembers of each kind before it starts afresh.
+CACHED_WORDS = 600_000
+CACHED_STEMS = 600_000
 
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
@@ -36,32 +38,69 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+# Letters that stay single letters in any normal form, then ASCII punctuation.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer whose tokens never cross white space, remembering each word's ids.
+    """Encodes texts with a word-level BPE tokenizer, remembering the ids of words.
 
-    Most words of a corpus repeat, so most of a text costs a lookup instead of an encoding.
+    Its tokens never cross white space, nor the border between letters and punctuation, and it
+    ignores case.  So a text's ids are those of its words, and a plain word's ids are those of its
+    letters and of the punctuation after them.  Most words of a corpus repeat and cost a lookup.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
+        self.stems: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, text: str) -> bytes:
         """The text's ids as unsigned 32-bit little-endian integers."""
         words = text.encode("utf-8", "replace").split()
-        known = self.known
-        new = [w for w in set(words) if w not in known]
+        known = self.words
+        new = {w for w in words if w not in known}
         if new:
             if len(known) + len(new) > CACHED_WORDS:
                 known.clear()
-                new = list(set(words))
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            for word, ids in zip(new, encoded):
-                known[word] = np.array(ids.ids, "<u4").tobytes()
+                new = set(words)
+            self.learn(new)
         return b"".join([known[w] for w in words])
 
+    def learn(self, words: set[bytes]) -> None:
+        parts: dict[bytes, tuple[str, ...]] = {}
+        for word in words:
+            text = word.decode()
+            plain = PLAIN_WORD.fullmatch(text)
+            parts[word] = (plain[1].lower(), plain[2]) if plain else (text,)
+        if len(self.stems) > CACHED_STEMS:
+            self.stems.clear()
+        stems = self.stems
+        stems[""] = b""
+        new = {part for found in parts.values() for part in found if part not in stems}
+        # Letters are encoded together, as each run of them ends with a token that ends a word.
+        letters = [part for part in new if part.isalpha() and PLAIN_WORD.fullmatch(part)]
+        if letters:
+            ids = np.array(self.encode_all([" ".join(letters)])[0], "<u4")
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            raw, start = ids.tobytes(), 0
+            for part, end in zip(letters, (4 * ends).tolist(), strict=True):
+                stems[part] = raw[start:end]
+                start = end
+        others = list(new.difference(letters))
+        for part, ids in zip(others, self.encode_all(others)):
+            stems[part] = np.array(ids, "<u4").tobytes()
+        for word, found in parts.items():
+            self.words[word] = b"".join([stems[part] for part in found])
+
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
 
 def cut_into_pieces(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenise ``docs`` into pieces of at most ``sequence_tokens`` ids, with a unique ``piece_id`` each.
