@@ -15,7 +15,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.llm.storage import documents_table
@@ -202,17 +203,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
+def _is_clean(shared: Broadcast, text: str) -> Column:
+    @F.pandas_udf("boolean")
+    def clean(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        items = Items(*shared.value)
+        for batch in texts:
+            yield pd.Series([not find_items(text, items) for text in batch], dtype=bool)
+
+    return clean(text)
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
     for items in item_blocks(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(items))
-
-        @F.pandas_udf("boolean")
-        def clean(texts: Iterator[pd.Series], shared=shared) -> Iterator[pd.Series]:
-            for batch in texts:
-                yield batch.map(lambda text: not find_items(text, Items(*shared.value))).astype(bool)
-
-        docs = docs.filter(clean("text"))
+        docs = docs.filter(_is_clean(docs.sparkSession.sparkContext.broadcast(tuple(items)), "text"))
     return docs
 
 

@@ -3,9 +3,9 @@
 Two documents are linked when the Jaccard similarity of their n-gram sets reaches a
 threshold.  The sets' n-grams are put into one global order, rare ones first, so that two
 linked documents share some of the few n-grams in each other's prefix.  Documents meet on
-prefix n-grams, are screened by how many they share there, by set sizes, by the places of the
-shared n-grams and by how their remaining n-grams spread over ranges of hashes, and each
-surviving pair is verified once on the full sets.
+prefix n-grams, are screened by set sizes, by the places of the
+shared n-grams and by sketches of all their n-grams, and each surviving pair is verified once
+on the full sets.
 
 Equal sets are one node, however many documents have them.  In a large group of near copies
 not every pair is needed to know that they belong together: each document is first compared
@@ -39,11 +39,9 @@ SHARED_PERCENT = 5
 COMMON_FROM = 8
 RANKED_NGRAMS = 1_000_000
 
-# Rounds in which each document is compared with one document of its group.
-PIVOT_ROUNDS = 3
-
-# Sets are compared by how many n-grams fall in each of 512 ranges before they are compared in full.
-HASH_RANGE_BITS = 9
+# A sketch of a set tells for each of 512 hash ranges whether it holds an odd number of n-grams.  Each
+# n-gram that only one of two sets has changes one bit, so differing bits bound what sets can share.
+SKETCH_BITS = 9
 
 _random = np.random.default_rng(20240501)
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -189,40 +187,45 @@ def prefix_postings(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], perc
 
 
 def full_sets(docs: DataFrame) -> DataFrame:
-    """``node``, its ``ngrams``, their ``size`` and how many fall in each of 512 hash ranges, 127 standing for more."""
+    """``node``, its ``ngrams``, their ``size`` and ``sketch``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [ngram_set(text) for text in batch["text"]]
-            ranges = [(s >> np.uint64(64 - HASH_RANGE_BITS)).astype(np.int64) for s in sets]
-            spread = [np.minimum(np.bincount(r, minlength=1 << HASH_RANGE_BITS), 127).astype(np.int8) for r in ranges]
+            ranges = [(s >> np.uint64(64 - SKETCH_BITS)).astype(np.int64) for s in sets]
+            odd = [np.bincount(r, minlength=1 << SKETCH_BITS) & 1 for r in ranges]
             yield pd.DataFrame(
                 {
                     "node": [node_of(s) for s in sets],
                     "size": [len(s) for s in sets],
-                    "spread": spread,
+                    "sketch": [np.packbits(bits.astype(bool)).view(np.int64) for bits in odd],
                     "ngrams": [s.view(np.int64) for s in sets],
                 }
             )
 
-    return docs.select("text").mapInPandas(run, "node bigint, size int, spread array<tinyint>, ngrams array<bigint>")
+    return docs.select("text").mapInPandas(run, "node bigint, size int, sketch array<bigint>, ngrams array<bigint>")
 
 
 def _enough(shared: Column, size: Column, other_size: Column, percent: int) -> Column:
     return shared * (100 + percent) >= (size + other_size) * percent
 
 
+def _alike(left: str, right: str, size: Column, other: Column, percent: int) -> Column:
+    """Suffix filter: whether the sketches leave room for a link."""
+    words = (1 << SKETCH_BITS) // 64
+    apart = sum(F.bit_count(F.col(left)[k].bitwiseXOR(F.col(right)[k])) for k in range(words))
+    return _enough((size + other - apart) / 2, size, other, percent)
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs ``a``, ``b`` of nodes that are linked, each compared once."""
-    sizes = sets.select("node", "size", "spread")
-    a = sizes.toDF("a", "size_a", "spread_a")
-    b = sizes.toDF("b", "size_b", "spread_b")
-    apart = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda x, y: x + y)
+    narrow = sets.select("node", "size", "sketch")
+    a, b = F.col("size_a"), F.col("size_b")
     screened = (
-        pairs.join(a, "a")
-        .join(b, "b")
-        .filter(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
-        .filter(_enough((F.col("size_a") + F.col("size_b") - apart) / 2, F.col("size_a"), F.col("size_b"), percent))
+        pairs.join(narrow.toDF("a", "size_a", "sketch_a"), "a")
+        .join(narrow.toDF("b", "size_b", "sketch_b"), "b")
+        .filter(F.least(a, b) * 100 >= F.greatest(a, b) * percent)
+        .filter(_alike("sketch_a", "sketch_b", a, b, percent))
         .select("a", "b", "size_a", "size_b")
     )
     ngrams = sets.select("node", "ngrams")
@@ -230,7 +233,7 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return (
         screened.join(ngrams.toDF("a", "ngrams_a"), "a")
         .join(ngrams.toDF("b", "ngrams_b"), "b")
-        .filter(_enough(shared, F.col("size_a"), F.col("size_b"), percent))
+        .filter(_enough(shared, a, b, percent))
         .select("a", "b")
     )
 
@@ -254,8 +257,9 @@ def linked_nodes(docs: DataFrame, nodes: DataFrame, percent: int = SIMILARITY_PE
     several = repeated.join(nodes_of.filter("low <> high").select("ngram"), "ngram", "left_semi")
     counted = several.groupBy("node", "size").count()
     smallest_partner = F.ceil(F.col("size") * percent / 100)
-    linkable = counted.filter(F.col("count") >= shared_in_prefix(smallest_partner)).select("node")
-    shared = stored(several.join(linkable, "node", "left_semi"), "shared-ngrams")
+    linkable = counted.filter(F.col("count") >= shared_in_prefix(smallest_partner))
+    common = linkable.select("node", (F.col("count") / F.col("size")).alias("common"))
+    shared = stored(several.join(common, "node"), "shared-ngrams")
 
     # One document stands for each node that shares an n-gram; only their sets are kept.
     ids = nodes.groupBy("node").agg(F.coalesce(F.min("doc_id"), F.lit(-1).cast("bigint")).alias("id"))
@@ -263,58 +267,61 @@ def linked_nodes(docs: DataFrame, nodes: DataFrame, percent: int = SIMILARITY_PE
     texts = docs.select("text", F.coalesce("doc_id", F.lit(-1).cast("bigint")).alias("id"))
     sets = stored(full_sets(texts.join(small_or_shuffled(ids), "id", "left_semi")).dropDuplicates(["node"]), "ngram-sets")
 
-    links = shared.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    components = links.toDF("node", "component")
-
-    def current() -> DataFrame:
-        joined = shared.join(components, "node", "left")
-        return joined.withColumn("component", F.coalesce("component", "node"))
+    links = components = None
 
     def link(pairs: DataFrame) -> None:
         nonlocal links, components
-        links = links.union(stored(verified(pairs, sets, percent), "links"))
+        found = stored(verified(pairs, sets, percent), "links")
+        links = found if links is None else links.union(found)
         components = connected_components(links)
 
-    for turn in range(PIVOT_ROUNDS):
-        postings = current()
-        whole = F.struct("node", "size", "place", "component")
-        pivots = postings.groupBy("ngram").agg(F.min_by(whole, F.xxhash64("node", F.lit(turn))).alias("pivot"))
-        apart = (
-            postings.alias("own")
-            .join(pivots, "ngram")
-            .filter(F.col("own.component") != F.col("pivot.component"))
-            .filter(_could_link("own", "pivot", percent))
-            .groupBy(F.col("own.node").alias("a"), F.col("pivot.node").alias("b"))
-            .count()
-        )
-        # The pivot that a document shares most prefix n-grams with.
-        best = apart.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-        link(best)
-
-    # Whatever is still apart from the largest component of an n-gram meets all others there, once for each n-gram.
-    postings = stored(current(), "shared-ngrams")
+    # First each document is compared with one other: of the documents with the fewest n-grams of their own,
+    # which may be originals, the one it shares most prefix n-grams with.
+    whole = F.struct("node", "size", "place")
+    pivots = shared.groupBy("ngram").agg(F.max_by(whole, F.struct("common", "node")).alias("pivot"))
+    near = (
+        shared.alias("own")
+        .join(pivots, "ngram")
+        .filter(F.col("own.node") != F.col("pivot.node"))
+        .filter(_could_link("own", "pivot", percent))
+        .groupBy(F.col("own.node").alias("a"), F.col("pivot.node").alias("b"))
+        .count()
+    )
+    link(near.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
+
+    # Whatever is still apart from the largest component of an n-gram meets all others there.  One shared
+    # n-gram is enough to meet, so the prefixes are as short as the sizes allow, most of all the smaller set's.
+    short = (
+        shared.filter(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100))
+        .join(components, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    postings = stored(short.join(sets.select("node", "sketch"), "node"), "short-prefixes")
     counted = postings.groupBy("ngram", "component").count()
     main = counted.groupBy("ngram").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
     rest = postings.join(main, "ngram").filter("component <> main")
+
+    def in_shorter(side: str, against: str) -> Column:
+        size, place = F.col(f"{side}.size"), F.col(f"{side}.place")
+        least_overlap = F.ceil(size * 2 * percent / (100 + percent))
+        return (size > F.col(f"{against}.size")) | (place <= size - least_overlap)
+
     apart = (
         rest.alias("own")
-        .join(postings.alias("other"), "ngram")
-        .filter(F.col("own.component") != F.col("other.component"))
-        .filter((F.col("other.component") == F.col("main")) | (F.col("own.node") < F.col("other.node")))
-        .filter(_could_link("own", "other", percent))
-        .groupBy(
-            F.least("own.node", "other.node").alias("a"),
-            F.greatest("own.node", "other.node").alias("b"),
-            F.least("own.size", "other.size").alias("size"),
-            F.greatest("own.size", "other.size").alias("other_size"),
+        .join(
+            postings.alias("other"),
+            (F.col("own.ngram") == F.col("other.ngram"))
+            & (F.col("own.component") != F.col("other.component"))
+            & ((F.col("other.component") == F.col("main")) | (F.col("own.node") < F.col("other.node")))
+            & in_shorter("own", "other")
+            & in_shorter("other", "own")
+            & _could_link("own", "other", percent)
+            & _alike("own.sketch", "other.sketch", F.col("own.size"), F.col("other.size"), percent),
         )
-        .count()
+        .select(F.least("own.node", "other.node").alias("a"), F.greatest("own.node", "other.node").alias("b"))
+        .distinct()
     )
-    # All else that two sets share lies beyond the prefix of one of them.
-    size, other = F.col("size"), F.col("other_size")
-    beyond = F.greatest(*[F.ceil(n * percent / 100) - shared_in_prefix(n) for n in (size, other)])
-    likely = apart.filter(_enough(F.col("count") + beyond, size, other, percent))
-    link(likely.filter(F.col("count") >= shared_in_prefix(size)).select("a", "b"))
+    link(apart)
     return components
 
 

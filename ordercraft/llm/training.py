@@ -28,17 +28,20 @@ def training_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     chosen by a hash of their id.  ``share`` is the label's part of all labelled documents.
     """
     usable = labels.dropna().filter(~is_held_out())
+    counts = stored(usable.groupBy("label").count(), "label-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 1
     order = F.xxhash64("doc_id", F.lit("sample"))
+    # A hash threshold leaves about twice the rows wanted of each label, so that few are ranked.
+    threshold = 1_000_000 * (2 * per_label + 100) / F.col("count")
     chosen = (
-        usable.withColumn("nth", F.row_number().over(Window.partitionBy("label").orderBy(order, "doc_id")))
+        usable.join(F.broadcast(counts), "label")
+        .filter(F.pmod(order, F.lit(1_000_000)) < threshold)
+        .withColumn("nth", F.row_number().over(Window.partitionBy("label").orderBy(F.pmod(order, F.lit(1_000_000)), "doc_id")))
         .filter(F.col("nth") <= per_label)
-        .drop("nth")
+        .select("doc_id", "label", (F.col("count") / total).alias("share"))
     )
-    counts = usable.groupBy("label").count()
-    total = counts.agg(F.sum("count").alias("total"))
-    shares = counts.join(F.broadcast(total)).select("label", (F.col("count") / F.col("total")).alias("share"))
     # At most ``per_label`` rows for each label.
-    small = F.broadcast(stored(chosen.join(F.broadcast(shares), "label"), "training-ids"))
+    small = F.broadcast(stored(chosen, "training-ids"))
     texts = docs.select("doc_id", "text").filter(F.length("text").between(1, LONGEST_TRAINING_TEXT))
     return texts.join(small, "doc_id")
 
@@ -46,11 +49,12 @@ def training_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
 def fit_in_task(sample: DataFrame, fit: Callable[[pd.DataFrame], Any]) -> Any:
     """The result of ``fit`` on the whole sample, ordered by ``doc_id``; it runs in one task, not on the driver."""
 
+    columns = sample.columns
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        rows = pd.concat(parts) if parts else pd.DataFrame(columns=sample_columns)
-        model = fit(rows.sort_values(["doc_id", "text"], ignore_index=True))
-        yield pd.DataFrame({"model": [pickle.dumps(model)]})
+        rows = pd.concat(list(batches))
+        yield pd.DataFrame({"model": [pickle.dumps(fit(rows.sort_values(["doc_id", "text"], ignore_index=True)))]})
 
-    sample_columns = sample.columns
-    return pickle.loads(sample.repartition(1).mapInPandas(run, "model binary").first()["model"])
+    fitted = sample.repartition(1).mapInPandas(run, "model binary").first()
+    # Spark runs no task for a sample without rows.
+    return pickle.loads(fitted["model"]) if fitted else fit(pd.DataFrame(columns=columns))
