@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordercraft.llm.hashing import span_codes
-from ordercraft.llm.storage import documents_table
+from ordercraft.llm.storage import documents_table, stored
 
 # Bytes on either side that a cut must outdo.  Chunks are longer than this, about twice as long on average.
 REACH = 24
@@ -106,12 +106,14 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_PASSAGE) -> Data
     share an id count as one document, and text repeated only inside one document stays.
     """
     found = chunks(docs)
-    # Frequent chunks are combined before the shuffle; the join below splits what stays uneven.
-    owners = (
+    # Frequent chunks are combined before the shuffle.  Their owners are written out, so that the join deals
+    # both sides anew and adaptive execution can split a frequent chunk.
+    owners = stored(
         found.groupBy("digest")
         .agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"))
         .filter("kept_in < last")
-        .select("digest", "kept_in")
+        .select("digest", "kept_in"),
+        "chunk-owners",
     )
     repeats = found.join(owners, "digest").filter("doc_id > kept_in").select("doc_id", "start", "length", "kept_in")
 
