@@ -12,21 +12,26 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from decimal import Decimal, localcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordercraft.functions.money import exact_money
 from ordercraft.session import reliable_checkpoint
 
 
+def _mean(column: str) -> Column:
+    low, high = F.min(column).cast("double"), F.max(column).cast("double")
+    return F.least(F.greatest(F.avg(column), low), high)
+
+
 def sigma_bounds(df: DataFrame, columns: Sequence[str], k: float = 3.0) -> DataFrame:
     """One row: per column the mean, sample standard deviation and ``mean -/+ k`` deviations.
 
     With one row the deviation and bounds are NULL; with none, every column is NULL.
+    The mean is kept within the smallest and largest value, which rounding could take it out of:
+    equal values then have exactly their own value as mean and none breaks the bounds.
     """
-    stats = df.agg(*[e for c in columns for e in (F.avg(c).alias(f"{c}_mean"), F.stddev_samp(c).alias(f"{c}_stddev"))])
+    stats = df.agg(*[e for c in columns for e in (_mean(c).alias(f"{c}_mean"), F.stddev_samp(c).alias(f"{c}_stddev"))])
     out = []
     for c in columns:
         mean, sd = F.col(f"{c}_mean"), F.col(f"{c}_stddev")
@@ -64,11 +69,18 @@ def flag_sigma_outliers(df: DataFrame, columns: Sequence[str], k: float = 3.0) -
     return flagged.filter(cond)
 
 
-def _exact_moments(values: DataFrame, column: str) -> tuple[int, Decimal, Decimal]:
-    """Row count, sum and sum of squares of ``column`` over a table of (value, row count), in exact decimal."""
-    x, rows = exact_money(F.col(column)), F.col("_rows").cast("decimal(20,0)")
-    n, total, squares = values.agg(F.sum("_rows"), F.sum(rows * x), F.sum(rows * x * x)).first()
-    return n or 0, total, squares
+def _moments(values: DataFrame, column: str, pivot: float) -> tuple[int, float, float]:
+    """Row count, mean and sum of squared deviations of ``column`` over a table of (value, row count).
+
+    Differences from a pivot near most values are summed, which loses no digits to large sums and cannot overflow.
+    """
+    off, rows = F.col(column) - F.lit(pivot), F.col("_rows")
+    n, total, squares, low, high = values.agg(
+        F.sum(rows), F.sum(rows * off), F.sum(rows * off * off), F.min(column), F.max(column)
+    ).first()
+    if not n:
+        return 0, 0.0, 0.0
+    return n, min(max(pivot + total / n, low), high), max(squares - total * total / n, 0.0)
 
 
 def clip_bounds_until_stable(df: DataFrame, column: str, k: float = 3.0) -> tuple[float, float] | None:
@@ -81,28 +93,25 @@ def clip_bounds_until_stable(df: DataFrame, column: str, k: float = 3.0) -> tupl
     bounds, so a round is one aggregation over the table of distinct values
     and their row counts.  That table is checkpointed once (it is no larger
     than the number of distinct values); each round then runs one small job
-    returning three exact sums, from which the driver derives the next bounds.
+    returning a few sums, from which the driver derives the next bounds.
     """
     values = reliable_checkpoint(df.groupBy(column).agg(F.count(F.lit(1)).alias("_rows")))
     x = F.col(column)
     lower = upper = None
     previous = None
-    with localcontext() as ctx:
-        ctx.prec = 80
-        while True:
-            current = values if lower is None else values.filter(x.between(F.lit(lower), F.lit(upper)))
-            n, total, squares = _exact_moments(current, column)
-            if n == previous or n < 2:
-                # The last round removed nothing, or too few rows remain for a deviation.
-                break
-            mean = total / n
-            variance = (squares - total * total / n) / (n - 1)
-            sd = math.sqrt(max(float(variance), 0.0))
-            new_lower, new_upper = float(mean) - k * sd, float(mean) + k * sd
-            # Rows kept so far lie within the earlier bounds, so the kept interval is the intersection.
-            if lower is not None:
-                new_lower, new_upper = max(lower, new_lower), min(upper, new_upper)
-            lower, upper, previous = new_lower, new_upper, n
+    pivot = values.agg(F.percentile_approx(column, 0.5, 1000)).first()[0] or 0.0
+    while True:
+        current = values if lower is None else values.filter(x.between(F.lit(lower), F.lit(upper)))
+        n, mean, squares = _moments(current, column, float(pivot))
+        if n == previous or n < 2:
+            # The last round removed nothing, or too few rows remain for a deviation.
+            break
+        sd = math.sqrt(squares / (n - 1))
+        new_lower, new_upper = mean - k * sd, mean + k * sd
+        # Rows kept so far lie within the earlier bounds, so the kept interval is the intersection.
+        if lower is not None:
+            new_lower, new_upper = max(lower, new_lower), min(upper, new_upper)
+        lower, upper, previous = new_lower, new_upper, n
     return None if lower is None else (lower, upper)
 
 

@@ -22,15 +22,20 @@ from ordercraft.plans.tables import read_table
 # Conversion rate from the scrape's currency to the order currency.
 PRICE_RATE = Decimal("0.012")
 
-_PRICE_DIGITS = "decimal(28,10)"
+# Types whose product with the rate is exact: up to 18 decimals, then up to 20 digits before the point.
+_PRICE_TYPES = ("decimal(34,18)", "decimal(34,14)")
 
 
 def catalogue_price(text: Column, rate: Decimal = PRICE_RATE) -> Column:
-    """The converted price of a scraped price text, or NULL when it has no usable number."""
+    """The converted price of a scraped price text, or NULL when it has no usable number.
+
+    Prices of more than 20 digits are converted in double precision.
+    """
     digits = F.regexp_replace(text, r"[^0-9.]", "")
     usable = digits.rlike(r"^[0-9]*\.?[0-9]*\z") & digits.rlike("[0-9]")
-    value = F.when(usable, digits.try_cast(_PRICE_DIGITS))
-    return F.round(value * F.lit(rate), 2).cast("double")
+    number = F.when(usable, digits)
+    exact = [F.round(number.try_cast(kind) * F.lit(rate), 2).cast("double") for kind in _PRICE_TYPES]
+    return F.coalesce(*exact, number.cast("double") * F.lit(float(rate)))
 
 
 def without_header(catalogue: DataFrame) -> DataFrame:

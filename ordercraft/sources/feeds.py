@@ -65,14 +65,13 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("source_file", line_no.cast("int").alias("line_no"), "line")
 
 
-def read_csv_inferred(spark: SparkSession, path: str, *, sampling_ratio: float = 1.0) -> DataFrame:
-    """CSV with a header, column types inferred from the data.
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """CSV with a header, column types inferred from all rows.
 
-    Inference is an extra pass over the files; for large files whose columns
-    are known to be uniform (such as the jobs' own output), ``sampling_ratio``
-    lets it read only that fraction of the rows.
+    Inference is an extra pass over the files.  A sample would not do: one that
+    holds only whole prices makes the column an integer and every other price null.
     """
-    return spark.read.options(**CSV_OPTIONS).csv(path, header=True, inferSchema=True, samplingRatio=sampling_ratio)
+    return spark.read.options(**CSV_OPTIONS).csv(path, header=True, inferSchema=True)
 
 
 def read_csv_columns(spark: SparkSession, path: str, positions: dict[int, str], *, header: bool = False) -> DataFrame:

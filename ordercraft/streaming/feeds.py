@@ -36,6 +36,11 @@ from ordercraft.sources.feeds import CSV_OPTIONS
 
 DEFAULT_FILES_PER_TRIGGER = 100
 
+# Spark forgets files a week older than the newest one it has seen, and would then skip those that
+# arrive late.  No delivery is this late, so every file is read; the stream remembers the name of each
+# file ever read, so move read files out of the landing folder once their number slows its listing.
+OLDEST_DELIVERY = "36500d"
+
 
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -50,7 +55,8 @@ def stream_order_feed(
     max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """New order feed files under ``landing_path`` as a stream, bound by position to the 16 text fields."""
-    reader = spark.readStream.schema(feed_schema()).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(feed_schema())
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", OLDEST_DELIVERY)
     if file_format == "csv":
         reader = reader.options(**CSV_OPTIONS).option("header", header)
     return reader.format(file_format).load(landing_path)
@@ -58,7 +64,8 @@ def stream_order_feed(
 
 def stream_lines(spark: SparkSession, landing_path: str, *, max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """New files under ``landing_path`` as a stream of plain lines (column ``line``)."""
-    reader = spark.readStream.format("text").option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.format("text")
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", OLDEST_DELIVERY)
     return reader.load(landing_path).select(F.col("value").alias("line"))
 
 
