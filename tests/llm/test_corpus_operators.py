@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +86,13 @@ def test_exact_dedup_keeps_largest_id_and_remembers_texts(spark, docs, no_docs):
     assert exact_dedup.mark_copies(no_docs, exact_dedup.deduplicate(no_docs, index)).count() == 0
 
 
+def test_marked_copies_match_reference_sql(spark, tables):
+    path = os.path.join(tables, "documents.parquet")
+    expected = duckdb.sql(exact_dedup.MARK_COPIES_SQL.replace("FROM documents", f"FROM read_parquet('{path}')")).fetchall()
+    found = exact_dedup.mark_copies_from_tables(spark, tables).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_hypergeometric_draws_follow_the_exact_law():
     rng = random.Random(5)
     drawn = Counter(shuffled_shards.hypergeometric(rng, 5, 7, 4) for _ in range(20_000))
