@@ -27,9 +27,11 @@ END_OF_DOCUMENT = 1
 GROUP_PIECES = 4096
 
 # Entries a Python worker remembers of each kind before it starts afresh.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 900_000
 CACHED_STEMS = 600_000
 
+TEXTS_AT_ONCE = 32
+
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
@@ -62,15 +64,20 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The text's ids as unsigned 32-bit little-endian integers."""
-        words = text.encode("utf-8", "replace").split()
+        return self.encode_texts([text])[0]
+
+    def encode_texts(self, texts: list[str]) -> list[bytes]:
+        """The ids of a few texts, whose new words are encoded together."""
+        split = [text.encode("utf-8", "replace").split() for text in texts]
+        words = set().union(*split)
         known = self.words
-        new = {w for w in words if w not in known}
+        new = words.difference(known)
         if new:
             if len(known) + len(new) > CACHED_WORDS:
                 known.clear()
-                new = set(words)
+                new = words
             self.learn(new)
-        return b"".join([known[w] for w in words])
+        return [b"".join(map(known.__getitem__, own)) for own in split]
 
     def learn(self, words: set[bytes]) -> None:
         parts: dict[bytes, tuple[str, ...]] = {}
@@ -115,8 +122,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQU
         encoder = WordEncoder(tokenizer)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text or "") + end
+            texts = [text or "" for text in batch["text"]]
+            encoded = (ids for k in range(0, len(texts), TEXTS_AT_ONCE) for ids in encoder.encode_texts(texts[k : k + TEXTS_AT_ONCE]))
+            for doc_id, ids in zip(batch["doc_id"], encoded):
+                ids += end
                 total = len(ids) // 4
                 for start in range(0, total, sequence_tokens):
                     part = ids[4 * start : 4 * (start + sequence_tokens)]
