@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -109,6 +110,12 @@ class WordEncoder:
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker; Spark gives a worker one task after another, and all share its words."""
+    return WordEncoder(path)
+
+
 def cut_into_pieces(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenise ``docs`` into pieces of at most ``sequence_tokens`` ids, with a unique ``piece_id`` each.
 
@@ -119,7 +126,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQU
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         for batch in batches:
             rows = []
             texts = [text or "" for text in batch["text"]]
