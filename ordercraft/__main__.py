@@ -16,6 +16,7 @@ options or ``spark-defaults.conf``).
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from ordercraft.plans import jobs
@@ -45,6 +46,10 @@ def _parser() -> argparse.ArgumentParser:
     _job(sub, "repair-lines", "raw order files to repaired 19-field lines (text, fails if present)", "lines", "output")
     _job(sub, "quarantine-lines", "set aside the raw lines repair drops, with line numbers", "lines", "quarantine")
     _job(sub, "price-catalogue", "catalogue export (Parquet) to priced, numbered products", "catalogue", "products", "unpriced")
+    lists = ("given_names", "surnames", "cities", "catalogue")
+    generate = _job(sub, "generate-orders", "name, city and catalogue lists (CSV) to synthetic orders (CSV)", *lists, "output")
+    generate.add_argument("--orders", type=int, default=15_000, help="number of orders")
+    generate.add_argument("--end", type=dt.date.fromisoformat, default=dt.date.today(), help="last order date")
     for name, text in STREAMS.items():
         stream = _job(sub, name, text, "landing", "output", "checkpoint")
         stream.add_argument("--once", action="store_true", help="process the files present now, then stop")
@@ -83,6 +88,9 @@ def main(argv: list[str] | None = None) -> int:
         jobs.run_quarantine_rejected_lines(spark, args.lines, args.quarantine)
     elif args.job == "price-catalogue":
         jobs.run_price_catalogue(spark, args.catalogue, args.products, args.unpriced)
+    elif args.job == "generate-orders":
+        lists = (args.given_names, args.surnames, args.cities, args.catalogue)
+        jobs.run_generate_orders(spark, *lists, args.output, orders=args.orders, end=args.end)
     elif args.job in STREAMS:
         start = {
             "stream-repair-lines": feeds.start_repair_order_lines,

@@ -146,11 +146,6 @@ def uniform_int(seed: int, name: str, n: Column | int, *keys: Column) -> Column:
     return uniform_int_of(draw_hash(seed, name, *keys), n)
 
 
-def random_choice(seed: int, name: str, values: Sequence[str], *keys: Column) -> Column:
-    """One of ``values``, drawn uniformly."""
-    return choice_of(draw_hash(seed, name, *keys), values)
-
-
 def random_token(seed: int, name: str, length: int, *keys: Column, alphabet: str = ID_ALPHABET) -> Column:
     """A random string of ``length`` characters from ``alphabet``."""
     hs = [draw_hash(seed, f"{name}/{g}", *keys) for g in range(draws_for_token(length))]

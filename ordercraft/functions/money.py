@@ -3,37 +3,46 @@
 Prices are typed as double, but sums of money are taken in decimal so that the
 result does not depend on the order rows are added in, then rounded half up to
 cents.  A double converts to decimal through its shortest decimal spelling, so
-``20.68`` stays exactly ``20.68``.  NaN and infinities have no decimal value and
-become NULL, which aggregates skip.
+``20.68`` stays exactly ``20.68``.  NaN and infinities have no value and are
+skipped.  Amounts too large for the decimal type are added as doubles beside it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-# Decimal type for money: 32 integer digits, 6 fractional digits.
-MONEY_TYPE = "decimal(38,6)"
+# Amounts below this are added exactly, with 15 decimals.  Times a 32-bit quantity they fill 38 digits,
+# the most that Spark's decimals hold.
+EXACT_BELOW = 1e12
+EXACT_TYPE = "decimal(27,15)"
 
 
-def exact_money(amount: Column) -> Column:
-    """A double amount as an exact decimal; NaN or infinite amounts become NULL."""
-    return amount.try_cast(MONEY_TYPE)
+def sum_money(amount: Column, qty: Column | None = None) -> Column:
+    """The sum of a double amount, each times ``qty`` if given: a struct of an exact part and the too large amounts."""
+    size = F.abs(amount)
+    exact = F.when(size < EXACT_BELOW, amount.try_cast(EXACT_TYPE))
+    large = F.when((size >= EXACT_BELOW) & (size < float("inf")), amount)
+    if qty is not None:
+        exact, large = qty.cast("decimal(10,0)") * exact, qty * large
+    return F.struct(F.sum(exact).alias("exact"), F.sum(large).alias("large"))
 
 
-def exact_line_total(qty: Column, price: Column) -> Column:
-    """Quantity times price, computed exactly in decimal."""
-    return qty.cast("decimal(10,0)") * exact_money(price)
+def sum_totals(total: Column, window: WindowSpec | None = None) -> Column:
+    """The sum of results of :func:`sum_money`, per group or over a window."""
+    parts = {part: F.sum(total[part]) for part in ("exact", "large")}
+    return F.struct(*[(value.over(window) if window else value).alias(part) for part, value in parts.items()])
 
 
-def cents(amount: Column) -> Column:
-    """A decimal amount rounded half up (away from zero) to 2 places, as double."""
-    return F.round(amount, 2).cast("double")
+def _added(exact: Column, large: Column) -> Column:
+    return F.when(large.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + large)
 
 
-def sum_cents(amount: Column, *, zero_if_empty: bool = False) -> Column:
-    """Exact decimal sum of a double amount, rounded half up to cents."""
-    total = F.sum(exact_money(amount))
-    if zero_if_empty:
-        total = F.coalesce(total, F.lit(0).cast(MONEY_TYPE))
-    return cents(total)
+def unrounded(total: Column) -> Column:
+    """A result of :func:`sum_money` as double; NULL if there was nothing to add."""
+    return _added(total["exact"].cast("double"), total["large"])
+
+
+def cents(total: Column) -> Column:
+    """A result of :func:`sum_money` rounded half up (away from zero) to 2 places, as double."""
+    return _added(F.round(total["exact"], 2).cast("double"), total["large"])

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.functions.money import MONEY_TYPE, cents, exact_line_total
+from ordercraft.functions.money import cents, sum_money
 from ordercraft.operators.cleaning import drop_blank_fields, drop_incomplete, drop_sentinel, split_part, type_order_fields
 from ordercraft.plans.sql_fragments import CLEAN_ORDERS_SQL, MONEY_SQL_TYPE
 from ordercraft.plans.tables import order_feed
@@ -57,8 +57,7 @@ def clean_orders_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _revenue(orders: DataFrame) -> F.Column:
     """Exact sum of qty times price over rows with a numeric price, in cents; 0 when there are none."""
-    total = F.sum(exact_line_total(F.col("qty"), F.col("price")))
-    return cents(F.coalesce(total, F.lit(0).cast(MONEY_TYPE)))
+    return F.coalesce(cents(sum_money(F.col("price"), F.col("qty"))), F.lit(0.0))
 
 
 def daily_sales(orders: DataFrame) -> DataFrame:

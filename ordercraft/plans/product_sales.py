@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordercraft.functions.categories import CATEGORY_GROUPS, recode_category
-from ordercraft.functions.money import cents, exact_line_total, exact_money, sum_cents
+from ordercraft.functions.money import cents, sum_money, sum_totals, unrounded
 from ordercraft.operators.cleaning import drop_blank_fields, drop_incomplete, drop_sentinel, type_order_fields
 from ordercraft.plans.sql_fragments import CLEAN_PRODUCT_SALES_SQL, MONEY_SQL_TYPE, PRODUCT_SALES_KEPT_SQL, RECODE_SQL
 from ordercraft.plans.tables import order_feed
@@ -52,7 +52,7 @@ def sales_report(sales: DataFrame, by_country: bool = False) -> DataFrame:
     """
     keys = [F.col("product_category").alias("Category")] + ([F.col("country")] if by_country else [])
     return sales.groupBy(*keys).agg(
-        sum_cents(F.col("price")).alias("Sales"),
+        cents(sum_money(F.col("price"))).alias("Sales"),
         F.count("order_id").alias("Units_Sold"),
     )
 
@@ -66,12 +66,12 @@ def sales_reports(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     pairs = reliable_checkpoint(
         sales.groupBy(F.col("product_category").alias("Category"), "country").agg(
-            F.sum(exact_money(F.col("price"))).alias("_sum"), F.count("order_id").alias("Units_Sold")
+            sum_money(F.col("price")).alias("_sum"), F.count("order_id").alias("Units_Sold")
         )
     )
     by_country = pairs.select("Category", "country", cents(F.col("_sum")).alias("Sales"), "Units_Sold")
     by_category = pairs.groupBy("Category").agg(
-        cents(F.sum("_sum")).alias("Sales"), F.sum("Units_Sold").alias("Units_Sold")
+        cents(sum_totals(F.col("_sum"))).alias("Sales"), F.sum("Units_Sold").alias("Units_Sold")
     )
     return by_category, by_country
 
@@ -141,7 +141,7 @@ def sales_by_normalized_category(raw: DataFrame) -> DataFrame:
     kept = product_sales_rows(raw)
     folded = kept.withColumn("Category", normalized_category(F.col("product_category")))
     return folded.groupBy("Category").agg(
-        sum_cents(F.col("price")).alias("Sales"),
+        cents(sum_money(F.col("price"))).alias("Sales"),
         F.count("order_id").alias("Units_Sold"),
         F.countDistinct("product_category").alias("labels"),
     )
@@ -169,7 +169,7 @@ def revenue_by_category(sales: DataFrame) -> DataFrame:
     return sales.groupBy(F.col("product_category").alias("Category")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(F.col("qty").cast("bigint")).alias("units"),
-        cents(F.sum(exact_line_total(F.col("qty"), F.col("price")))).alias("revenue"),
+        cents(sum_money(F.col("price"), F.col("qty"))).alias("revenue"),
     )
 
 
@@ -186,7 +186,7 @@ def monthly_category_sales(sales: DataFrame) -> DataFrame:
     """Sales and order rows per month and category, a time series of the sales report."""
     month = F.when(F.col("datetime").rlike(MONTH_TEXT), F.substring("datetime", 1, 7))
     return sales.groupBy(month.alias("month"), F.col("product_category").alias("Category")).agg(
-        sum_cents(F.col("price")).alias("Sales"),
+        cents(sum_money(F.col("price"))).alias("Sales"),
         F.count(F.lit(1)).alias("Units_Sold"),
     )
 
@@ -203,11 +203,11 @@ def country_category_share(sales: DataFrame) -> DataFrame:
     aggregated report (one row per category and country), partitioned by country.
     """
     pair = sales.groupBy(F.col("product_category").alias("Category"), "country").agg(
-        F.sum(exact_money(F.col("price"))).alias("_sum"),
+        sum_money(F.col("price")).alias("_sum"),
         F.count("order_id").alias("Units_Sold"),
     )
-    country_sum = F.sum("_sum").over(Window.partitionBy("country"))
-    share = F.when(country_sum != 0, F.col("_sum").cast("double") / country_sum.cast("double"))
+    country_sum = unrounded(sum_totals(F.col("_sum"), Window.partitionBy("country")))
+    share = F.when(country_sum != 0, unrounded(F.col("_sum")) / country_sum)
     return pair.select("Category", "country", cents(F.col("_sum")).alias("Sales"), "Units_Sold", share.alias("share"))
 
 

@@ -59,11 +59,6 @@ def quarantine_rejected_orders_from_tables(spark: SparkSession, tables_dir: str)
     return rejected_orders(order_feed(spark, tables_dir, with_source=True))
 
 
-def write_quarantine(rejected: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write rejected rows as Parquet, one folder per reason, so each can be inspected or replayed."""
-    rejected.write.mode(mode).partitionBy("reason").parquet(path)
-
-
 # Rows dated more than this many days before their file arrived count as late.
 LATE_AFTER_DAYS = 7
 _ARRIVAL_IN_PATH = r"inbox/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
@@ -157,6 +152,10 @@ def _record_hash(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), missing, *[F.col(c) for c in ORDER_FIELDS])
 
 
+# The list of files that may be repeats is broadcast up to this measured size, so that no large file is one task's work.
+CANDIDATES_BROADCAST_BYTES = 256 * 2**20
+
+
 def duplicate_feed_files(feed: DataFrame) -> DataFrame:
     """Files whose rows, as a multiset, equal those of an earlier file: the same delivery sent again.
 
@@ -184,7 +183,8 @@ def duplicate_feed_files(feed: DataFrame) -> DataFrame:
     ).filter(F.col("_files") > 1)
     candidates = reliable_checkpoint(files.join(groups, fingerprint).select("source_file", "resent_of", "_files", "rows"))
 
-    members = join_dimension(hashed.select(*ORDER_FIELDS, "source_file"), candidates, "source_file")
+    rows = hashed.select(*ORDER_FIELDS, "source_file")
+    members = join_dimension(rows, candidates, "source_file", limit_bytes=CANDIDATES_BROADCAST_BYTES)
     per_file = members.groupBy("resent_of", "_files", *ORDER_FIELDS, "source_file").agg(F.count(F.lit(1)).alias("_copies"))
     per_pair = per_file.groupBy("resent_of", "_files", *ORDER_FIELDS, "_copies").agg(F.count(F.lit(1)).alias("_holders"))
     confirmed = (

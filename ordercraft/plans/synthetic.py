@@ -32,6 +32,7 @@ from ordercraft.operators.faults import corrupt_cells
 from ordercraft.plans.catalogue import build_products
 from ordercraft.plans.tables import read_table
 from ordercraft.schema import ORDER_FIELDS
+from ordercraft.session import reliable_checkpoint
 
 # Payment types, shop sites and payment failure reasons of generated orders.
 PAYMENT_TYPES = ("Card", "Internet Banking", "UPI", "Wallet")
@@ -131,9 +132,6 @@ def generate_orders(
     cities: DataFrame,
     n: int,
     *,
-    customer_count: int,
-    product_count: int,
-    city_count: int,
     end: dt.date,
     start: dt.date = FIRST_ORDER_DAY,
     seed: int = DEFAULT_SEED,
@@ -141,14 +139,20 @@ def generate_orders(
 ) -> DataFrame:
     """``n`` order records in feed order, all fields as text, with faults injected.
 
-    ``customers``, ``products`` and ``cities`` carry a 0-based ``idx`` and
-    hold ``customer_count``, ``product_count`` and ``city_count`` rows; each is
-    broadcast only when its measured size fits the broadcast threshold.
+    ``customers``, ``products`` and ``cities`` carry a 0-based ``idx``.  Each is
+    computed once, into the checkpoint folder, and broadcast only when its
+    measured size fits the broadcast threshold.
     One payment in twenty fails and gets a uniformly drawn reason; the others
     succeed with no reason.  Dates are uniform from ``start`` to ``end``, both
     included.  Then about ``corrupt_percent`` % of rows get one corrupted field.
     """
     spark = customers.sparkSession
+    cust = reliable_checkpoint(customers.select(F.col("idx").alias("customer_idx"), "customer_id", "customer_name"))
+    prod = reliable_checkpoint(
+        products.select(F.col("idx").alias("product_idx"), "product_id", "product_name", "product_category", "price")
+    )
+    city = reliable_checkpoint(cities.select(F.col("idx").alias("city_idx"), "city", "country"))
+    customer_count, product_count, city_count = cust.count(), prod.count(), city.count()
     days = (end - start).days + 1
     # Every draw of an order, named; computed once per row into one array column.
     names = (
@@ -181,11 +185,6 @@ def generate_orders(
         F.when(failed, F.lit("N")).otherwise(F.lit("Y")).alias("payment_txn_success"),
         F.when(failed, choice_of(h("reason"), FAILURE_REASONS)).alias("failure_reason"),
     )
-    cust = customers.select(F.col("idx").alias("customer_idx"), "customer_id", "customer_name")
-    prod = products.select(
-        F.col("idx").alias("product_idx"), "product_id", "product_name", "product_category", "price"
-    )
-    city = cities.select(F.col("idx").alias("city_idx"), "city", "country")
     joined = join_dimension(base, cust, "customer_idx")
     joined = join_dimension(joined, prod, "product_idx")
     joined = join_dimension(joined, city, "city_idx")
@@ -208,18 +207,8 @@ def generate_orders_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
     customers = build_customers(read_table(spark, tables_dir, "given_names"), read_table(spark, tables_dir, "surnames"))
     products = build_products(catalogue, n=1000, seed=DEFAULT_SEED)
     cities = build_cities(read_table(spark, tables_dir, "world_cities"), k=100)
-    city_count = cities.count()
     n = ORDERS_PER_LISTING * catalogue.count()
-    return generate_orders(
-        customers,
-        products,
-        cities,
-        n,
-        customer_count=1000,
-        product_count=1000,
-        city_count=city_count,
-        end=LAST_ORDER_DAY,
-    )
+    return generate_orders(customers, products, cities, n, end=LAST_ORDER_DAY)
 
 
 def corrupt_order_cells(orders: DataFrame, keys: list, seed: int = DEFAULT_SEED, percent: int = 5) -> DataFrame:

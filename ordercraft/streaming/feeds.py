@@ -10,10 +10,8 @@ last committed batch: no file is processed twice and none is skipped.
   to a file sink, whose commit log makes a re-run batch replace, not repeat,
   its output.
 * The sales report keeps running totals per (category, country) in the state
-  store and writes only the groups a batch changed, as one update folder per
-  batch; the report is the latest update of each group.  Every few batches
-  the job also writes a snapshot of the whole report, so readers apply only
-  the updates after the newest snapshot.  No watermark is
+  store and writes the whole report, one row per group, as a new version with
+  every batch.  Readers take the newest complete version.  No watermark is
   needed: state is one row per group, and late orders simply add to theirs.
 
 ``max_files_per_trigger`` bounds each micro-batch, so a backlog of files is
@@ -24,15 +22,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
-from ordercraft.functions.money import cents, exact_money
 from ordercraft.plans.lines import repair_order_lines
 from ordercraft.plans.orders import clean_orders
-from ordercraft.plans.product_sales import clean_product_sales
+from ordercraft.plans.product_sales import clean_product_sales, sales_report
 from ordercraft.schema import feed_schema
 from ordercraft.sources.feeds import CSV_OPTIONS
+from ordercraft.sources.folders import exists, remove_folder, subfolders
 
 DEFAULT_FILES_PER_TRIGGER = 100
 
@@ -127,51 +124,23 @@ def start_clean_product_sales(
     return _trigger(writer, available_now, interval).start(output_path)
 
 
-# Batches between snapshots of the running report.
-SNAPSHOT_EVERY = 50
+# The newest versions of the report that a running job keeps, so that a reader can finish with an older one.
+REPORT_VERSIONS = 3
 
 REPORT_SCHEMA = "Category string, country string, Sales double, Units_Sold bigint"
 
 
-def _latest_report(spark: SparkSession, report_path: str, upto: int | None = None) -> DataFrame:
-    """Each group's totals as of the latest batch (at most ``upto``) that changed them.
+def _publish(report_path: str):
+    """Write each batch's whole report as a new version, and remove old ones that this run has written."""
+    written: list[str] = []
 
-    Starts from the newest snapshot, when there is one, and applies only the
-    updates written after it, so reading does not grow with the stream's age.
-    With ``upto``, only snapshots taken before batch ``upto`` are used, so the
-    snapshot of batch ``upto`` itself can be (re)written from the result.
-    """
-    try:
-        snapshots = spark.read.parquet(f"{report_path}/snapshots")
-        if upto is not None:
-            snapshots = snapshots.filter(F.col("upto") < upto)
-        base = snapshots.agg(F.max("upto")).first()[0]
-    except AnalysisException:
-        base = None
-    try:
-        updates = spark.read.parquet(f"{report_path}/updates")
-    except AnalysisException:
-        # No batch has been committed yet: the report is empty.
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    if upto is not None:
-        updates = updates.filter(F.col("batch_id") <= upto)
-    if base is not None:
-        snapshot = spark.read.parquet(f"{report_path}/snapshots/upto={base}").withColumn("batch_id", F.lit(base))
-        updates = updates.filter(F.col("batch_id") > base).unionByName(snapshot)
-    latest = updates.groupBy("Category", "country").agg(
-        F.max_by(F.struct("Sales", "Units_Sold"), "batch_id").alias("_latest")
-    )
-    return latest.select("Category", "country", "_latest.Sales", "_latest.Units_Sold")
-
-
-def _write_report_updates(report_path: str, snapshot_every: int):
-    def write(updates: DataFrame, batch_id: int) -> None:
-        # A batch re-run after a failure recomputes the same totals and replaces its own folders.
-        rows = updates.select("Category", "country", cents(F.col("_sum")).alias("Sales"), "Units_Sold")
-        rows.write.mode("overwrite").parquet(f"{report_path}/updates/batch_id={batch_id}")
-        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
-            current = _latest_report(updates.sparkSession, report_path, upto=batch_id)
-            current.write.mode("overwrite").parquet(f"{report_path}/snapshots/upto={batch_id}")
+    def write(report: DataFrame, batch_id: int) -> None:
+        # A batch run again after a failure has the same totals and replaces its own version.
+        version = f"{report_path}/version={batch_id}"
+        report.write.mode("overwrite").parquet(version)
+        written.append(version)
+        if len(written) > REPORT_VERSIONS:
+            remove_folder(report.sparkSession, written.pop(0))
 
     return write
 
@@ -186,30 +155,26 @@ def start_sales_by_category_country(
     file_format: str = "csv",
     available_now: bool = True,
     interval: str = "1 minute",
-    snapshot_every: int = SNAPSHOT_EVERY,
     max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Keep the per-category-and-country sales report current as feed files arrive.
 
-    Running totals are the exact decimal price sum and the row count per group.
-    Every ``snapshot_every`` batches the whole report is also written as a
-    snapshot, from which readers start.
+    Running totals are the exact price sum and the row count per group.  A report
+    folder belongs to one checkpoint folder; :func:`read_sales_report` reads it.
     """
     feed = stream_order_feed(
         spark, landing_path, header=header, file_format=file_format, max_files_per_trigger=max_files_per_trigger
     )
-    sales = clean_product_sales(feed)
-    totals = sales.groupBy(F.col("product_category").alias("Category"), "country").agg(
-        F.sum(exact_money(F.col("price"))).alias("_sum"), F.count("order_id").alias("Units_Sold")
-    )
-    writer = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_write_report_updates(report_path, snapshot_every))
-    )
-    return _trigger(writer, available_now, interval).start()
+    report = sales_report(clean_product_sales(feed), by_country=True)
+    writer = report.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path)
+    return _trigger(writer.foreachBatch(_publish(report_path)), available_now, interval).start()
 
 
 def read_sales_report(spark: SparkSession, report_path: str) -> DataFrame:
-    """The current report: for each group, its totals as of the latest batch that changed them."""
-    return _latest_report(spark, report_path)
+    """The current report: its newest version that was written to the end; empty before the first."""
+    versions = [int(name.removeprefix("version=")) for name in subfolders(spark, report_path) if name.startswith("version=")]
+    for version in sorted(versions, reverse=True):
+        path = f"{report_path}/version={version}"
+        if exists(spark, f"{path}/_SUCCESS"):
+            return spark.read.schema(REPORT_SCHEMA).parquet(path)
+    return spark.createDataFrame([], REPORT_SCHEMA)

@@ -70,6 +70,18 @@ def test_quarantine_job(spark, feed_dir, tmp_path):
     kept = ps.clean_product_sales(feed).count()
     assert q.count() + kept == feed.count()
     assert q.filter(F.col("reason") == "kept").count() == 0
+    rows = q.count()
+    with pytest.raises(Exception, match="exist"):
+        jobs.run_quarantine_rejected_orders(spark, feed_dir, out)
+    assert spark.read.parquet(out).count() == rows
+
+
+def test_sales_report_writes_both_reports_or_none(spark, tmp_path):
+    (tmp_path / "sales.csv").write_text("order_id,product_category,price,country\n1,Garden,2.5,Peru\n")
+    (tmp_path / "by_country").mkdir()
+    with pytest.raises(FileExistsError):
+        jobs.run_sales_report(spark, str(tmp_path / "sales.csv"), str(tmp_path / "by_category"), str(tmp_path / "by_country"))
+    assert not (tmp_path / "by_category").exists()
 
 
 def test_line_jobs(spark, data_root, tmp_path):
@@ -141,3 +153,21 @@ def test_feed_files_with_a_header_line(spark, data_root, tmp_path):
     raw = read_order_feed(spark, path)
     assert raw.count() == orders.count() + 3
     assert ps.clean_product_sales(raw).count() == ps.clean_product_sales(orders).count()
+
+
+def test_command_line_generates_orders_from_csv_lists(spark, tmp_path):
+    from ordercraft.__main__ import main
+
+    # Made-up lists, with the columns that are not used left empty.
+    (tmp_path / "given.csv").write_text("rank,name\n1,Ana\n2,Bo\n")
+    (tmp_path / "surnames.csv").write_text("rank,name\n1,Diaz\n")
+    (tmp_path / "cities.csv").write_text("Lima,,,,Peru,,,,,900\nOslo,,,,Norway,,,,,80\n")
+    (tmp_path / "catalogue.csv").write_text(",name,main_category,,,,,,,actual_price\n0,Chair,Garden,,,,,,,\"1,000\"\n")
+    lists = [str(tmp_path / f"{name}.csv") for name in ("given", "surnames", "cities", "catalogue")]
+    out = str(tmp_path / "orders")
+    assert main(["generate-orders", *lists, out, "--orders", "500", "--end", "2024-01-31"]) == 0
+    orders = spark.read.csv(out, header=True)
+    assert orders.columns == list(ORDER_FIELDS) and orders.count() == 500
+    found = orders.groupBy("product_name", "price").count().orderBy(F.desc("count")).first()
+    assert (found.product_name, found.price) == ("Chair", "12.0")
+    assert {"Lima", "Oslo"} <= {r.city for r in orders.select("city").distinct().collect()}

@@ -72,8 +72,7 @@ def test_generated_orders_do_not_depend_on_partitioning(spark):
                                           F.lit("p").alias("product_name"), F.lit("c").alias("product_category"),
                                           F.lit(1.5).alias("price"))
         cities = spark.range(5).select(F.col("id").cast("int").alias("idx"), F.lit("x").alias("city"), F.lit("y").alias("country"))
-        return synthetic.generate_orders(customers, products, cities, 3000, customer_count=50, product_count=40,
-                                         city_count=5, end=dt.date(2023, 1, 1), seed=9)
+        return synthetic.generate_orders(customers, products, cities, 3000, end=dt.date(2023, 1, 1), seed=9)
 
     first = sorted(map(tuple, build().collect()), key=repr)
     spark.conf.set("spark.sql.shuffle.partitions", "3")

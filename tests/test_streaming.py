@@ -60,7 +60,11 @@ def test_product_sales_stream_and_running_report(spark, data_root, tmp_path):
     report = _run(spark, feeds.start_sales_by_category_country, _waves(orders), _land_orders, str(tmp_path / "report"))
     got = feeds.read_sales_report(spark, report)
     assert _rows(got) == _rows(ps.sales_report(expected, by_country=True))
-    assert spark.read.parquet(f"{report}/updates").select("batch_id").distinct().count() >= 2
+    # A version that was not written to the end is not read.
+    newest = max(int(name.removeprefix("version=")) for name in os.listdir(report))
+    got.limit(1).write.parquet(f"{report}/version={newest + 1}")
+    os.remove(f"{report}/version={newest + 1}/_SUCCESS")
+    assert _rows(feeds.read_sales_report(spark, report)) == _rows(got)
 
 
 def test_repair_lines_stream_equals_batch(spark, data_root, tmp_path):
@@ -74,18 +78,15 @@ def test_repair_lines_stream_equals_batch(spark, data_root, tmp_path):
     assert got == sorted(r.line for r in ln.repair_order_lines(lines.select("line")).collect())
 
 
-def test_report_snapshots_bound_what_readers_apply(spark, data_root, tmp_path):
+def test_a_running_report_keeps_few_versions(spark, data_root, tmp_path):
     orders = spark.read.parquet(os.path.join(data_root, "sf0.001", "shop_orders.parquet"))
+    landing, report, ckpt = (str(tmp_path / name) for name in ("landing", "report", "ckpt"))
+    _land_orders(orders.withColumn("source_file", F.pmod(F.xxhash64("source_file"), F.lit(6))).repartition("source_file"), landing)
+    query = feeds.start_sales_by_category_country(spark, landing, report, ckpt, max_files_per_trigger=1)
+    query.awaitTermination()
+    assert len(os.listdir(f"{ckpt}/commits")) > feeds.REPORT_VERSIONS
+    assert len(os.listdir(report)) == feeds.REPORT_VERSIONS
     expected = ps.sales_report(ps.clean_product_sales(orders.select(*ORDER_FIELDS)), by_country=True)
-
-    def start(spark_, landing, out, ckpt):
-        # Two files per micro-batch, so each wave runs several batches.
-        return feeds.start_sales_by_category_country(
-            spark_, landing, out, ckpt, snapshot_every=2, max_files_per_trigger=2
-        )
-
-    report = _run(spark, start, _waves(orders, n=5), _land_orders, str(tmp_path))
-    assert spark.read.parquet(f"{report}/snapshots").select("upto").distinct().count() >= 1
     assert _rows(feeds.read_sales_report(spark, report)) == _rows(expected)
 
 

@@ -103,8 +103,7 @@ def test_generated_orders_have_the_intended_shape(spark):
     cities = spark.range(10).select(
         F.col("id").cast("int").alias("idx"), F.format_string("City%d", "id").alias("city"), F.lit("Peru").alias("country"))
     orders = syn.generate_orders(
-        customers, products, cities, 20000, customer_count=100, product_count=100, city_count=10,
-        end=dt.date(2022, 12, 31), seed=11)
+        customers, products, cities, 20000, end=dt.date(2022, 12, 31), seed=11)
     assert orders.columns == list(ORDER_FIELDS)
     pdf = orders.toPandas()
     assert len(pdf) == 20000
@@ -122,8 +121,7 @@ def test_generated_orders_have_the_intended_shape(spark):
     days = pdf.datetime[pdf.datetime.str.fullmatch(r"2022-\d\d-\d\d", na=False)]
     assert days.min() >= "2022-01-01" and days.max() <= "2022-12-31" and days.nunique() > 300
     again = syn.generate_orders(
-        customers, products, cities, 20000, customer_count=100, product_count=100, city_count=10,
-        end=dt.date(2022, 12, 31), seed=11).toPandas()
+        customers, products, cities, 20000, end=dt.date(2022, 12, 31), seed=11).toPandas()
     assert pdf.sort_values("order_id").reset_index(drop=True).equals(again.sort_values("order_id").reset_index(drop=True))
 
 

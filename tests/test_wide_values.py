@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import time
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ordercraft.functions.money import cents, sum_money, sum_totals
 from ordercraft.operators.outliers import drop_sigma_outliers, sigma_clip_until_stable
 from ordercraft.plans.catalogue import catalogue_price
 from ordercraft.sources.feeds import read_csv_inferred
@@ -55,3 +57,20 @@ def test_streams_read_files_delivered_long_after_their_date(spark, scratch):
         os.utime(path, (then, then))
         run()
     assert {r.line for r in spark.read.parquet(out).collect()} == {"new", "old"}
+
+
+def test_money_is_added_exactly_and_never_left_out(spark):
+    def total(*prices: float, qty: int | None = None) -> float | None:
+        rows = spark.createDataFrame([(p,) for p in prices], "price double")
+        return rows.agg(cents(sum_money(F.col("price"), qty and F.lit(qty)))).first()[0]
+
+    assert total(0.0024996, 0.0024996) == 0.0
+    assert total(0.005) == 0.01
+    assert total(20.68, float("nan"), float("inf")) == 20.68
+    assert total(float("nan")) is None
+    assert total(1e33, 5.0) == 1e33
+    assert total(999_999_999_999.99, qty=2**31 - 1) == float(Decimal("999999999999.99") * (2**31 - 1))
+    parts = spark.createDataFrame([(1, 0.004), (2, 0.004), (3, 1e20)], "k int, price double")
+    sums = parts.groupBy("k").agg(sum_money(F.col("price")).alias("total"))
+    assert sums.filter("k < 3").agg(cents(sum_totals(F.col("total")))).first()[0] == 0.01
+    assert sums.agg(cents(sum_totals(F.col("total")))).first()[0] == 1e20
