@@ -72,10 +72,10 @@ def price_catalogue_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
     return price_catalogue(read_table(spark, tables_dir, "product_catalogue"))
 
 
-def write_priced_catalogue(catalogue: DataFrame, products_path: str, unpriced_path: str, mode: str = "overwrite") -> None:
-    """Write the priced products and, separately, the unpriced listings set aside."""
-    price_catalogue(catalogue).write.mode(mode).parquet(products_path)
-    unpriced_listings(catalogue).write.mode(mode).parquet(unpriced_path)
+def write_priced_catalogue(catalogue: DataFrame, products_path: str, unpriced_path: str) -> None:
+    """Write the priced products and, separately, the unpriced listings set aside, each to a new folder."""
+    price_catalogue(catalogue).write.parquet(products_path)
+    unpriced_listings(catalogue).write.parquet(unpriced_path)
 
 
 def draw_products(products: DataFrame, n: int, seed: int) -> DataFrame:

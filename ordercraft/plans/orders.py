@@ -12,6 +12,8 @@ all orders costs one partial row per task, not a tenth of the data in one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from ordercraft.plans.tables import order_feed
 from ordercraft.schema import CLEAN_ORDER_COLUMNS
 
 
-def derive_report_columns(typed: DataFrame) -> DataFrame:
+def derive_report_columns(typed: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Add date, time, hour, the two category parts and the line total; drop their sources.
 
     ``date`` and ``time`` are the parts of ``datetime`` around the first single
@@ -40,14 +42,17 @@ def derive_report_columns(typed: DataFrame) -> DataFrame:
             "product_category_2": split_part(F.col("product_category"), ",", 1),
             "total": F.col("qty") * F.col("price"),
         }
-    ).select(*CLEAN_ORDER_COLUMNS)
+    ).select(*CLEAN_ORDER_COLUMNS, *keep)
+
 
+def clean_orders(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """The 20-column order reporting table; one row per kept feed record, repeats included.
 
-def clean_orders(raw: DataFrame) -> DataFrame:
-    """The 20-column order reporting table; one row per kept feed record, repeats included."""
+    Columns named in ``keep`` follow unchanged.
+    """
     present = drop_sentinel(drop_blank_fields(raw))
-    typed = type_order_fields(present, txn_id_as_int=True)
-    return derive_report_columns(drop_incomplete(typed))
+    typed = type_order_fields(present, txn_id_as_int=True, keep=keep)
+    return derive_report_columns(drop_incomplete(typed), keep)
 
 
 def clean_orders_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -109,14 +109,19 @@ def build_cities_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_cities(read_table(spark, tables_dir, "world_cities"))
 
 
+def population_value() -> Column:
+    """A ``population`` of digits with an optional fraction as decimal; NULL for anything else."""
+    text = F.col("population")
+    return F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?\z"), text.try_cast("decimal(38,10)"))
+
+
 def build_cities_by_number(world_cities: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` cities with the greatest population compared as a number.
 
     A population of digits with an optional fraction has that value; anything
     else ranks after every number.  Ties break by city, then country.
     """
-    value = F.when(F.col("population").rlike(r"^[0-9]+(\.[0-9]+)?\z"), F.col("population").try_cast("decimal(38,10)"))
-    cities = world_cities.select("city", "country", "population", value.alias("_value"))
+    cities = world_cities.select("city", "country", "population", population_value().alias("_value"))
     order = [F.col("_value").desc_nulls_last(), F.col("city").asc(), F.col("country").asc()]
     return top_k(cities, order, k).select("idx", "city", "country", "population")
 
