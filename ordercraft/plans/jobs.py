@@ -1,9 +1,8 @@
 """Batch jobs from delivered files to written results.
 
-Each job reads its inputs, runs one of the plans and writes the result with
-the save mode its consumers rely on: cleaned order tables replace earlier
-output, while all other jobs refuse to write to an existing folder, so a rerun
-can neither replace published figures nor repeat rows.
+Each job reads its inputs, runs one of the plans and writes the result to a new
+folder.  No job writes to an existing one, so a rerun can neither replace
+published figures nor repeat rows.
 """
 
 from __future__ import annotations
@@ -26,9 +25,9 @@ from ordercraft.sources.sinks import write_csv, write_lines, write_table
 
 
 def run_clean_orders(spark: SparkSession, feed_path: str, output_path: str, *, header: bool = False) -> None:
-    """Feed files to the 20-column order reporting table, as CSV with a header, replacing earlier output."""
+    """Feed files to the 20-column order reporting table, as CSV with a header; fails if the output exists."""
     cleaned = clean_orders(read_order_feed(spark, feed_path, header=header))
-    write_csv(cleaned, output_path, header=True, mode="overwrite")
+    write_csv(cleaned, output_path, header=True)
 
 
 def run_clean_product_sales(

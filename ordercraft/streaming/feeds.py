@@ -20,6 +20,8 @@ worked off in batches of steady size instead of one huge batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -135,9 +137,9 @@ def _publish(report_path: str):
     written: list[str] = []
 
     def write(report: DataFrame, batch_id: int) -> None:
-        # A batch run again after a failure has the same totals and replaces its own version.
-        version = f"{report_path}/version={batch_id}"
-        report.write.mode("overwrite").parquet(version)
+        # A batch run again after a failure has the same totals, in a folder of its own.
+        version = f"{report_path}/version={batch_id}-{uuid.uuid4().hex[:8]}"
+        report.write.parquet(version)
         written.append(version)
         if len(written) > REPORT_VERSIONS:
             remove_folder(report.sparkSession, written.pop(0))
@@ -170,11 +172,15 @@ def start_sales_by_category_country(
     return _trigger(writer.foreachBatch(_publish(report_path)), available_now, interval).start()
 
 
+def _batch_of(version: str) -> int:
+    return int(version.removeprefix("version=").split("-")[0])
+
+
 def read_sales_report(spark: SparkSession, report_path: str) -> DataFrame:
     """The current report: its newest version that was written to the end; empty before the first."""
-    versions = [int(name.removeprefix("version=")) for name in subfolders(spark, report_path) if name.startswith("version=")]
-    for version in sorted(versions, reverse=True):
-        path = f"{report_path}/version={version}"
+    versions = [name for name in subfolders(spark, report_path) if name.startswith("version=")]
+    for version in sorted(versions, key=_batch_of, reverse=True):
+        path = f"{report_path}/{version}"
         if exists(spark, f"{path}/_SUCCESS"):
             return spark.read.schema(REPORT_SCHEMA).parquet(path)
     return spark.createDataFrame([], REPORT_SCHEMA)

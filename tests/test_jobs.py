@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ordercraft.plans import jobs
@@ -46,7 +47,8 @@ def test_clean_jobs_write_what_the_plans_compute(spark, feed_dir, data_root, tmp
     orders = spark.read.parquet(os.path.join(data_root, "sf0.001", "shop_orders.parquet")).select(*ORDER_FIELDS)
     out = str(tmp_path / "clean_orders")
     jobs.run_clean_orders(spark, feed_dir, out)
-    jobs.run_clean_orders(spark, feed_dir, out)  # replaces earlier output
+    with pytest.raises(AnalysisException):
+        jobs.run_clean_orders(spark, feed_dir, out)
     written = spark.read.schema(o.clean_orders(orders).schema).csv(out, header=True, escape='"')
     assert _rows(written) == _rows(o.clean_orders(orders))
 

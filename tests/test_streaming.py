@@ -61,7 +61,7 @@ def test_product_sales_stream_and_running_report(spark, data_root, tmp_path):
     got = feeds.read_sales_report(spark, report)
     assert _rows(got) == _rows(ps.sales_report(expected, by_country=True))
     # A version that was not written to the end is not read.
-    newest = max(int(name.removeprefix("version=")) for name in os.listdir(report))
+    newest = max(int(name.removeprefix("version=").split("-")[0]) for name in os.listdir(report))
     got.limit(1).write.parquet(f"{report}/version={newest + 1}")
     os.remove(f"{report}/version={newest + 1}/_SUCCESS")
     assert _rows(feeds.read_sales_report(spark, report)) == _rows(got)
