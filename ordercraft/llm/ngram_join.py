@@ -248,7 +248,7 @@ def _could_link(left: str, right: str, percent: int) -> Column:
 
 def linked_nodes(docs: DataFrame, nodes: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``node`` and ``component`` for every node that is linked with another."""
-    postings = prefix_postings(docs, common_ngrams(docs, percent), percent)
+    postings = stored(prefix_postings(docs, common_ngrams(docs, percent), percent), "prefixes")
     repeated = postings.groupBy("ngram").count().filter("count > 1").select("ngram")
     repeated = stored(postings.join(repeated, "ngram").dropDuplicates(["ngram", "node"]), "repeated-ngrams")
 
