@@ -29,10 +29,13 @@ HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)",
 CSS_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
 CSS_SELECTOR = re.compile(r"[a-z][a-z0-9]*|[.#][\w-]+", re.I)
 
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("script style textarea title xmp iframe noembed noframes".split())
 NEVER_SHOWN = frozenset("head script style template noscript title iframe noembed noframes object audio video canvas svg datalist".split())
 
+# Only these elements stand in the document head; any other, or text, ends a head left open.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+
 # Lines an element keeps free around itself: 1 starts a new line, 2 leaves an empty one.
 GAPS = dict.fromkeys(
     "address article aside body center dd details dialog div dt fieldset figcaption footer form header html legend li main nav option section summary tr".split(), 1
@@ -135,6 +138,8 @@ class Page:
         self.hiding: set[str] = set()
 
     def start(self, name: str, raw_attributes: str) -> None:
+        if self.open[-1].name == "head" and name not in IN_HEAD:
+            self.close()
         for ended, bounds in filter(None, (IMPLIED_ENDS.get(name), PARAGRAPH if name in CLOSES_PARAGRAPH else None)):
             self.end_implied(ended, bounds)
         parent = self.open[-1]
@@ -234,6 +239,8 @@ class Page:
             parent.box.parts.append((mark + first, *(" " * len(mark) + line if line else "" for line in others)))
 
     def write(self, text: str) -> None:
+        if self.open[-1].name == "head" and SPACE.sub("", text):
+            self.close()
         top = self.open[-1]
         if text and not (top.hidden or top.closed_details):
             top.box.parts.append(html.unescape(text) if "&" in text else text)

@@ -159,6 +159,13 @@ def test_page_text_keeps_layout_and_leaves_out_hidden_parts(spark):
     assert [r.text for r in html_text.extract_text(pages).collect()] == [text, "", ""]
 
 
+@pytest.mark.parametrize("body", ["<body><p>shown</p></body>", "<p>shown", "shown", "<body>shown</html>"])
+def test_page_text_without_a_closed_head(body):
+    head = "<html><head><meta charset=utf-8><title>t</title><noscript><img src=x></noscript><script>no</script>\n"
+    assert html_text.visible_text(head + body) == "shown"
+    assert html_text.visible_text(head + "<style>.off{display:none}</style><i class=off>no</i>" + body) == "shown"
+
+
 def brute_force_components(rows: list[tuple[int, str | None]]) -> dict[int, int]:
     sets = {}
     for doc_id, text in rows:
