@@ -19,11 +19,13 @@ from pyspark.sql.types import StringType
 
 from ordercraft.llm.storage import documents_table
 
+# A quote opens a quoted value only right after the equals sign; elsewhere it is a character like any other.
+VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)"""
 TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)|<[!?/][^>]*+>?""",
+    rf"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+{VALUE})?+)*+)(?:>|\Z)|<[!?/][^>]*+>?""",
     re.S,
 )
-ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+ATTRIBUTE = re.compile(rf"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+({VALUE}))?+")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 CSS_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
@@ -147,7 +149,7 @@ class Page:
         attributes = {}
         if raw_attributes and not raw_attributes.isspace():
             for key, value in ATTRIBUTE.findall(raw_attributes):
-                attributes.setdefault(key.lower(), html.unescape(value.strip("\"'")))
+                attributes.setdefault(key.lower(), html.unescape(value[1:-1] if value[:1] in ('"', "'") else value))
         if name in NEVER_SHOWN or "hidden" in attributes or HIDING.search(attributes.get("style", "")):
             element.hidden = True
         elif name == "dialog" and "open" not in attributes:

@@ -166,6 +166,12 @@ def test_page_text_without_a_closed_head(body):
     assert html_text.visible_text(head + "<style>.off{display:none}</style><i class=off>no</i>" + body) == "shown"
 
 
+def test_page_text_with_stray_quotes_in_tags():
+    items = """<ul><li class="x"">one</li><li class="x"">two</li><li 'y>three</li><li id=a'b>four</li><li title = "a>b">five</li></ul>"""
+    assert html_text.visible_text(items) == "- one\n- two\n- three\n- four\n- five"
+    assert html_text.visible_text("""<p title='>'hidden>no</p><input value="'it'"><p id="a>one""") == "'it'\n\none"
+
+
 def brute_force_components(rows: list[tuple[int, str | None]]) -> dict[int, int]:
     sets = {}
     for doc_id, text in rows:
