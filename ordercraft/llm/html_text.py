@@ -33,7 +33,12 @@ CSS_SELECTOR = re.compile(r"[a-z][a-z0-9]*|[.#][\w-]+", re.I)
 
 VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("script style textarea title xmp iframe noembed noframes".split())
-NEVER_SHOWN = frozenset("head script style template noscript title iframe noembed noframes object audio video canvas svg datalist".split())
+NEVER_SHOWN = frozenset("head script style template noscript title iframe noembed noframes object audio video canvas datalist".split())
+
+# A drawing shows the text of its text elements, but nothing of these.
+SVG_NEVER_SHOWN = frozenset("title desc metadata defs symbol clippath mask pattern marker lineargradient radialgradient filter".split())
+# Inputs that show no value, or not as text.
+WORDLESS_INPUTS = frozenset("hidden password checkbox radio file image color range".split())
 
 # Only these elements stand in the document head; any other, or text, ends a head left open.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
@@ -103,7 +108,7 @@ class Box:
 
 
 class Element:
-    __slots__ = ("name", "box", "hidden", "pre", "count", "rows", "depth", "closed_details")
+    __slots__ = ("name", "box", "hidden", "pre", "count", "rows", "depth", "closed_details", "svg", "label")
 
     def __init__(self, name: str, parent: Element | None):
         self.name = name
@@ -114,6 +119,8 @@ class Element:
         self.rows: list[list[str]] | None = None
         self.depth = parent.depth if parent else 0
         self.closed_details = False
+        self.svg = name == "svg" or bool(parent and parent.svg and name != "foreignobject")
+        self.label = self.svg and name != "svg" and (name == "text" or parent.label)
 
 
 def aligned(rows: list[list[str]]) -> tuple[str, ...]:
@@ -152,6 +159,8 @@ class Page:
                 attributes.setdefault(key.lower(), html.unescape(value[1:-1] if value[:1] in ('"', "'") else value))
         if name in NEVER_SHOWN or "hidden" in attributes or HIDING.search(attributes.get("style", "")):
             element.hidden = True
+        elif element.svg and (name in SVG_NEVER_SHOWN or attributes.get("display") == "none" or attributes.get("visibility") == "hidden"):
+            element.hidden = True
         elif name == "dialog" and "open" not in attributes:
             element.hidden = True
         elif self.hiding:
@@ -160,15 +169,17 @@ class Page:
         element.closed_details = name == "details" and "open" not in attributes
         if not element.hidden:
             self.begin_layout(element, attributes)
-        if name not in VOID:
+        if name not in VOID and not (element.svg and raw_attributes.endswith("/")):
             self.open.append(element)
 
     def begin_layout(self, element: Element, attributes: dict[str, str]) -> None:
         name = element.name
         if name == "br":
             element.box.parts.append("\n" if element.pre else 1)
-        elif name == "input" and attributes.get("type", "text").lower() in ("text", "search", "button", "submit", "reset"):
+        elif name == "input" and attributes.get("type", "text").lower() not in WORDLESS_INPUTS:
             element.box.parts.append(f" {attributes.get('value', '')} ")
+        elif element.svg and (name == "text" or name == "tspan" and "x" in attributes):
+            element.box.parts.append(1)
         if name in GAPS:
             nested = name in ("ul", "ol", "menu") and any(e.name == "li" for e in self.open)
             element.box.parts.append(1 if nested else GAPS[name])
@@ -216,6 +227,8 @@ class Page:
             self.place(element, parent)
         if element.rows:
             element.box.parts.append(aligned(element.rows))
+        if element.svg and element.name == "text":
+            parent.box.parts.append(1)
         if element.name in GAPS:
             nested = element.name in ("ul", "ol", "menu") and any(e.name == "li" for e in self.open)
             parent.box.parts.append(1 if nested else GAPS[element.name])
@@ -244,7 +257,7 @@ class Page:
         if self.open[-1].name == "head" and SPACE.sub("", text):
             self.close()
         top = self.open[-1]
-        if text and not (top.hidden or top.closed_details):
+        if text and not (top.hidden or top.closed_details or top.svg and not top.label):
             top.box.parts.append(html.unescape(text) if "&" in text else text)
 
 
@@ -265,7 +278,7 @@ def visible_text(source: str | None) -> str:
             page.end(name)
             continue
         page.start(name, match["attrs"])
-        if name in RAW_TEXT:
+        if name in RAW_TEXT and page.open[-1].name == name:
             closing = re.compile(f"</{name}", re.I).search(source, at)
             stop = closing.start() if closing else len(source)
             if name == "style":

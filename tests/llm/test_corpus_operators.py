@@ -172,6 +172,15 @@ def test_page_text_with_stray_quotes_in_tags():
     assert html_text.visible_text("""<p title='>'hidden>no</p><input value="'it'"><p id="a>one""") == "'it'\n\none"
 
 
+def test_page_text_shows_drawing_labels_and_input_values():
+    drawing = """<p>Sales <svg><title/><desc>no</desc><defs><text>no</text></defs>no<g><path d="M0 0"/><text x=1>May</text>
+    <text>June <tspan>2020</tspan><tspan x=1>total</tspan></text><text display="none">no</text></g></svg> end"""
+    assert html_text.visible_text(drawing) == "Sales\nMay\nJune 2020\ntotal\nend"
+    kinds = "email number tel url date hidden password checkbox radio file".split()
+    inputs = "".join(f"<input type={kind} value={kind}>" for kind in kinds)
+    assert html_text.visible_text(inputs) == "email number tel url date"
+
+
 def brute_force_components(rows: list[tuple[int, str | None]]) -> dict[int, int]:
     sets = {}
     for doc_id, text in rows:
