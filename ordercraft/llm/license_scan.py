@@ -5,12 +5,17 @@ template, in any order.  Words are ordered from rare to frequent over the whole
 line that misses few enough of a template's words must hold one of the template's rarest
 (prefix filter), must have enough template words at all (length filter), and enough of them
 after the shared one (positional filter); only lines that pass are compared word by word.
-Everything is made of built-in functions.
+
+Notices are often wrapped, so stretches of words that run across line ends are compared too:
+those a little longer than the template that hold one of its rarest words.  Everything is made
+of built-in functions.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +45,9 @@ TEMPLATES = {
 }
 
 CONTAINMENT = 0.9
+# Length of the stretches compared across line ends, as a multiple of the template's: leaves room for
+# comment marks and a few added words.
+STRETCH = 1.25
 
 # What separates words: every ASCII character but letters and digits.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -64,12 +72,19 @@ def _starts(words: Column, phrase: str) -> Column:
     return F.filter(places, lambda at: at.isNotNull())
 
 
-def read_documents(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
+def words_needed(template: str, containment: float) -> int:
+    """How many distinct words of a template make a match."""
+    return math.ceil(containment * len(set(template.split())))
+
+
+def read_documents(docs: DataFrame, templates: dict[str, str], containment: float) -> DataFrame:
     """One pass over the texts: word count, phrase places and the template words of every line.
 
-    ``row_id`` tells rows apart where ``doc_id`` does not.
+    ``placed`` has the template words with their word numbers, for texts that hold enough words of
+    any template.  ``row_id`` tells rows apart where ``doc_id`` does not.
     """
-    text = F.coalesce(F.lower("text"), F.lit(""))
+    vocabulary = sorted({word for text in templates for word in text.split()})
+    text = F.col("text")
     lines = F.transform(F.split(text, "\n"), lambda line: F.split(line, SEPARATORS))
     counted = F.transform(
         lines,
@@ -78,22 +93,37 @@ def read_documents(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
             F.array_intersect(F.lit(vocabulary), words).alias("known"),
         ),
     )
-    # The few texts that hold a phrase are split into words once more, to number them.
+    enough = [
+        F.size(F.array_intersect(F.lit(sorted(set(template.split()))), "known")) >= words_needed(template, containment)
+        for template in templates
+    ]
+    # The few texts that hold a phrase or may hold a notice are split into words once more, to number them.
     phrase = "|".join(SEPARATORS.join(words.split()) for words in PHRASES)
-    words = F.when(text.rlike(phrase), words_of(text)).otherwise(F.array().cast("array<string>"))
-    return docs.select("doc_id", counted.alias("lines"), words.alias("words")).select(
-        "doc_id",
-        F.monotonically_increasing_id().alias("row_id"),
-        F.aggregate("lines", F.lit(0).cast("bigint"), lambda total, line: total + line["n"]).alias("n_words"),
-        F.array(*[_starts(F.col("words"), words) for words in PHRASES]).alias("found"),
-        F.col("lines.known").alias("lines"),
+    words = F.when(F.col("likely") | text.rlike(phrase), words_of(text)).otherwise(F.array().cast("array<string>"))
+    numbered = F.transform("words", lambda word, at: F.struct(at.alias("at"), word.alias("word")))
+    placed = F.filter(numbered, lambda place: F.col("likely") & place["word"].isin(vocabulary))
+    return (
+        docs.select("doc_id", F.coalesce(F.lower("text"), F.lit("")).alias("text"))
+        .select("doc_id", "text", counted.alias("lines"))
+        .select("doc_id", "text", "lines", F.array_distinct(F.flatten("lines.known")).alias("known"))
+        .select("doc_id", "text", "lines", reduce(or_, enough, F.lit(False)).alias("likely"))
+        .select("doc_id", "lines", "likely", words.alias("words"))
+        .select(
+            "doc_id",
+            F.monotonically_increasing_id().alias("row_id"),
+            F.aggregate("lines", F.lit(0).cast("bigint"), lambda total, line: total + line["n"]).alias("n_words"),
+            F.array(*[_starts(F.col("words"), words) for words in PHRASES]).alias("found"),
+            F.col("lines.known").alias("lines"),
+            placed.alias("placed"),
+        )
     )
 
 
-def similar_lines(read: DataFrame, templates: dict[str, str], containment: float) -> DataFrame:
-    """``row_id``, ``line``, ``label`` and ``contained`` for each line and template that match."""
+def similar_notices(read: DataFrame, templates: dict[str, str], containment: float) -> DataFrame:
+    """``row_id``, ``label`` and ``contained`` for each line or stretch of words and template that match."""
     sets = {text: set(text.split()) for text in templates}
-    need = {text: math.ceil(containment * len(words)) for text, words in sets.items()}
+    need = {text: words_needed(text, containment) for text in templates}
+    reach = {text: math.ceil(STRETCH * len(text.split())) for text in templates}
 
     # Only template words are counted, so their number bounds what reaches the driver.
     counts = read.select(F.explode(F.flatten("lines")).alias("word")).groupBy("word").count().collect()
@@ -103,25 +133,61 @@ def similar_lines(read: DataFrame, templates: dict[str, str], containment: float
     for text, words in sets.items():
         template = [word for word in ordered if word in words]
         prefix = template[: len(template) - need[text] + 1]
-        index += [(word, at, template, need[text], templates[text]) for at, word in enumerate(prefix)]
-    templates_by_word = read.sparkSession.createDataFrame(
-        index, "prefix_word string, template_at int, template array<string>, need int, label string"
+        index += [(word, at, template, need[text], reach[text], templates[text]) for at, word in enumerate(prefix)]
+    templates_by_word = F.broadcast(
+        read.sparkSession.createDataFrame(
+            index, "prefix_word string, template_at int, template array<string>, need int, reach int, label string"
+        )
     )
+    lines = similar_lines(read, templates_by_word, ordered, min(need.values()))
+    return lines.union(similar_stretches(read, templates_by_word, sorted({row[0] for row in index}), max(reach.values())))
 
+
+def similar_lines(read: DataFrame, templates_by_word: DataFrame, ordered: list[str], fewest: int) -> DataFrame:
+    """Lines of any length that hold enough words of a template."""
     probes = (
-        read.select("row_id", F.posexplode("lines").alias("line", "known"))
-        .filter(F.size("known") >= min(need.values()))
-        .select("row_id", "line", F.array_intersect(F.lit(ordered), "known").alias("words"))
-        .select("row_id", "line", "words", F.posexplode("words").alias("line_at", "prefix_word"))
+        read.select("row_id", F.explode("lines").alias("known"))
+        .filter(F.size("known") >= fewest)
+        .select("row_id", F.array_intersect(F.lit(ordered), "known").alias("words"))
+        .select("row_id", "words", F.posexplode("words").alias("line_at", "prefix_word"))
     )
     before = F.least("template_at", "line_at")
     after = F.least(F.size("template") - F.col("template_at"), F.size("words") - F.col("line_at"))
     shared = F.size(F.array_intersect("words", "template"))
     return (
-        probes.join(F.broadcast(templates_by_word), "prefix_word")
+        probes.join(templates_by_word, "prefix_word")
         .filter((F.size("words") >= F.col("need")) & (before + after >= F.col("need")))
         .filter(shared >= F.col("need"))
-        .select("row_id", "line", "label", (shared / F.size("template")).alias("contained"))
+        .select("row_id", "label", (shared / F.size("template")).alias("contained"))
+    )
+
+
+def similar_stretches(read: DataFrame, templates_by_word: DataFrame, prefix_words: list[str], longest: int) -> DataFrame:
+    """Stretches of ``reach`` words, line ends or not, that hold enough words of a template."""
+
+    # No two words share a number, so the ``longest`` places on either side hold every stretch around a word.
+    def around(place: Column, k: Column) -> Column:
+        near = F.slice("placed", F.greatest(k + 2 - longest, F.lit(1)), F.lit(2 * longest - 1))
+        return F.when(
+            place["word"].isin(prefix_words),
+            F.struct(place["word"].alias("prefix_word"), place["at"].alias("at"), near.alias("near")),
+        )
+
+    def shared(start: Column) -> Column:
+        first = start["at"]
+        inside = F.filter("near", lambda place: (place["at"] >= first) & (place["at"] < first + F.col("reach")))
+        return F.size(F.array_intersect("template", F.transform(inside, lambda place: place["word"])))
+
+    starts = F.filter("near", lambda place: (place["at"] <= F.col("at")) & (place["at"] > F.col("at") - F.col("reach")))
+    return (
+        read.filter(F.size("placed") > 0)
+        .select("row_id", F.explode(F.filter(F.transform("placed", around), lambda found: found.isNotNull())).alias("found"))
+        .select("row_id", "found.*")
+        .join(templates_by_word, "prefix_word")
+        .filter(F.size(F.array_intersect("template", F.col("near.word"))) >= F.col("need"))
+        .select("row_id", "label", "template", "need", F.array_max(F.transform(starts, shared)).alias("shared"))
+        .filter(F.col("shared") >= F.col("need"))
+        .select("row_id", "label", (F.col("shared") / F.size("template")).alias("contained"))
     )
 
 
@@ -140,17 +206,16 @@ def scan_licenses(
     matches, else 0.  Null and empty texts have no words and no labels; repeated rows each get
     their own result.
     """
-    vocabulary = sorted({word for text in templates for word in text.split()})
-    read = stored(read_documents(docs, vocabulary), "license-words")
+    read = stored(read_documents(docs, templates, containment), "license-words")
     matches = (
-        similar_lines(read, templates, containment)
+        similar_notices(read, templates, containment)
         .groupBy("row_id")
         .agg(F.collect_set("label").alias("similar"), F.max("contained").alias("contained"))
     )
     places = F.flatten("found")
     found = [F.when(F.size(F.col("found")[k]) > 0, F.lit(label)) for k, label in enumerate(PHRASES.values())]
     base = F.array_distinct(F.filter(F.array(*found), lambda label: label.isNotNull()))
-    return read.drop("lines").join(matches, "row_id", "left").select(
+    return read.drop("lines", "placed").join(matches, "row_id", "left").select(
         "doc_id",
         "n_words",
         F.size(places).cast("bigint").alias("n_base"),

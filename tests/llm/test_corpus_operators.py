@@ -282,6 +282,19 @@ def test_license_scan_matches_a_plain_reading(docs, no_docs):
     assert license_scan.scan_licenses(no_docs).count() == 0
 
 
+def test_license_notices_are_found_across_line_ends(spark):
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and",
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are\n# permitted provided",
+        "mpl-2.0": "This file is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy",
+        "": "released early\nunder " + "other words " * 9 + "\nthe mit\nlicense",
+    }
+    rows = [(k, f"{prose(k, 50)}\n{text}\n{prose(k + 9, 50)}") for k, text in enumerate(notices.values())]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == list(notices)
+    assert [r.score >= license_scan.CONTAINMENT for r in found] == [True, True, True, False]
+
+
 def test_quality_scores_hold_on_unseen_documents(spark, tables, docs):
     corpus, labels = (spark.read.parquet(os.path.join(tables, f"{name}.parquet")) for name in ("documents", "labels"))
     scored = quality_cnn.score_quality(corpus, labels).join(labels, "doc_id").filter("held_out").collect()
