@@ -5,12 +5,16 @@ shares at least ``m + 1 - q * (e + 1)`` character q-grams with it, all on nearby
 (place in the document minus place in the item).  Shared q-grams are counted in overlapping
 bands of diagonals; regions that reach the bound are aligned within the band.
 
+Items too short for that bound are found as exact copies that begin and end at word borders.
+
 The items are searched in blocks of bounded size, each in one pass over the documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+import unicodedata
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +26,8 @@ from pyspark.sql import functions as F
 from ordercraft.llm.storage import documents_table
 
 Q = 12
+# Items with fewer characters are found as exact copies between word borders.
+LEAST_ALIGNED = 2 * Q
 # Edits allowed for each character of an item.
 EDIT_SHARE = 0.05
 # Characters of benchmark items that are searched for at once; each task holds about 30 bytes for each.
@@ -30,6 +36,14 @@ BLOCK_CHARACTERS = 2_000_000
 MULTIPLIER = np.uint32(0x9E3779B1)
 # Bits of a code that a table tells whether any item has them.
 FILTER_BITS = 20
+# An odd number and its inverse modulo 2 ** 64, for codes of stretches of any length.
+STEP = np.uint64(0x9E3779B97F4A7C15)
+BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
+# Scripts written without spaces between words: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u2fdf\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+    "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
 
 
 def normalised(text: str | None) -> str:
@@ -56,6 +70,25 @@ def q_grams(text: str) -> np.ndarray:
     return join(eight[:-4], four[8:])
 
 
+def stretch_codes(text: str, lengths: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length, a code of ``FILTER_BITS`` for that many characters from each place on."""
+    characters = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    sums = np.zeros(len(characters) + 1, np.uint64)
+    np.cumsum(characters * np.cumprod(np.full(len(characters), STEP)), out=sums[1:])
+    back = np.cumprod(np.full(len(characters), BACK)) * STEP
+    for length in lengths:
+        if length <= len(characters):
+            codes = (sums[length:] - sums[:-length]) * back[: len(characters) - length + 1]
+            yield length, codes >> np.uint64(64 - FILTER_BITS)
+
+
+def word_border(text: str, at: int) -> bool:
+    """Whether a word may begin or end before the character at ``at``."""
+    around = text[max(0, at - 1) : at + 1]
+    in_word = [unicodedata.category(c)[0] in "LMN" and not UNSPACED.match(c) for c in around]
+    return at == 0 or at == len(text) or not all(in_word)
+
+
 def edits_allowed(length: int) -> int:
     """The edit budget of an item, less where the q-gram bound would fall to nothing."""
     return max(0, min(int(length * EDIT_SHARE), (length + 1) // Q - 2))
@@ -67,7 +100,10 @@ def least_shared(length: int) -> int:
 
 
 class Items(NamedTuple):
-    """A block of benchmark items with an index of their q-grams."""
+    """A block of benchmark items with an index of their q-grams, and of the short ones by text.
+
+    ``short_maybe`` tells for each length whether any short text has a code.
+    """
 
     ids: list
     texts: list[str]
@@ -76,10 +112,20 @@ class Items(NamedTuple):
     place: np.ndarray
     maybe: np.ndarray
     fewest: int
+    short: dict[str, list[int]]
+    short_maybe: dict[int, np.ndarray]
 
 
 def index_items(ids: list, texts: list[str]) -> Items:
-    grams = [q_grams(text) for text in texts]
+    short: dict[str, list[int]] = {}
+    short_maybe: dict[int, np.ndarray] = {}
+    for number, text in enumerate(texts):
+        if len(text) < LEAST_ALIGNED:
+            short.setdefault(text, []).append(number)
+    for text in short:
+        for length, code in stretch_codes(text, [len(text)]):
+            short_maybe.setdefault(length, np.zeros(1 << FILTER_BITS, bool))[code] = True
+    grams = [q_grams(text if len(text) >= LEAST_ALIGNED else "") for text in texts]
     codes = np.concatenate([*grams, np.empty(0, np.uint32)])
     item = np.repeat(np.arange(len(texts)), [len(g) for g in grams])
     place = np.concatenate([*(np.arange(len(g)) for g in grams), np.empty(0, np.int64)])
@@ -87,8 +133,8 @@ def index_items(ids: list, texts: list[str]) -> Items:
     codes = codes[order]
     maybe = np.zeros(1 << FILTER_BITS, bool)
     maybe[codes >> np.uint32(32 - FILTER_BITS)] = True
-    fewest = min((least_shared(len(text)) for text in texts), default=1)
-    return Items(ids, texts, codes, item[order], place[order], maybe, fewest)
+    fewest = min((least_shared(len(text)) for text in texts if len(text) >= LEAST_ALIGNED), default=1)
+    return Items(ids, texts, codes, item[order], place[order], maybe, fewest, short, short_maybe)
 
 
 def least_edits(item: str, region: str, budget: int) -> int:
@@ -118,22 +164,33 @@ def least_edits(item: str, region: str, budget: int) -> int:
     return int(row.min())
 
 
+def find_short_items(text: str, items: Items) -> list[tuple[int, int, int]]:
+    """The short items that stand in a normalised text between word borders."""
+    places: dict[str, int] = {}
+    for length, codes in stretch_codes(text, items.short_maybe):
+        for at in np.flatnonzero(items.short_maybe[length][codes]).tolist():
+            copy = text[at : at + length]
+            if copy not in places and copy in items.short and word_border(text, at) and word_border(text, at + length):
+                places[copy] = at
+    return [(number, at, 0) for copy, at in places.items() for number in items.short[copy]]
+
+
 def find_items(text: str | None, items: Items) -> list[tuple[int, int, int]]:
     """The items that stand in a text: number of the item, place in the normalised text, edits."""
     text = normalised(text)
+    found = find_short_items(text, items) if items.short else []
     grams = q_grams(text)
     at = np.flatnonzero(items.maybe[grams >> np.uint32(32 - FILTER_BITS)])
     if len(at) < items.fewest:
-        return []
+        return found
     low = np.searchsorted(items.codes, grams[at], "left")
     count = np.searchsorted(items.codes, grams[at], "right") - low
     at, low, count = at[count > 0], low[count > 0], count[count > 0]
     if len(at) < items.fewest:
-        return []
+        return found
     within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     entry = np.repeat(low, count) + within
     item, diagonal = items.item[entry], np.repeat(at, count) - items.place[entry]
-    found = []
     order = np.lexsort((diagonal, item))
     item, diagonal = item[order], diagonal[order]
     bounds = np.flatnonzero(np.diff(item, prepend=-1, append=-1))
@@ -162,23 +219,24 @@ def find_items(text: str | None, items: Items) -> list[tuple[int, int, int]]:
 def item_blocks(benchmark: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> Iterator[Items]:
     """The items in blocks of about ``block_characters``; only one block at a time is on the driver.
 
-    Items with equal texts are searched once each; those under ``2 * Q`` characters say too little to
-    tell a copy from chance and are left out.
+    Items with equal texts are searched once each; null and blank ones are left out.
     """
-    usable = benchmark.select("item_id", "text").filter(F.length(F.trim("text")) >= 2 * Q)
+    usable = benchmark.select("item_id", "text").filter(F.length(F.trim("text")) > 0)
     total = usable.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-total // block_characters)
     for k in range(blocks):
         rows = usable.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
         texts = [normalised(r["text"]) for r in rows]
-        long_enough = [n for n, text in enumerate(texts) if len(text) >= 2 * Q]
-        yield index_items([rows[n]["item_id"] for n in long_enough], [texts[n] for n in long_enough])
+        given = [n for n, text in enumerate(texts) if text]
+        yield index_items([rows[n]["item_id"] for n in given], [texts[n] for n in given])
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``edits`` for every benchmark item that stands in a document.
 
-    Case and white space are ignored, and one edit in twenty characters.  Null and empty texts hold no items.
+    Case and white space are ignored, and one edit in twenty characters.  Items under 24 characters must
+    stand there exactly, between word borders; one that is a common word is thus found wherever that word
+    stands.  Null and empty texts hold no items.
     """
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     found = None
@@ -214,7 +272,7 @@ def _is_clean(shared: Broadcast, text: str) -> Column:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
+    """``docs`` without the documents that hold a benchmark item, as :func:`contaminated` finds them."""
     for items in item_blocks(benchmark):
         docs = docs.filter(_is_clean(docs.sparkSession.sparkContext.broadcast(tuple(items)), "text"))
     return docs

@@ -249,6 +249,29 @@ def test_benchmark_items_are_found_with_edits(spark, docs, no_docs):
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_between_word_borders(spark):
+    texts = ["So 12 +  30 = ? Easy.", "112 + 30 = ?", "问题：中国的首都是哪里？北京", "他问中国的首都是哪里", "Name a CAT", "concatenate", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    asked = ["12 + 30 = ?", "中国的首都是哪里", "cat", "cat", " ", "\u3000", None, prose(77, 40)]
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id int, text string")
+    found = {(r.doc_id, r.item_id, r.edits) for r in decontamination.contaminated(docs, items).collect()}
+    assert found == {(0, 0, 0), (2, 1, 0), (3, 1, 0), (4, 2, 0), (4, 3, 0)}
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == {1, 5, 6, 7}
+
+
+def test_short_items_match_a_plain_search():
+    rng = random.Random(5)
+    asked = ["".join(rng.choice("ab 語") for _ in range(rng.randint(1, 6))).strip() or "a" for _ in range(40)]
+    items = decontamination.index_items(list(range(40)), [decontamination.normalised(text) for text in asked])
+    bordered = [
+        "(?<![ab])" * (item[0] in "ab") + item + "(?![ab])" * (item[-1] in "ab") for item in items.texts
+    ]
+    for _ in range(50):
+        text = decontamination.normalised("".join(rng.choice("ab 語") for _ in range(30)))
+        found = {number for number, _, _ in decontamination.find_items(text, items)}
+        assert found == {number for number, pattern in enumerate(bordered) if re.search(pattern, text)}
+
+
 def test_banded_alignment_matches_full_edit_distance():
     rng = random.Random(1)
 
