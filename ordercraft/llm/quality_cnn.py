@@ -20,8 +20,7 @@ from ordercraft.llm.storage import documents_table
 from ordercraft.llm.training import fit_in_task, is_held_out, training_sample
 
 WINDOW = 12  # bytes a filter sees
-STRIDE = 4  # bytes between windows
-CHUNK_WINDOWS = 128  # windows pooled together: 512 bytes and the overlap with the next chunk
+CHUNK_WINDOWS = 512  # windows pooled together, one from each byte on; the last ones reach into the next chunk
 EMBEDDING = 6
 FILTERS = 32
 
@@ -31,8 +30,8 @@ EPOCHS = 12
 BATCH_DOCUMENTS = 32
 LEARNING_RATE = 0.01
 
-# Chunks scored at once, which bounds the memory for a document of any length.
-SCORED_CHUNKS = 256
+# Chunks looked at at once, which bounds the memory for a document of any length.
+SCORED_CHUNKS = 64
 
 
 class Network(NamedTuple):
@@ -47,11 +46,10 @@ class Network(NamedTuple):
 def chunk_windows(text: str | None) -> np.ndarray:
     """The byte windows of a text: (chunks, CHUNK_WINDOWS, WINDOW), the last chunk filled up with zero bytes."""
     raw = (text or "").encode("utf-8", "replace")
-    step = CHUNK_WINDOWS * STRIDE
-    chunks = max(1, -(-len(raw) // step))
-    data = np.zeros(chunks * step + WINDOW - STRIDE, np.uint8)
+    chunks = max(1, -(-len(raw) // CHUNK_WINDOWS))
+    data = np.zeros(chunks * CHUNK_WINDOWS + WINDOW - 1, np.uint8)
     data[: len(raw)] = np.frombuffer(raw, np.uint8)
-    windows = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[::STRIDE]
+    windows = np.lib.stride_tricks.sliding_window_view(data, WINDOW)
     return windows.reshape(chunks, CHUNK_WINDOWS, WINDOW)
 
 
@@ -79,17 +77,17 @@ def _gradients(net: Network, texts: list[np.ndarray], labels: np.ndarray) -> Net
     counts = np.array([len(t) for t in texts])
     owner, firsts = np.repeat(np.arange(len(texts)), counts), np.cumsum(counts) - counts
     windows = np.concatenate(texts)
-    out = responses(net, windows)
-    strongest = out.argmax(1)
-    pooled = np.maximum(np.take_along_axis(out, strongest[:, None], 1)[:, 0] + net.bias, 0)
+    parts = range(0, len(windows), SCORED_CHUNKS)
+    strongest = np.concatenate([responses(net, windows[k : k + SCORED_CHUNKS]).argmax(1) for k in parts])
+    chosen = windows[np.arange(len(windows))[:, None], strongest]  # (chunks, FILTERS, WINDOW)
+    seen = net.bytes_[chosen].reshape(len(windows), FILTERS, -1)
+    pooled = np.maximum(np.einsum("cfk,kf->cf", seen, net.filters) + net.bias, 0)
     largest = np.maximum.reduceat(pooled, firsts)
     mean = np.add.reduceat(pooled, firsts) / counts[:, None]
     error = (1 / (1 + np.exp(-(largest @ net.largest + mean @ net.mean + net.offset))) - labels) / len(texts)
 
     back = (error / counts)[owner, None] * net.mean + np.where(pooled == largest[owner], error[owner, None] * net.largest, 0)
     back = np.where(pooled > 0, back, 0).astype(np.float32)
-    chosen = windows[np.arange(len(windows))[:, None], strongest]  # (chunks, FILTERS, WINDOW)
-    seen = net.bytes_[chosen].reshape(len(windows), FILTERS, -1)
     filters = np.einsum("cf,cfk->kf", back, seen)
     to_bytes = (back[:, :, None] * net.filters.T).reshape(-1, EMBEDDING)
     bytes_ = np.stack([np.bincount(chosen.ravel(), to_bytes[:, k], 256) for k in range(EMBEDDING)], 1)

@@ -318,6 +318,13 @@ def test_license_notices_are_found_across_line_ends(spark):
     assert [r.score >= license_scan.CONTAINMENT for r in found] == [True, True, True, False]
 
 
+def test_quality_filters_see_a_phrase_at_any_place():
+    phrase = "a phrase set"
+    for place in range(quality_cnn.WINDOW):
+        windows = quality_cnn.chunk_windows("." * place + phrase + ".").reshape(-1, quality_cnn.WINDOW)
+        assert phrase.encode() in {window.tobytes() for window in windows}
+
+
 def test_quality_scores_hold_on_unseen_documents(spark, tables, docs):
     corpus, labels = (spark.read.parquet(os.path.join(tables, f"{name}.parquet")) for name in ("documents", "labels"))
     scored = quality_cnn.score_quality(corpus, labels).join(labels, "doc_id").filter("held_out").collect()
