@@ -5,9 +5,10 @@ shares at least ``m + 1 - q * (e + 1)`` character q-grams with it, all on nearby
 (place in the document minus place in the item).  Shared q-grams are counted in overlapping
 bands of diagonals; regions that reach the bound are aligned within the band.
 
-Items too short for that bound are found as exact copies that begin and end at word borders.
+Items too short for any edit are found as exact copies that begin and end at word borders.
 
-The items are searched in blocks of bounded size, each in one pass over the documents.
+The items are searched in blocks of bounded size, each in one pass over the documents, and long
+texts in overlapping stretches, so memory is bounded whatever a text holds.
 """
 
 from __future__ import annotations
@@ -25,11 +26,12 @@ from pyspark.sql import functions as F
 
 from ordercraft.llm.storage import documents_table
 
-Q = 12
-# Items with fewer characters are found as exact copies between word borders.
-LEAST_ALIGNED = 2 * Q
-# Edits allowed for each character of an item.
-EDIT_SHARE = 0.05
+Q = 10
+# Characters of an item for each edit allowed.  Being twice Q, it leaves a shared q-gram to items of any length.
+CHARACTERS_AN_EDIT = 2 * Q
+# Characters of a text, and shared q-grams, that are looked at together.
+STRETCH = 1 << 18
+HITS_TOGETHER = 1 << 20
 # Characters of benchmark items that are searched for at once; each task holds about 30 bytes for each.
 BLOCK_CHARACTERS = 2_000_000
 
@@ -63,11 +65,11 @@ def q_grams(text: str) -> np.ndarray:
     def join(first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return (first ^ (first >> np.uint32(15))) * MULTIPLIER + second
 
-    # Codes of 2, 4 and 8 characters, and of 8 followed by 4.
+    # Codes of 2, 4 and 8 characters, and of 8 followed by 2.
     two = join(one[:-1], one[1:])
     four = join(two[:-2], two[2:])
     eight = join(four[:-4], four[4:])
-    return join(eight[:-4], four[8:])
+    return join(eight[:-2], two[8:])
 
 
 def stretch_codes(text: str, lengths: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
@@ -90,13 +92,12 @@ def word_border(text: str, at: int) -> bool:
 
 
 def edits_allowed(length: int) -> int:
-    """The edit budget of an item, less where the q-gram bound would fall to nothing."""
-    return max(0, min(int(length * EDIT_SHARE), (length + 1) // Q - 2))
+    return length // CHARACTERS_AN_EDIT
 
 
 def least_shared(length: int) -> int:
-    """How many q-grams an item shares with any region within its edit budget."""
-    return max(1, length + 1 - Q * (edits_allowed(length) + 1))
+    """How many q-grams an item shares with any region within its edit budget; at least one."""
+    return length + 1 - Q * (edits_allowed(length) + 1)
 
 
 class Items(NamedTuple):
@@ -111,7 +112,8 @@ class Items(NamedTuple):
     item: np.ndarray
     place: np.ndarray
     maybe: np.ndarray
-    fewest: int
+    shared: np.ndarray  # q-grams that a region must share with each item
+    reach: int  # characters that a region of any item may take
     short: dict[str, list[int]]
     short_maybe: dict[int, np.ndarray]
 
@@ -120,12 +122,12 @@ def index_items(ids: list, texts: list[str]) -> Items:
     short: dict[str, list[int]] = {}
     short_maybe: dict[int, np.ndarray] = {}
     for number, text in enumerate(texts):
-        if len(text) < LEAST_ALIGNED:
+        if len(text) < CHARACTERS_AN_EDIT:
             short.setdefault(text, []).append(number)
     for text in short:
         for length, code in stretch_codes(text, [len(text)]):
             short_maybe.setdefault(length, np.zeros(1 << FILTER_BITS, bool))[code] = True
-    grams = [q_grams(text if len(text) >= LEAST_ALIGNED else "") for text in texts]
+    grams = [q_grams(text if len(text) >= CHARACTERS_AN_EDIT else "") for text in texts]
     codes = np.concatenate([*grams, np.empty(0, np.uint32)])
     item = np.repeat(np.arange(len(texts)), [len(g) for g in grams])
     place = np.concatenate([*(np.arange(len(g)) for g in grams), np.empty(0, np.int64)])
@@ -133,8 +135,10 @@ def index_items(ids: list, texts: list[str]) -> Items:
     codes = codes[order]
     maybe = np.zeros(1 << FILTER_BITS, bool)
     maybe[codes >> np.uint32(32 - FILTER_BITS)] = True
-    fewest = min((least_shared(len(text)) for text in texts if len(text) >= LEAST_ALIGNED), default=1)
-    return Items(ids, texts, codes, item[order], place[order], maybe, fewest, short, short_maybe)
+    shared = np.array([least_shared(len(text)) for text in texts], np.int64)
+    longest = max(map(len, texts), default=0)
+    reach = longest + 4 * (edits_allowed(longest) + 1)
+    return Items(ids, texts, codes, item[order], place[order], maybe, shared, reach, short, short_maybe)
 
 
 def least_edits(item: str, region: str, budget: int) -> int:
@@ -145,6 +149,8 @@ def least_edits(item: str, region: str, budget: int) -> int:
     """
     if item in region:
         return 0
+    if len(region) < len(item) - budget:
+        return budget + 1
     text = np.frombuffer(region.encode("utf-32-le", "replace"), np.uint32)
     row = np.zeros(len(text) + 1, np.int64)
     steps = np.arange(len(text) + 1)
@@ -164,56 +170,86 @@ def least_edits(item: str, region: str, budget: int) -> int:
     return int(row.min())
 
 
-def find_short_items(text: str, items: Items) -> list[tuple[int, int, int]]:
-    """The short items that stand in a normalised text between word borders."""
+def find_short_items(text: str, start: int, end: int, items: Items) -> Iterator[tuple[int, int, int]]:
+    """The short items that stand between word borders in this stretch of a normalised text."""
     places: dict[str, int] = {}
-    for length, codes in stretch_codes(text, items.short_maybe):
-        for at in np.flatnonzero(items.short_maybe[length][codes]).tolist():
+    for length, codes in stretch_codes(text[start:end], items.short_maybe):
+        for at in (np.flatnonzero(items.short_maybe[length][codes]) + start).tolist():
             copy = text[at : at + length]
             if copy not in places and copy in items.short and word_border(text, at) and word_border(text, at + length):
                 places[copy] = at
-    return [(number, at, 0) for copy, at in places.items() for number in items.short[copy]]
+    for copy, at in places.items():
+        for number in items.short[copy]:
+            yield number, at, 0
 
 
-def find_items(text: str | None, items: Items) -> list[tuple[int, int, int]]:
-    """The items that stand in a text: number of the item, place in the normalised text, edits."""
-    text = normalised(text)
-    found = find_short_items(text, items) if items.short else []
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its count, one range after another."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
+def promising_bands(text: str, items: Items) -> Iterator[tuple[int, np.ndarray]]:
+    """Items that share enough q-grams with some band of diagonals, and the first diagonals of these bands.
+
+    Equal q-grams of the text are looked up once, and shared ones counted in parts, so that neither a
+    text nor an item made of one repeated character takes more memory than others.
+    """
     grams = q_grams(text)
     at = np.flatnonzero(items.maybe[grams >> np.uint32(32 - FILTER_BITS)])
-    if len(at) < items.fewest:
-        return found
-    low = np.searchsorted(items.codes, grams[at], "left")
-    count = np.searchsorted(items.codes, grams[at], "right") - low
-    at, low, count = at[count > 0], low[count > 0], count[count > 0]
-    if len(at) < items.fewest:
-        return found
-    within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    entry = np.repeat(low, count) + within
-    item, diagonal = items.item[entry], np.repeat(at, count) - items.place[entry]
-    order = np.lexsort((diagonal, item))
-    item, diagonal = item[order], diagonal[order]
-    bounds = np.flatnonzero(np.diff(item, prepend=-1, append=-1))
-    for start, end in zip(bounds[:-1], bounds[1:]):
-        number = int(item[start])
+    at = at[np.argsort(grams[at], kind="stable")]
+    codes, starts, times = np.unique(grams[at], return_index=True, return_counts=True)
+    low = np.searchsorted(items.codes, codes, "left")
+    count = np.searchsorted(items.codes, codes, "right") - low
+    entry, code = _ranges(low, count), np.repeat(np.arange(len(codes)), count)
+    item = items.item[entry]
+    hits = np.bincount(item, times[code], len(items.texts))
+    chosen = hits[item] >= items.shared[item]
+    entry, code, item = entry[chosen], code[chosen], item[chosen]
+    order = np.argsort(item, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(item[order])) + 1) if len(order) else []:
+        number = int(item[own[0]])
+        length = len(items.texts[number])
+        # Bands of twice the budget's width, each half overlapping the next, hold any region's diagonals.
+        width = edits_allowed(length) + 1
+        bands = np.zeros((len(text) + length) // width + 2, np.int64)
+        parts = np.cumsum(times[code[own]]) // HITS_TOGETHER
+        for part in np.split(own, np.flatnonzero(np.diff(parts)) + 1):
+            repeats = times[code[part]]
+            diagonals = at[_ranges(starts[code[part]], repeats)] - np.repeat(items.place[entry[part]], repeats)
+            bands += np.bincount((diagonals + length) // width, minlength=len(bands))
+        found = np.flatnonzero(bands[:-1] + bands[1:] >= items.shared[number])
+        if len(found):
+            yield number, found * width - length
+
+
+def find_aligned_items(text: str, items: Items) -> Iterator[tuple[int, int, int]]:
+    """The longer items that stand in a stretch of text, each where it takes the fewest edits."""
+    for number, bands in promising_bands(text, items):
         wanted = items.texts[number]
         budget = edits_allowed(len(wanted))
-        # Bands of twice the budget's width, each half overlapping the next, hold any region's diagonals.
-        width = budget + 1
-        band = diagonal[start:end] // width
-        bands, hits = np.unique(np.concatenate([band, band - 1]), return_counts=True)
-        best = None
-        for k in bands[hits >= least_shared(len(wanted))]:
-            first = int(k) * width
+        best, tried = (budget + 1, 0), set()
+        for first in bands.tolist():
             begin = max(0, first - budget)
-            edits = least_edits(wanted, text[begin : first + 2 * width + len(wanted) + budget], budget)
-            if edits <= budget and (best is None or edits < best[2]):
-                best = (number, begin, edits)
-                if not edits:
-                    break
-        if best:
-            found.append(best)
-    return found
+            region = text[begin : first + 2 * (budget + 1) + len(wanted) + budget]
+            if region not in tried:  # repetitive texts offer the same region many times
+                tried.add(region)
+                best = min(best, (least_edits(wanted, region, budget), begin))
+            if not best[0]:
+                break
+        if best[0] <= budget:
+            yield number, best[1], best[0]
+
+
+def find_items(text: str | None, items: Items) -> list[tuple[int, int, int]]:
+    """The items that stand in a text: number of the item, place in the normalised text, edits."""
+    text = normalised(text)
+    best: dict[int, tuple[int, int]] = {}
+    for start in range(0, max(1, len(text) - items.reach), STRETCH):
+        end = start + STRETCH + items.reach
+        found = [(n, start + at, edits) for n, at, edits in find_aligned_items(text[start:end], items)]
+        for number, at, edits in [*found, *find_short_items(text, start, end, items)]:
+            best[number] = min(best.get(number, (edits, at)), (edits, at))
+    return [(number, at, edits) for number, (edits, at) in best.items()]
 
 
 def item_blocks(benchmark: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> Iterator[Items]:
@@ -234,7 +270,7 @@ def item_blocks(benchmark: DataFrame, block_characters: int = BLOCK_CHARACTERS)
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``edits`` for every benchmark item that stands in a document.
 
-    Case and white space are ignored, and one edit in twenty characters.  Items under 24 characters must
+    Case and white space are ignored, and one edit in twenty characters.  Items under 20 characters must
     stand there exactly, between word borders; one that is a common word is thus found wherever that word
     stands.  Null and empty texts hold no items.
     """

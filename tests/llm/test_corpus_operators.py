@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -293,6 +294,53 @@ def test_banded_alignment_matches_full_edit_distance():
         assert decontamination.least_edits(item, region, 4) == min(5, exact(item, region))
 
 
+def fewest_edits(item: str, text: str) -> int:
+    """Edits between ``item`` and the part of ``text`` most like it."""
+    row = [0] * (len(text) + 1)
+    for k, character in enumerate(item, 1):
+        new = [k]
+        for n, other in enumerate(text, 1):
+            new.append(min(row[n] + 1, new[-1] + 1, row[n - 1] + (character != other)))
+        row = new
+    return min(row)
+
+
+@pytest.mark.parametrize("stretch", [1 << 18, 50])
+def test_search_matches_brute_force(monkeypatch, stretch):
+    monkeypatch.setattr(decontamination, "STRETCH", stretch)
+    monkeypatch.setattr(decontamination, "HITS_TOGETHER", 64)
+    rng = random.Random(8)
+    asked = [decontamination.normalised(prose(200 + k, 40)[: rng.randint(20, 46)]) for k in range(30)]
+    asked += [prose(300 + k, 40)[:150].strip() for k in range(5)] + ["q. " + "-" * 60 + " a.", "-" * 45]
+    asked = [text if len(text) >= 20 else text + "x" * 5 for text in asked]
+    items = decontamination.index_items(list(range(len(asked))), asked)
+    found_some = 0
+    for k in range(60):
+        item = rng.choice(asked)
+        copy = list(item)
+        for _ in range(rng.randint(0, len(item) // 20 + 1)):
+            copy[rng.randrange(len(copy))] = rng.choice(["", "z", "yy"])
+        copy = "".join(copy)
+        cut = rng.choice([0, 0, 1, 3, len(copy) // 3, len(copy) // 2])
+        before, after = (prose(400 + k, rng.randint(0, 12)) for _ in range(2))
+        # Also items cut off where the text begins or ends, and long runs of one character.
+        text = rng.choice([copy[cut:] + " " + after, before + " " + copy[: len(copy) - cut], before + copy + after, "-" * 90 + copy])
+        text = decontamination.normalised(text)
+        expected = {n: e for n, wanted in enumerate(asked) if (e := fewest_edits(wanted, text)) <= len(wanted) // 20}
+        assert {n: edits for n, _, edits in decontamination.find_items(text, items)} == expected
+        found_some += bool(expected)
+    assert found_some > 25
+
+
+def test_runs_of_one_character_take_bounded_memory():
+    asked = [f"{prose(k, 3)} {'-' * 80} {prose(k + 50, 3)}" for k in range(50)]
+    items = decontamination.index_items(list(range(50)), asked)
+    tracemalloc.start()
+    assert decontamination.find_items("-" * 300_000 + " " + asked[3], items)[0][0] == 3
+    assert tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+
+
 def test_license_scan_matches_a_plain_reading(docs, no_docs):
     found = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
     for doc_id, text in enumerate(TEXTS):
