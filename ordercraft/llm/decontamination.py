@@ -113,6 +113,7 @@ class Items(NamedTuple):
     place: np.ndarray
     maybe: np.ndarray
     shared: np.ndarray  # q-grams that a region must share with each item
+    fewest: int  # the least of these
     reach: int  # characters that a region of any item may take
     short: dict[str, list[int]]
     short_maybe: dict[int, np.ndarray]
@@ -136,9 +137,10 @@ def index_items(ids: list, texts: list[str]) -> Items:
     maybe = np.zeros(1 << FILTER_BITS, bool)
     maybe[codes >> np.uint32(32 - FILTER_BITS)] = True
     shared = np.array([least_shared(len(text)) for text in texts], np.int64)
+    fewest = min((least_shared(len(text)) for text in texts if len(text) >= CHARACTERS_AN_EDIT), default=1)
     longest = max(map(len, texts), default=0)
     reach = longest + 4 * (edits_allowed(longest) + 1)
-    return Items(ids, texts, codes, item[order], place[order], maybe, shared, reach, short, short_maybe)
+    return Items(ids, texts, codes, item[order], place[order], maybe, shared, fewest, reach, short, short_maybe)
 
 
 def least_edits(item: str, region: str, budget: int) -> int:
@@ -196,6 +198,8 @@ def promising_bands(text: str, items: Items) -> Iterator[tuple[int, np.ndarray]]
     """
     grams = q_grams(text)
     at = np.flatnonzero(items.maybe[grams >> np.uint32(32 - FILTER_BITS)])
+    if len(at) < items.fewest:
+        return
     at = at[np.argsort(grams[at], kind="stable")]
     codes, starts, times = np.unique(grams[at], return_index=True, return_counts=True)
     low = np.searchsorted(items.codes, codes, "left")
@@ -209,14 +213,23 @@ def promising_bands(text: str, items: Items) -> Iterator[tuple[int, np.ndarray]]
     for own in np.split(order, np.flatnonzero(np.diff(item[order])) + 1) if len(order) else []:
         number = int(item[own[0]])
         length = len(items.texts[number])
-        # Bands of twice the budget's width, each half overlapping the next, hold any region's diagonals.
         width = edits_allowed(length) + 1
-        bands = np.zeros((len(text) + length) // width + 2, np.int64)
+        diagonals = np.zeros(-(-(len(text) + length) // width) * width + width, np.int64)
+        # Q-grams that fill a large part of the text are counted for all its places at once.
+        many = times[code[own]] * 8 > len(grams)
+        for k in own[many]:
+            filled = np.zeros(len(grams), bool)
+            filled[at[starts[code[k]] :][: times[code[k]]]] = True
+            first = length - items.place[entry[k]]
+            diagonals[first : first + len(grams)] += filled
+        own = own[~many]
         parts = np.cumsum(times[code[own]]) // HITS_TOGETHER
         for part in np.split(own, np.flatnonzero(np.diff(parts)) + 1):
             repeats = times[code[part]]
-            diagonals = at[_ranges(starts[code[part]], repeats)] - np.repeat(items.place[entry[part]], repeats)
-            bands += np.bincount((diagonals + length) // width, minlength=len(bands))
+            found = at[_ranges(starts[code[part]], repeats)] - np.repeat(items.place[entry[part]], repeats)
+            diagonals += np.bincount(found + length, minlength=len(diagonals))
+        # Bands of twice the budget's width, each half overlapping the next, hold any region's diagonals.
+        bands = diagonals.reshape(-1, width).sum(1)
         found = np.flatnonzero(bands[:-1] + bands[1:] >= items.shared[number])
         if len(found):
             yield number, found * width - length

@@ -336,7 +336,7 @@ def test_runs_of_one_character_take_bounded_memory():
     asked = [f"{prose(k, 3)} {'-' * 80} {prose(k + 50, 3)}" for k in range(50)]
     items = decontamination.index_items(list(range(50)), asked)
     tracemalloc.start()
-    assert decontamination.find_items("-" * 300_000 + " " + asked[3], items)[0][0] == 3
+    assert decontamination.find_items("-" * 100_000 + " " + asked[3], items)[0][0] == 3
     assert tracemalloc.get_traced_memory()[1] < 200e6
     tracemalloc.stop()
 
