@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordercraft", description="Run an order feed job.")
     sub = parser.add_subparsers(dest="job", required=True)
 
-    _job(sub, "clean-orders", "feed files to the 20-column order table (CSV, replaces output)", "feed", "output", header=True)
+    _job(sub, "clean-orders", "feed files to the 20-column order table (CSV)", "feed", "output", header=True)
     sales = _job(
         sub, "clean-product-sales", "feed files to the product sales table (CSV, fails if present)", "feed", "output", header=True
     )

@@ -16,6 +16,26 @@ from pyspark.sql import functions as F
 
 from ordercraft.session import reliable_checkpoint
 
+# Rows that callers of `number_in_ranges` should put in one range at most.
+ROWS_IN_RANGE = 65_536
+
+
+def number_in_ranges(df: DataFrame, row_range: Column, order_by: Sequence[str | Column], id_col: str = "id", start: int = 1) -> DataFrame:
+    """Add ``id_col`` numbering rows ``start, start + 1, ...`` by ``row_range``, then ``order_by``, with no gaps.
+
+    Nothing is computed before the plan runs and nothing is written.  ``row_range`` splits the rows
+    into ranges of at most some ``ROWS_IN_RANGE`` rows, each numbered in one task; the sizes of all
+    ranges are broadcast (16 bytes each).  The order key must be unique within a range.
+    """
+    ranged = df.withColumn("_range", row_range)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = sizes.select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    nth = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
+    numbered = ranged.withColumn("_nth", nth).join(F.broadcast(offsets), "_range")
+    return numbered.withColumn(id_col, F.col("_offset") + F.col("_nth") + (start - 1)).drop("_range", "_offset", "_nth")
+
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
 
 

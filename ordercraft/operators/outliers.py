@@ -93,7 +93,9 @@ def clip_bounds_until_stable(df: DataFrame, column: str, k: float = 3.0) -> tupl
     bounds, so a round is one aggregation over the table of distinct values
     and their row counts.  That table is checkpointed once (it is no larger
     than the number of distinct values); each round then runs one small job
-    returning a few sums, from which the driver derives the next bounds.
+    returning a few sums, from which the driver derives the next bounds.  The first
+    round takes its bounds from :func:`sigma_bounds`, so it keeps what
+    :func:`drop_sigma_outliers` keeps, to the last digit.
     """
     values = reliable_checkpoint(df.groupBy(column).agg(F.count(F.lit(1)).alias("_rows")))
     x = F.col(column)
@@ -106,8 +108,12 @@ def clip_bounds_until_stable(df: DataFrame, column: str, k: float = 3.0) -> tupl
         if n == previous or n < 2:
             # The last round removed nothing, or too few rows remain for a deviation.
             break
-        sd = math.sqrt(squares / (n - 1))
-        new_lower, new_upper = mean - k * sd, mean + k * sd
+        if lower is None:
+            bounds = sigma_bounds(df, [column], k).first()
+            new_lower, new_upper = bounds[f"{column}_lower"], bounds[f"{column}_upper"]
+        else:
+            sd = math.sqrt(squares / (n - 1))
+            new_lower, new_upper = mean - k * sd, mean + k * sd
         # Rows kept so far lie within the earlier bounds, so the kept interval is the intersection.
         if lower is not None:
             new_lower, new_upper = max(lower, new_lower), min(upper, new_upper)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.functions.draws import uniform_int
-from ordercraft.operators.dense_ids import assign_dense_ids
+from ordercraft.operators.dense_ids import ROWS_IN_RANGE, assign_dense_ids, number_in_ranges
 from ordercraft.plans.tables import read_table
 
 # Conversion rate from the scrape's currency to the order currency.
@@ -78,25 +78,30 @@ def write_priced_catalogue(catalogue: DataFrame, products_path: str, unpriced_pa
     unpriced_listings(catalogue).write.parquet(unpriced_path)
 
 
-def draw_products(products: DataFrame, n: int, seed: int) -> DataFrame:
-    """Exactly ``n`` products drawn uniformly and independently, with replacement, as ``idx 0 .. n-1``.
+# Up to this many draws (20 bytes each) are broadcast to the catalogue.
+BROADCAST_DRAWS = 1_000_000
 
-    ``products`` must be numbered ``1 .. P`` in ``product_id``.  Each draw picks
-    a number from a hash of its index; the draws are then joined to the
-    products, so the work is one join of ``n`` draws with the catalogue.
+
+def build_products(catalogue: DataFrame, n: int = 1000, seed: int = 0) -> DataFrame:
+    """Exactly ``n`` priced products drawn uniformly and independently, with replacement, as ``idx 0 .. n-1``.
+
+    ``product_id`` is the number that :func:`price_catalogue` gives the product.  Only row numbers of the
+    catalogue are shuffled; names are read for the drawn rows alone.
     """
-    spark = products.sparkSession
-    count = products.agg(F.count(F.lit(1))).scalar()
-    draws = spark.range(n).select(
+    priced = _priced(catalogue).filter(F.col("price").isNotNull())
+    rows = priced.select("catalogue_row")
+    numbered = number_in_ranges(rows, F.floor(F.col("catalogue_row") / ROWS_IN_RANGE), ["catalogue_row"], id_col="product_id")
+    count = rows.agg(F.count(F.lit(1))).scalar()
+    draws = catalogue.sparkSession.range(n).select(
         F.col("id").cast("int").alias("idx"),
         (uniform_int(seed, "product", count, F.col("id")) + 1).alias("product_id"),
     )
-    return draws.join(products, "product_id").select("idx", "product_name", "product_category", "product_id", "price")
 
+    def few(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if n <= BROADCAST_DRAWS else df
 
-def build_products(catalogue: DataFrame, n: int = 1000, seed: int = 0) -> DataFrame:
-    """A priced, numbered product list from the catalogue scrape, sampled to exactly ``n`` rows."""
-    return draw_products(price_catalogue(catalogue), n, seed)
+    drawn = numbered.join(few(draws), "product_id")
+    return priced.join(few(drawn), "catalogue_row").select("idx", "product_name", "product_category", "product_id", "price")
 
 
 def build_products_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

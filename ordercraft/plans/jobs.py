@@ -12,13 +12,13 @@ import datetime as dt
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.plans.catalogue import build_products, write_priced_catalogue
+from ordercraft.plans.catalogue import write_priced_catalogue
 from ordercraft.plans.lines import rejected_lines, repair_order_lines
 from ordercraft.plans.orders import clean_orders
 from ordercraft.plans.outliers import clean_product_sales_no_outliers
 from ordercraft.plans.product_sales import clean_product_sales, sales_reports
 from ordercraft.plans.quality import rejected_orders
-from ordercraft.plans.synthetic import DEFAULT_SEED, build_cities, build_customers, generate_orders
+from ordercraft.plans.synthetic import DEFAULT_SEED, generate_orders_from_lists
 from ordercraft.sources.feeds import read_csv_columns, read_csv_inferred, read_lines, read_numbered_lines, read_order_feed
 from ordercraft.sources.folders import exists
 from ordercraft.sources.sinks import write_csv, write_lines, write_table
@@ -100,12 +100,6 @@ def run_generate_orders(
     cities = read_csv_columns(spark, cities_path, {0: "city", 4: "country", 9: "population"})
     catalogue = read_csv_columns(spark, catalogue_path, {1: "name", 2: "main_category", 9: "actual_price"})
     catalogue = catalogue.withColumn("catalogue_row", F.monotonically_increasing_id())
-    generated = generate_orders(
-        build_customers(given_names, surnames, seed=seed),
-        build_products(catalogue, seed=seed),
-        build_cities(cities),
-        orders,
-        end=end,
-        seed=seed,
-    )
-    write_csv(generated, output_path, header=True)
+    generated = generate_orders_from_lists(given_names, surnames, catalogue, cities, orders, end=end, seed=seed)
+    # The header of delivered order files ends with this name.
+    write_csv(generated.withColumnRenamed("failure_reason", "failure reason"), output_path, header=True)

@@ -76,13 +76,18 @@ def sales_reports(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     return by_category, by_country
 
 
-# The sales report in Spark SQL over a view of the cleaned product sales.
+# The sales report in Spark SQL over a view of the cleaned product sales; money is added as in `functions.money`.
 SALES_REPORT_SPARK_SQL = """
-SELECT product_category AS Category, {extra}
-       CAST(ROUND(SUM(TRY_CAST(price AS DECIMAL(38,6))), 2) AS DOUBLE) AS Sales,
-       COUNT(order_id) AS Units_Sold
-FROM product_sales
-GROUP BY product_category{group_extra}
+WITH totals AS (
+  SELECT product_category AS Category, {extra}
+         ROUND(SUM(CASE WHEN ABS(price) < 1e12 THEN TRY_CAST(price AS DECIMAL(27,15)) END), 2) AS exact,
+         SUM(CASE WHEN ABS(price) >= 1e12 AND ABS(price) < DOUBLE('Infinity') THEN price END) AS large,
+         COUNT(order_id) AS Units_Sold
+  FROM product_sales
+  GROUP BY product_category{group_extra})
+SELECT Category, {extra}
+       CASE WHEN large IS NULL THEN DOUBLE(exact) ELSE COALESCE(DOUBLE(exact), 0) + large END AS Sales, Units_Sold
+FROM totals
 """
 
 

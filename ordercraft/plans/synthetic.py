@@ -26,7 +26,7 @@ from ordercraft.functions.draws import (
     uniform_int,
     uniform_int_of,
 )
-from ordercraft.operators.dense_ids import assign_dense_ids
+from ordercraft.operators.dense_ids import number_in_ranges
 from ordercraft.operators.dimensions import join_dimension, top_k
 from ordercraft.operators.faults import corrupt_cells
 from ordercraft.plans.catalogue import build_products
@@ -60,10 +60,16 @@ FIRST_ORDER_DAY = dt.date(2022, 1, 1)
 
 DEFAULT_SEED = 42
 
+# Name lists are numbered in this many parts.
+NAME_RANGES = 64
+# Lists known to have at most this many rows of a few short fields are broadcast unmeasured.
+BROADCAST_LIST_ROWS = 100_000
+
 
 def _numbered_names(names: DataFrame) -> DataFrame:
-    """Every row of a name list, header row included, numbered 0 .. n-1 by rank text."""
-    return assign_dense_ids(names.select("name_rank", "name"), ["name_rank"], id_col="pos", start=0)
+    """Every row of a name list, header row included, numbered 0 .. n-1 in a fixed order."""
+    some = F.pmod(F.xxhash64("name_rank"), F.lit(NAME_RANGES))
+    return number_in_ranges(names.select("name_rank", "name"), some, ["name_rank", "name"], id_col="pos", start=0)
 
 
 def build_customers(given_names: DataFrame, surnames: DataFrame, n: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -131,6 +137,13 @@ def build_cities_by_number_from_tables(spark: SparkSession, tables_dir: str) ->
     return build_cities_by_number(read_table(spark, tables_dir, "world_cities"))
 
 
+def _joined_list(orders: DataFrame, items: DataFrame, on: str, rows: int | None) -> DataFrame:
+    """``orders`` with the row of ``items`` each of them picked; ``rows`` is the size of the list if known."""
+    if rows is not None and rows <= BROADCAST_LIST_ROWS:
+        return orders.join(F.broadcast(items), on)
+    return join_dimension(orders, items, on)
+
+
 def generate_orders(
     customers: DataFrame,
     products: DataFrame,
@@ -141,23 +154,32 @@ def generate_orders(
     start: dt.date = FIRST_ORDER_DAY,
     seed: int = DEFAULT_SEED,
     corrupt_percent: int = 5,
+    customer_count: int | None = None,
+    product_count: int | None = None,
+    city_count: int | None = None,
 ) -> DataFrame:
     """``n`` order records in feed order, all fields as text, with faults injected.
 
-    ``customers``, ``products`` and ``cities`` carry a 0-based ``idx``.  Each is
-    computed once, into the checkpoint folder, and broadcast only when its
-    measured size fits the broadcast threshold.
+    ``customers``, ``products`` and ``cities`` carry a 0-based ``idx``.  A list of known size
+    (``customer_count``, ...) is joined as it is, by broadcast if short.  Any other is first computed
+    into the checkpoint folder, counted, and broadcast only when its measured size fits the threshold.
     One payment in twenty fails and gets a uniformly drawn reason; the others
     succeed with no reason.  Dates are uniform from ``start`` to ``end``, both
     included.  Then about ``corrupt_percent`` % of rows get one corrupted field.
     """
     spark = customers.sparkSession
-    cust = reliable_checkpoint(customers.select(F.col("idx").alias("customer_idx"), "customer_id", "customer_name"))
-    prod = reliable_checkpoint(
-        products.select(F.col("idx").alias("product_idx"), "product_id", "product_name", "product_category", "price")
-    )
-    city = reliable_checkpoint(cities.select(F.col("idx").alias("city_idx"), "city", "country"))
-    customer_count, product_count, city_count = cust.count(), prod.count(), city.count()
+    lists = {
+        "customer_idx": (customers.select(F.col("idx").alias("customer_idx"), "customer_id", "customer_name"), customer_count),
+        "product_idx": (
+            products.select(F.col("idx").alias("product_idx"), "product_id", "product_name", "product_category", "price"),
+            product_count,
+        ),
+        "city_idx": (cities.select(F.col("idx").alias("city_idx"), "city", "country"), city_count),
+    }
+    for key, (items, rows) in lists.items():
+        if rows is None:
+            lists[key] = reliable_checkpoint(items), None
+    customer_count, product_count, city_count = (items.count() if rows is None else rows for items, rows in lists.values())
     days = (end - start).days + 1
     # Every draw of an order, named; computed once per row into one array column.
     names = (
@@ -190,13 +212,41 @@ def generate_orders(
         F.when(failed, F.lit("N")).otherwise(F.lit("Y")).alias("payment_txn_success"),
         F.when(failed, choice_of(h("reason"), FAILURE_REASONS)).alias("failure_reason"),
     )
-    joined = join_dimension(base, cust, "customer_idx")
-    joined = join_dimension(joined, prod, "product_idx")
-    joined = join_dimension(joined, city, "city_idx")
+    joined = base
+    for key, (items, rows) in lists.items():
+        joined = _joined_list(joined, items, key, rows)
     rows = joined.select("order_no", *[F.col(f).cast("string").alias(f) for f in ORDER_FIELDS])
     return corrupt_cells(rows, ORDER_FIELDS, [F.col("order_no")], seed, corrupt_percent).select(*ORDER_FIELDS)
 
 
+def generate_orders_from_lists(
+    given_names: DataFrame,
+    surnames: DataFrame,
+    catalogue: DataFrame,
+    world_cities: DataFrame,
+    n: int,
+    *,
+    end: dt.date,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """``n`` orders from 1,000 customers, 1,000 sampled products and the 100 largest cities.
+
+    The only list that can be shorter is that of the cities, and counting it is all that runs before the plan.
+    """
+    cities = build_cities(world_cities, k=100)
+    return generate_orders(
+        build_customers(given_names, surnames, n=1000, seed=seed),
+        build_products(catalogue, n=1000, seed=seed),
+        cities,
+        n,
+        end=end,
+        seed=seed,
+        customer_count=1000,
+        product_count=1000,
+        city_count=cities.count(),
+    )
+
+
 # Orders generated per catalogue listing when the order count follows the catalogue's size.
 ORDERS_PER_LISTING = 3
 # Last day of generated order dates for the table-driven run.
@@ -208,12 +258,11 @@ def generate_orders_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
 
     The order count grows with the catalogue: three orders per listing.
     """
-    catalogue = read_table(spark, tables_dir, "product_catalogue")
-    customers = build_customers(read_table(spark, tables_dir, "given_names"), read_table(spark, tables_dir, "surnames"))
-    products = build_products(catalogue, n=1000, seed=DEFAULT_SEED)
-    cities = build_cities(read_table(spark, tables_dir, "world_cities"), k=100)
+    given_names, surnames, catalogue, cities = (
+        read_table(spark, tables_dir, name) for name in ("given_names", "surnames", "product_catalogue", "world_cities")
+    )
     n = ORDERS_PER_LISTING * catalogue.count()
-    return generate_orders(customers, products, cities, n, end=LAST_ORDER_DAY)
+    return generate_orders_from_lists(given_names, surnames, catalogue, cities, n, end=LAST_ORDER_DAY)
 
 
 def corrupt_order_cells(orders: DataFrame, keys: list, seed: int = DEFAULT_SEED, percent: int = 5) -> DataFrame:

@@ -61,6 +61,16 @@ def test_sales_report_sql_equals_dataframe_form(spark, tables):
         assert a == b
 
 
+def test_sales_report_sql_adds_odd_prices_like_the_dataframe_form(spark):
+    prices = {"tiny": [0.0024996, 0.0024996], "large": [3e13, 0.015, float("nan")], "none": [float("inf"), None], "half": [0.005, 1.0]}
+    rows = [(k, kind, "Peru", price) for k, (kind, price) in enumerate((kind, p) for kind, ps_ in prices.items() for p in ps_)]
+    sales = spark.createDataFrame(rows, "order_id int, product_category string, country string, price double")
+    for by_country in (False, True):
+        a = sorted(map(tuple, ps.sales_report_sql(sales, by_country).collect()))
+        assert a == sorted(map(tuple, ps.sales_report(sales, by_country).collect()))
+    assert ("tiny", "Peru", 0.0, 2) in a
+
+
 def test_read_csv_columns_by_position(spark, tmp_path):
     # A made-up city list; the header line is read as data.
     path = tmp_path / "cities.csv"

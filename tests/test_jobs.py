@@ -169,7 +169,7 @@ def test_command_line_generates_orders_from_csv_lists(spark, tmp_path):
     out = str(tmp_path / "orders")
     assert main(["generate-orders", *lists, out, "--orders", "500", "--end", "2024-01-31"]) == 0
     orders = spark.read.csv(out, header=True)
-    assert orders.columns == list(ORDER_FIELDS) and orders.count() == 500
+    assert orders.columns == [*ORDER_FIELDS[:-1], "failure reason"] and orders.count() == 500
     found = orders.groupBy("product_name", "price").count().orderBy(F.desc("count")).first()
     assert (found.product_name, found.price) == ("Chair", "12.0")
     assert {"Lima", "Oslo"} <= {r.city for r in orders.select("city").distinct().collect()}

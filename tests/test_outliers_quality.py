@@ -82,3 +82,10 @@ def test_clip_until_stable_small_cases(spark):
     assert got == _clip_brute_force(values)
     one = spark.createDataFrame([(3.0,)], "price double")
     assert [r.price for r in sigma_clip_until_stable(one, "price").collect()] == [3.0]
+
+
+def test_first_clipping_round_keeps_what_the_filter_keeps(spark):
+    # The largest of these lies on the bound itself, where the last digit decides.
+    prices = [p / 100 for p in (3, -2, 2, -2, 0, 2, -1, 5, 6, 3, 4, 28)]
+    df = spark.createDataFrame([(p,) for p in prices], "price double")
+    assert drop_sigma_outliers(df, ["price"]).count() == sigma_clip_until_stable(df, "price").count() == 12

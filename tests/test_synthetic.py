@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ordercraft.operators.dense_ids import assign_dense_ids
+from ordercraft.operators.dense_ids import assign_dense_ids, number_in_ranges
 from ordercraft.operators.faults import corrupt_cells
 from ordercraft.plans import catalogue as cat
 from ordercraft.plans import synthetic as syn
@@ -172,3 +172,24 @@ def test_truncated_normal_matches_redrawing(spark):
     for value, lo, hi in [(0, -1, 1), (500, 500, 501), (999, 999, 1000)]:
         expected = (dist.cdf(hi) - dist.cdf(lo)) / mass * n
         assert abs(counts.get(value, 0) - expected) < 5 * expected**0.5 + 5, (value, counts.get(value), expected)
+
+
+def test_orders_from_lists_measure_no_list_and_write_nothing(spark, tables, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a list of known size was measured or written")
+
+    monkeypatch.setattr("ordercraft.operators.dimensions.measured_bytes", refuse)
+    monkeypatch.setattr("ordercraft.plans.synthetic.reliable_checkpoint", refuse)
+    monkeypatch.setattr("ordercraft.operators.dense_ids.reliable_checkpoint", refuse)
+    lists = [spark.read.parquet(f"{tables}/{name}.parquet") for name in ("given_names", "surnames", "product_catalogue", "world_cities")]
+    rows = syn.generate_orders_from_lists(*lists, 3000, end=dt.date(2024, 1, 31)).collect()
+    assert len(rows) == 3000
+    customers = {(r.customer_id, r.customer_name) for r in rows if r.customer_id and r.customer_name and "CORRUPTED" not in tuple(r)}
+    assert 500 < len(customers) <= 1000 and len(dict(customers)) == len(customers)
+
+
+@pytest.mark.parametrize("rows", [0, 1, 500])
+def test_numbers_in_ranges_have_no_gaps(spark, rows):
+    df = spark.range(rows).select((F.col("id") * 37 - 999).alias("key"))
+    numbered = number_in_ranges(df.repartition(4), F.floor(F.col("key") / 100), ["key"], start=5)
+    assert [r.id for r in numbered.orderBy("key").collect()] == list(range(5, 5 + rows))
