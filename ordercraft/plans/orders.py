@@ -142,18 +142,18 @@ def failure_reason_counts_from_tables(spark: SparkSession, tables_dir: str) -> D
 # Reference SQL for the jobs above, over DuckDB views named like the tables.
 CLEAN_ORDERS_REFERENCE_SQL = CLEAN_ORDERS_SQL
 
-_REVENUE_SQL = (
+REVENUE_SQL = (
     f"CAST(ROUND(COALESCE(SUM(CAST(qty AS DECIMAL(10,0)) * "
     f"CASE WHEN isnan(price) THEN NULL ELSE CAST(price AS {MONEY_SQL_TYPE}) END), 0), 2) AS DOUBLE)"
 )
 
 DAILY_SALES_SQL = (
-    f"SELECT date, COUNT(*) AS orders, CAST(SUM(qty) AS BIGINT) AS units, {_REVENUE_SQL} AS revenue "
+    f"SELECT date, COUNT(*) AS orders, CAST(SUM(qty) AS BIGINT) AS units, {REVENUE_SQL} AS revenue "
     f"FROM ({CLEAN_ORDERS_SQL}) o GROUP BY date"
 )
 
 SALES_BY_CUSTOMER_SQL = (
-    f"SELECT customer_id, COUNT(*) AS orders, CAST(SUM(qty) AS BIGINT) AS units, {_REVENUE_SQL} AS revenue "
+    f"SELECT customer_id, COUNT(*) AS orders, CAST(SUM(qty) AS BIGINT) AS units, {REVENUE_SQL} AS revenue "
     f"FROM ({CLEAN_ORDERS_SQL}) o GROUP BY customer_id"
 )
 
