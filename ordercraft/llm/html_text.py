@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,9 +29,13 @@ TAG = re.compile(
 )
 ATTRIBUTE = re.compile(rf"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+({VALUE}))?+")
 SPACE = re.compile(r"[ \t\n\r\f]+")
-HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
-CSS_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)", re.I)
+CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+CSS_BRACE = re.compile(r"([^{}]*)([{}])")
 CSS_SELECTOR = re.compile(r"[a-z][a-z0-9]*|[.#][\w-]+", re.I)
+MEDIA_WIDTH = re.compile(r"(min|max)-width\s*:\s*([0-9.]+)(px|r?em)?")
+# Pages are read as on a screen of this width.
+SCREEN_PIXELS = 1280
 
 VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("script style textarea title xmp iframe noembed noframes".split())
@@ -63,12 +69,35 @@ IMPLIED_ENDS = {
 CLOSES_PARAGRAPH = frozenset(GAPS) - {"body", "html", "tr", "option", "legend"}
 PARAGRAPH = ({"p"}, {"td", "th", "caption", "button", "table", "object"})
 
-# Deeper lists and tables are shown without further indenting or aligning.
+# The most columns and rows that HTML lets a cell span.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
+
+# Deeper lists and tables are shown without further indenting or aligning, their cells a blank apart.
 MAX_DEPTH = 12
 # Cells wider than this do not widen their column.
 MAX_COLUMN = 40
 
 
+def hides(declarations: str) -> dict[str, bool]:
+    """For ``display`` and ``visibility``, if declared: whether the last declaration hides an element."""
+    return {name.lower(): value.lower() in ("none", "hidden", "collapse") for name, value in DECLARATION.findall(declarations)}
+
+
+def shown_on_screen(group: str) -> bool:
+    """Whether the rules inside ``@media ... {`` or a like group hold for a normal screen."""
+    kind, _, conditions = group.lower().partition(" ")
+    if kind != "@media":
+        return kind in ("@supports", "@layer", "@container")
+
+    def holds(query: str) -> bool:
+        if re.search(r"\b(?:not|print|speech)\b", query):
+            return False
+        widths = [(bound, float(n.strip(".") or 0) * (1 if unit in ("", "px") else 16)) for bound, n, unit in MEDIA_WIDTH.findall(query)]
+        return all(SCREEN_PIXELS >= width if bound == "min" else SCREEN_PIXELS <= width for bound, width in widths)
+
+    return any(map(holds, conditions.split(",")))
+
+
 class Box:
     """Text under layout: strings that flow, numbers that ask for free lines, and tuples of finished lines."""
 
@@ -108,7 +137,7 @@ class Box:
 
 
 class Element:
-    __slots__ = ("name", "box", "hidden", "pre", "count", "rows", "depth", "closed_details", "svg", "label")
+    __slots__ = ("name", "box", "hidden", "pre", "count", "rows", "depth", "closed_details", "svg", "label", "unseen", "span", "taken")
 
     def __init__(self, name: str, parent: Element | None):
         self.name = name
@@ -116,26 +145,37 @@ class Element:
         self.hidden = bool(parent and (parent.hidden or parent.closed_details and name != "summary"))
         self.pre = bool(parent and parent.pre)
         self.count: int | None = None
-        self.rows: list[list[str]] | None = None
+        self.unseen = bool(parent and parent.unseen)  # takes room, but its text does not show
+        self.span = (1, 1)  # columns and rows of a cell
+        self.rows: list[list[tuple[int, int, str]]] | None = None  # first column, column after the last, text
+        self.taken: dict[int, int] = {}  # columns that a cell from above fills, up to which row
         self.depth = parent.depth if parent else 0
         self.closed_details = False
         self.svg = name == "svg" or bool(parent and parent.svg and name != "foreignobject")
         self.label = self.svg and name != "svg" and (name == "text" or parent.label)
 
 
-def aligned(rows: list[list[str]]) -> tuple[str, ...]:
+def aligned(rows: list[list[tuple[int, int, str]]]) -> tuple[str, ...]:
     """The lines of a table, its columns aligned two spaces apart."""
-    split = [[cell.split("\n") for cell in row] for row in rows]
-    widths: list[int] = []
-    for row in split:
-        widths += [0] * (len(row) - len(widths))
-        for k, cell in enumerate(row):
-            widths[k] = max(widths[k], min(MAX_COLUMN, max(map(len, cell))))
+    # Only columns in which some cell begins matter.
+    columns = sorted({first for row in rows for first, _, _ in row})
+    split = [[(bisect_left(columns, first), bisect_left(columns, end), text.split("\n")) for first, end, text in row] for row in rows]
+    widths = [0] * len(columns)
+    # Cells that span columns come last and widen the last of these only where needed.
+    for first, end, cell in sorted((c for row in split for c in row), key=lambda c: c[1] - c[0]):
+        wanted = min(MAX_COLUMN, max(map(len, cell))) - sum(widths[first : end - 1]) - 2 * (end - 1 - first)
+        widths[end - 1] = max(widths[end - 1], wanted)
+    places = [0]
+    for width in widths:
+        places.append(places[-1] + width + 2)
     lines = []
     for row in split:
-        for n in range(max(map(len, row), default=0)):
-            cells = [(cell[n] if n < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
-            lines.append("  ".join(cells).rstrip(" "))
+        for n in range(max((len(cell) for _, _, cell in row), default=0)):
+            line = ""
+            for first, _, cell in row:
+                if n < len(cell) and cell[n]:
+                    line = (line + "  " if line else "").ljust(places[first]) + cell[n]
+            lines.append(line.rstrip(" "))
     return tuple(lines)
 
 
@@ -144,7 +184,31 @@ class Page:
 
     def __init__(self):
         self.open = [Element("html", None)]
-        self.hiding: set[str] = set()
+        self.names: Counter[str] = Counter()  # of the open elements
+        self.rules: dict[str, dict[str, bool]] = {}  # what hides or shows, by selector, the latest last
+
+    def read_styles(self, css: str) -> None:
+        """Remember which simple selectors hide or show elements on a normal screen."""
+        groups: list[str] = []
+        for text, brace in CSS_BRACE.findall(CSS_COMMENT.sub(" ", css)):
+            if brace == "{":
+                groups.append(text.rsplit(";", 1)[-1].strip())
+            elif groups:
+                selectors = groups.pop()
+                if (found := hides(text)) and selectors[:1] != "@" and all(map(shown_on_screen, groups)):
+                    for selector in filter(CSS_SELECTOR.fullmatch, map(str.strip, selectors.split(","))):
+                        self.rules[selector] = self.rules.pop(selector, {}) | found
+
+    def visibility(self, name: str, attributes: dict[str, str], svg: bool) -> dict[str, bool]:
+        """Whether ``display`` and ``visibility`` hide an element: an id outranks a class, a class a tag name."""
+        found = {"display": True} if "hidden" in attributes else {}
+        if svg:
+            found |= hides(";".join(f"{key}:{attributes[key]}" for key in ("display", "visibility") if key in attributes))
+        if self.rules:
+            own = {name, "#" + attributes.get("id", ""), *("." + c for c in attributes.get("class", "").split())}
+            for selector in sorted((r for r in self.rules if r in own), key=lambda r: (r[0] == "#") * 2 + (r[0] == ".")):
+                found |= self.rules[selector]
+        return found | hides(attributes.get("style", ""))
 
     def start(self, name: str, raw_attributes: str) -> None:
         if self.open[-1].name == "head" and name not in IN_HEAD:
@@ -157,31 +221,27 @@ class Page:
         if raw_attributes and not raw_attributes.isspace():
             for key, value in ATTRIBUTE.findall(raw_attributes):
                 attributes.setdefault(key.lower(), html.unescape(value[1:-1] if value[:1] in ('"', "'") else value))
-        if name in NEVER_SHOWN or "hidden" in attributes or HIDING.search(attributes.get("style", "")):
-            element.hidden = True
-        elif element.svg and (name in SVG_NEVER_SHOWN or attributes.get("display") == "none" or attributes.get("visibility") == "hidden"):
-            element.hidden = True
-        elif name == "dialog" and "open" not in attributes:
-            element.hidden = True
-        elif self.hiding:
-            selectors = {name, "#" + attributes.get("id", ""), *("." + c for c in attributes.get("class", "").split())}
-            element.hidden |= not selectors.isdisjoint(self.hiding)
+        found = self.visibility(name, attributes, element.svg) if attributes or self.rules else {}
+        element.unseen = found.get("visibility", element.unseen)
+        element.hidden |= name in NEVER_SHOWN or found.get("display", False) or element.svg and name in SVG_NEVER_SHOWN
+        element.hidden |= name == "dialog" and "open" not in attributes
         element.closed_details = name == "details" and "open" not in attributes
         if not element.hidden:
             self.begin_layout(element, attributes)
         if name not in VOID and not (element.svg and raw_attributes.endswith("/")):
             self.open.append(element)
+            self.names[name] += 1
 
     def begin_layout(self, element: Element, attributes: dict[str, str]) -> None:
         name = element.name
         if name == "br":
             element.box.parts.append("\n" if element.pre else 1)
-        elif name == "input" and attributes.get("type", "text").lower() not in WORDLESS_INPUTS:
+        elif name == "input" and not element.unseen and attributes.get("type", "text").lower() not in WORDLESS_INPUTS:
             element.box.parts.append(f" {attributes.get('value', '')} ")
         elif element.svg and (name == "text" or name == "tspan" and "x" in attributes):
             element.box.parts.append(1)
         if name in GAPS:
-            nested = name in ("ul", "ol", "menu") and any(e.name == "li" for e in self.open)
+            nested = name in ("ul", "ol", "menu") and self.names["li"] > 0
             element.box.parts.append(1 if nested else GAPS[name])
         if name in ("ul", "ol", "menu"):
             first = attributes.get("start", "1")
@@ -190,6 +250,12 @@ class Page:
             element.rows = []
         elif name == "tr" and (table := self.enclosing("table")):
             table.rows.append([])
+        if name in ("td", "th"):
+            spans = [attributes.get(key, "1") for key in ("colspan", "rowspan")]
+            columns, rows = (int(n) if re.fullmatch("[0-9]{1,9}", n) else 1 for n in spans)
+            element.span = min(columns or 1, MOST_COLUMNS), min(rows or MOST_ROWS, MOST_ROWS)
+            if element.depth >= MAX_DEPTH:
+                element.box.parts.append(" ")
         if name in ("li", "td", "th", "pre") and element.depth < MAX_DEPTH:
             if name == "li" or name == "pre" or (table := self.enclosing("table")):
                 element.box = Box()
@@ -201,6 +267,8 @@ class Page:
 
     def end_implied(self, ended: set[str], bounds: set[str]) -> None:
         last = None
+        if not any(self.names[name] for name in ended):
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].name in ended:
                 last = k
@@ -210,6 +278,8 @@ class Page:
             self.close()
 
     def end(self, name: str) -> None:
+        if not self.names[name]:
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].name == name:
                 while len(self.open) > k:
@@ -220,6 +290,7 @@ class Page:
 
     def close(self) -> None:
         element = self.open.pop()
+        self.names[element.name] -= 1
         parent = self.open[-1]
         if element.hidden:
             return
@@ -230,7 +301,7 @@ class Page:
         if element.svg and element.name == "text":
             parent.box.parts.append(1)
         if element.name in GAPS:
-            nested = element.name in ("ul", "ol", "menu") and any(e.name == "li" for e in self.open)
+            nested = element.name in ("ul", "ol", "menu") and self.names["li"] > 0
             parent.box.parts.append(1 if nested else GAPS[element.name])
 
     def place(self, element: Element, parent: Element) -> None:
@@ -244,7 +315,14 @@ class Page:
             table = self.enclosing("table")
             if not table.rows:
                 table.rows.append([])
-            table.rows[-1].append(text)
+            row, number = table.rows[-1], len(table.rows)
+            first = row[-1][1] if row else 0
+            while table.taken.get(first, 0) >= number:
+                first += 1
+            columns, rows = element.span
+            row.append((first, first + columns, text))
+            if rows > 1:
+                table.taken.update(dict.fromkeys(range(first, first + columns), number + rows - 1))
         elif text:
             around = next((e for e in reversed(self.open) if e.name in ("ul", "ol", "menu")), None)
             mark = "- "
@@ -257,7 +335,7 @@ class Page:
         if self.open[-1].name == "head" and SPACE.sub("", text):
             self.close()
         top = self.open[-1]
-        if text and not (top.hidden or top.closed_details or top.svg and not top.label):
+        if text and not (top.hidden or top.unseen or top.closed_details or top.svg and not top.label):
             top.box.parts.append(html.unescape(text) if "&" in text else text)
 
 
@@ -274,7 +352,7 @@ def visible_text(source: str | None) -> str:
             continue
         if match["end"]:
             if name in ("p", "br"):
-                page.write("") if any(e.name == name for e in page.open) else page.start("br", "")
+                page.write("") if page.names[name] else page.start("br", "")
             page.end(name)
             continue
         page.start(name, match["attrs"])
@@ -282,9 +360,7 @@ def visible_text(source: str | None) -> str:
             closing = re.compile(f"</{name}", re.I).search(source, at)
             stop = closing.start() if closing else len(source)
             if name == "style":
-                for selectors, rules in CSS_RULE.findall(source[at:stop]):
-                    if HIDING.search(rules):
-                        page.hiding.update(s for s in map(str.strip, selectors.split(",")) if CSS_SELECTOR.fullmatch(s))
+                page.read_styles(source[at:stop])
             else:
                 page.write(source[at:stop])
             at = stop

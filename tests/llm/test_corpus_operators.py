@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import tracemalloc
 import zlib
 from collections import Counter
@@ -182,6 +183,50 @@ def test_page_text_shows_drawing_labels_and_input_values():
     assert html_text.visible_text(inputs) == "email number tel url date"
 
 
+@pytest.mark.parametrize(
+    "css, shown",
+    [
+        (".x{backface-visibility:hidden}", True),
+        ("@media print{.x{display:none}}", True),
+        ("@media screen and (max-width:600px){.x{display:none}} .y{color:red}", True),
+        ("@media (min-width: 40em){.x{display:none}}", False),
+        (".x{display:none} .x{display:block}", True),
+        (".x{display:block;color:red;DISPLAY : none}", False),
+        ("/* .x{display:none} */ @import 'a.css'; .z,.x{visibility:hidden}", False),
+        ("#i{display:inline} .x{display:none} p{display:none}", True),
+    ],
+)
+def test_page_text_follows_the_styles_of_a_normal_screen(css, shown):
+    page = f"<head><style>{css}</style></head><p id=i class='y x'>text</p>end"
+    assert html_text.visible_text(page) == ("text\n\nend" if shown else "end")
+
+
+def test_page_text_of_shown_parts_in_hidden_ones():
+    page = "<div style='visibility:hidden'>no <b style='visibility:visible'>yes</b></div><p hidden style='display:block'>also</p>"
+    assert html_text.visible_text(page) == "yes\n\nalso"
+
+
+def test_page_text_aligns_spanned_and_deep_cells():
+    table = """<table><tr><th colspan=2>Sales by region<th>n<tr><td rowspan=2>North<td>May<td>1<tr><td>June<td>22
+    <tr><td>South<td>May<td>3<tr><td colspan=99>total<td>x</table>"""
+    assert html_text.visible_text(table).split("\n") == [
+        "Sales by region  n", "North  May       1", "       June      22", "South  May       3", "total                x",
+    ]
+    deep = "<table><tr><td>" * 20 + "left<td>right" + "</table>" * 20
+    assert html_text.visible_text(deep).split() == ["left", "right"]
+
+
+def test_page_text_takes_time_in_proportion_to_length():
+    def seconds(tags: int) -> float:
+        page = "<div>" * tags + "x</b>" * tags
+        start = time.process_time()
+        assert html_text.visible_text(page) == "x" * tags
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(64_000) < 40 * seconds(8000)
+
+
 def brute_force_components(rows: list[tuple[int, str | None]]) -> dict[int, int]:
     sets = {}
     for doc_id, text in rows:
