@@ -9,6 +9,8 @@ appended.  A group of copies, however large, reaches the index as one row.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,28 +18,31 @@ from pyspark.sql import functions as F
 
 from ordercraft.llm.storage import documents_table, stored
 from ordercraft.session import scratch_folder
+from ordercraft.sources.folders import exists
 
 TEXT_DIGEST = "sha2(coalesce(text, ''), 256)"
 
 
 class DigestIndex(NamedTuple):
-    table: str
+    path: str
     buckets: int
 
 
 def open_index(spark: SparkSession, path: str, buckets: int) -> DigestIndex:
     """Open the digest index stored at ``path``, or make it.
 
-    ``buckets`` must be the number the index was made with; about one for each 256 MB of
-    index suits (40 bytes a distinct text).
+    ``buckets`` must be the number the index was made with, which is stored beside it; any other is
+    refused, since known texts would then pass for new ones.  About one for each 256 MB of index suits
+    (40 bytes a distinct text).
     """
-    table = f"digest_index_{uuid.uuid4().hex}"
-    location = path.replace("'", "\\'")
-    spark.sql(
-        f"CREATE TABLE {table} (digest BINARY, keep_id BIGINT) USING parquet "
-        f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{location}'"
-    )
-    return DigestIndex(table, buckets)
+    settings = f"{path.rstrip('/')}-buckets"
+    if exists(spark, settings):
+        made_with = spark.read.parquet(settings).first()["buckets"]
+        if made_with != buckets:
+            raise ValueError(f"the index at {path} has {made_with} buckets, not {buckets}")
+    else:
+        spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(settings)
+    return DigestIndex(path, buckets)
 
 
 def new_index(spark: SparkSession) -> DigestIndex:
@@ -46,6 +51,21 @@ def new_index(spark: SparkSession) -> DigestIndex:
     return open_index(spark, scratch_folder(spark, "digest-index"), buckets)
 
 
+@contextmanager
+def _as_table(spark: SparkSession, index: DigestIndex) -> Iterator[str]:
+    """The name of a table over the index, which the catalogue forgets afterwards; its files stay."""
+    table = f"digest_index_{uuid.uuid4().hex}"
+    location = index.path.replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE {table} (digest BINARY, keep_id BIGINT) USING parquet "
+        f"CLUSTERED BY (digest) SORTED BY (digest) INTO {index.buckets} BUCKETS LOCATION '{location}'"
+    )
+    try:
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Add the texts of ``docs`` to ``index``; return one row per distinct text with the document that stays.
 
@@ -60,14 +80,12 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
         digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
         "digest-groups",
     )
-    known = spark.table(index.table)
-    fresh = groups.select("digest", "keep_id").join(known.hint("merge"), "digest", "left_anti")
-    fresh.repartition(index.buckets, "digest").write.insertInto(index.table)
-    spark.catalog.refreshTable(index.table)
-    return stored(
-        groups.drop("keep_id").join(spark.table(index.table).hint("merge"), "digest").select("digest", "keep_id", "group_size"),
-        "digest-decisions",
-    )
+    with _as_table(spark, index) as table:
+        fresh = groups.select("digest", "keep_id").join(spark.table(table).hint("merge"), "digest", "left_anti")
+        fresh.repartition(index.buckets, "digest").write.insertInto(table)
+        spark.catalog.refreshTable(table)
+        kept = groups.drop("keep_id").join(spark.table(table).hint("merge"), "digest")
+        return stored(kept.select("digest", "keep_id", "group_size"), "digest-decisions")
 
 
 def mark_copies(docs: DataFrame, decisions: DataFrame) -> DataFrame:

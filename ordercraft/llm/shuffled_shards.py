@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from ordercraft.llm.storage import documents_table, stored
 
 POSITION_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
 
+# The matrix is drawn for this many partitions together; tasks draw their own part of it.
+PARTITIONS_TOGETHER = 1024
+
 # Documents permuted together by one task after the exchange.
 BLOCK_ROWS = 50_000
 
@@ -69,6 +74,30 @@ def communication_matrix(partition_rows: Sequence[int], shard_rows: Sequence[int
     return matrix
 
 
+def shard_borders(partition_rows: dict[int, int], shard_rows: Sequence[int], seed: int) -> Callable[[int], np.ndarray]:
+    """For each partition, up to which place of its permuted documents each shard reaches.
+
+    The driver draws how many documents groups of partitions send.  The returned function divides a
+    group's numbers among its partitions with a seed of its own, so that every task comes to the same
+    ones and nobody holds a number for each partition and shard.
+    """
+    groups: dict[int, list[int]] = {}
+    for part in sorted(partition_rows):
+        groups.setdefault(part // PARTITIONS_TOGETHER, []).append(part)
+    totals = [sum(partition_rows[part] for part in parts) for parts in groups.values()]
+    sent = dict(zip(groups, communication_matrix(totals, shard_rows, seed)))
+
+    def borders(part: int) -> np.ndarray:
+        group = part // PARTITIONS_TOGETHER
+        before = [partition_rows[p] for p in groups[group] if p <= part]
+        left = sum(partition_rows[p] for p in groups[group]) - sum(before)
+        # Those after this partition need no numbers of their own.
+        own = communication_matrix([*before, left], sent[group], seed + 1 + group)[len(before) - 1]
+        return np.cumsum(own)
+
+    return borders
+
+
 def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``docs`` with its columns under ``document``, and ``shard`` and ``slot``.
 
@@ -89,20 +118,24 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, block_row
     counts = permuted.groupBy(part.alias("part")).count().orderBy("part").collect()
     total = sum(r["count"] for r in counts)
     sizes = [total // n_shards + (k < total % n_shards) for k in range(n_shards)]
-    matrix = communication_matrix([r["count"] for r in counts], sizes, seed)
-    ends = [[sum(sent[: k + 1]) for k in range(n_shards)] for sent in matrix]
-    deal = spark.createDataFrame(
-        [(r["part"], e) for r, e in zip(counts, ends)], "part int, ends array<bigint>"
-    )
+    borders = shard_borders({r["part"]: r["count"] for r in counts}, sizes, seed)
+
+    @F.pandas_udf("int")
+    def shard_of(positions: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known: dict[int, np.ndarray] = {}
+        for batch in positions:
+            parts, places = batch.to_numpy() >> POSITION_BITS, batch.to_numpy() & ((1 << POSITION_BITS) - 1)
+            shards = np.zeros(len(batch), np.int32)
+            for own in np.unique(parts).tolist():
+                if own not in known:
+                    known = {own: borders(own)}
+                shards[parts == own] = np.searchsorted(known[own], places[parts == own], "right")
+            yield pd.Series(shards)
 
-    # A document's shard is the first whose share of the permuted partition reaches past its place.
-    place = F.col("position").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
     blocks = max(1, -(-total // (n_shards * block_rows)))
     order = F.xxhash64("position", F.lit(seed))
     dealt = (
-        permuted.withColumn("part", part)
-        .join(F.broadcast(deal), "part")
-        .withColumn("shard", F.size(F.filter("ends", lambda end: end <= place)))
+        permuted.withColumn("shard", shard_of("position"))
         .withColumn("order", order)
         .withColumn("block", F.pmod(F.shiftright("order", 20), F.lit(blocks)).cast("int"))
     )

@@ -136,16 +136,28 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_PASSAGE) -> Data
 
 
 def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """``docs`` with their repeated passages cut out of ``text``."""
+    """``docs`` with their repeated passages cut out of ``text``.
+
+    Passages may begin or end inside a character of several bytes; such a character stays.
+    """
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         def one(text: str, removed) -> str:
             raw, kept, at = text.encode("utf-8", "replace"), [], 0
+
+            def inside(place: int) -> bool:
+                return place < len(raw) and raw[place] & 0xC0 == 0x80
+
             for span in removed:
-                kept.append(raw[at : max(at, span["start"])])
-                at = max(at, span["start"] + span["length"])
-            return b"".join([*kept, raw[at:]]).decode("utf-8", "ignore")
+                start, end = span["start"], span["start"] + span["length"]
+                while inside(start):
+                    start += 1
+                while inside(end):
+                    end -= 1
+                kept.append(raw[at : max(at, start)])
+                at = max(at, start, end)
+            return b"".join([*kept, raw[at:]]).decode()
 
         return pd.Series([text if text is None or removed is None else one(text, removed) for text, removed in zip(texts, spans)])
 

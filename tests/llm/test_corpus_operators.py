@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -88,6 +89,17 @@ def test_exact_dedup_keeps_largest_id_and_remembers_texts(spark, docs, no_docs):
     assert exact_dedup.mark_copies(no_docs, exact_dedup.deduplicate(no_docs, index)).count() == 0
 
 
+def test_digest_index_refuses_another_bucket_count(spark, docs, scratch):
+    index = exact_dedup.open_index(spark, f"{scratch}/index", 3)
+    exact_dedup.deduplicate(docs, index)
+    with pytest.raises(ValueError, match="3 buckets"):
+        exact_dedup.open_index(spark, f"{scratch}/index", 4)
+    again = exact_dedup.open_index(spark, f"{scratch}/index", 3)
+    new = spark.createDataFrame([(900, BASE)], "doc_id bigint, text string")
+    assert exact_dedup.deduplicate(new, again).first()["keep_id"] == 0
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("digest_index")]
+
+
 def test_marked_copies_match_reference_sql(spark, tables):
     path = os.path.join(tables, "documents.parquet")
     expected = duckdb.sql(exact_dedup.MARK_COPIES_SQL.replace("FROM documents", f"FROM read_parquet('{path}')")).fetchall()
@@ -104,6 +116,22 @@ def test_hypergeometric_draws_follow_the_exact_law():
         assert abs(drawn[k] / 20_000 - comb(5, k) * comb(7, 4 - k) / comb(12, 4)) < 0.015
 
 
+def test_partitions_share_out_exactly_what_their_groups_send(monkeypatch):
+    monkeypatch.setattr(shuffled_shards, "PARTITIONS_TOGETHER", 3)
+    rows = {0: 5, 1: 0, 2: 9, 4: 1, 5: 30, 9: 7}
+    total = sum(rows.values())
+    sizes = [total // 4 + (k < total % 4) for k in range(4)]
+    first = Counter()
+    for seed in range(3000):
+        borders = shuffled_shards.shard_borders(rows, sizes, seed)
+        sent = {part: np.diff(borders(part), prepend=0) for part in rows}
+        assert {part: numbers.sum() for part, numbers in sent.items()} == rows
+        assert sum(sent.values()).tolist() == sizes and min(map(min, sent.values())) >= 0
+        first[int(sent[2][0])] += 1
+    ways = [math.comb(9, k) * math.comb(total - 9, sizes[0] - k) / math.comb(total, sizes[0]) for k in range(10)]
+    assert all(abs(first[k] / 3000 - ways[k]) < 0.03 for k in range(10))
+
+
 def test_shards_have_exact_sizes_and_hold_every_row(docs, no_docs):
     rows = shuffled_shards.shuffle_into_shards(docs.repartition(3), 4, seed=1, block_rows=2).collect()
     assert Counter(r.document.text for r in rows) == Counter([*TEXTS, TEXTS[5], "no id"])
@@ -277,6 +305,18 @@ def test_repeated_passages_are_cut_from_later_documents(docs, no_docs):
     assert substring_dedup.repeated_passages(no_docs).count() == 0
 
 
+def test_cut_texts_hold_only_their_own_characters(spark):
+    text = "日本語 テキスト é ab" * 3
+    size = len(text.encode())
+    rows = [(k, text) for k in range(size - 7)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    passages = spark.createDataFrame([(k, k, 7, 0) for k, _ in rows], "doc_id bigint, start bigint, length bigint, kept_in bigint")
+    for r in substring_dedup.without_repeats(docs, passages).collect():
+        start, end = r.doc_id, r.doc_id + 7
+        own = [(len(text[:k].encode()), character) for k, character in enumerate(text)]
+        assert r.text == "".join(c for at, c in own if at < start or at + len(c.encode()) > end)
+
+
 def test_chunks_survive_a_shift():
     data = np.frombuffer(BASE.encode(), np.uint8)
     moved = np.concatenate([np.frombuffer(b"some words before ", np.uint8), data])
