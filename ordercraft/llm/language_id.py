@@ -78,7 +78,7 @@ def fit_svm(profiles: np.ndarray, signs: np.ndarray) -> np.ndarray:
 
 def train(sample: pd.DataFrame) -> dict:
     """Machines for families and for pairs of related languages, from rows of ``text`` and ``label``."""
-    sample = sample[[bool(LETTER.search(text)) for text in sample["text"]]]
+    sample = sample[np.array([bool(LETTER.search(text)) for text in sample["text"]], bool)]
     profiles = np.array([trigram_profile(text) for text in sample["text"]], np.float32)
     languages = sample["label"].to_numpy(object)
     families = np.array([family_of(language) for language in languages], object)

@@ -474,3 +474,14 @@ def test_languages_hold_on_unseen_documents(spark, tables, docs):
     assert right > 0.95
     odd = {r.doc_id: r.lang_pred for r in language_id.identify_languages(docs).collect()}
     assert odd[7] == odd[8] == odd[9] == "und" and odd[0] == "en"
+
+
+def test_models_without_usable_labels(spark, tmp_path):
+    docs = "doc_id bigint, text string, lang string"
+    labels = "doc_id bigint, quality int, toxic int"
+    # Empty tables stored as files, labels of unknown documents, and documents without any language.
+    for k, (rows, marks) in enumerate([([], []), ([(1, "some text", None), (2, None, None)], [(7, 1, 1), (8, 0, 0)])]):
+        spark.createDataFrame(rows, docs).write.parquet(f"{tmp_path}/{k}/documents.parquet")
+        spark.createDataFrame(marks, labels).write.parquet(f"{tmp_path}/{k}/labels.parquet")
+        assert [r.score for r in quality_cnn.score_quality_from_tables(spark, f"{tmp_path}/{k}").collect()] == [0.5] * len(rows)
+        assert {r.lang_pred for r in language_id.identify_languages_from_tables(spark, f"{tmp_path}/{k}").collect()} <= {"und"}
