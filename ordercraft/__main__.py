@@ -45,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     _job(sub, "quarantine-orders", "set aside the feed rows the product sales cleaner drops", "feed", "quarantine", header=True)
     _job(sub, "repair-lines", "raw order files to repaired 19-field lines (text, fails if present)", "lines", "output")
     _job(sub, "quarantine-lines", "set aside the raw lines repair drops, with line numbers", "lines", "quarantine")
+    _job(sub, "load-lines", "raw order files to order records, and lines without one (Parquet)", "lines", "records", "aside")
     _job(sub, "price-catalogue", "catalogue export (Parquet) to priced, numbered products", "catalogue", "products", "unpriced")
     lists = ("given_names", "surnames", "cities", "catalogue")
     generate = _job(sub, "generate-orders", "name, city and catalogue lists (CSV) to synthetic orders (CSV)", *lists, "output")
@@ -86,6 +87,8 @@ def main(argv: list[str] | None = None) -> int:
         jobs.run_repair_order_lines(spark, args.lines, args.output)
     elif args.job == "quarantine-lines":
         jobs.run_quarantine_rejected_lines(spark, args.lines, args.quarantine)
+    elif args.job == "load-lines":
+        jobs.run_load_order_lines(spark, args.lines, args.records, args.aside)
     elif args.job == "price-catalogue":
         jobs.run_price_catalogue(spark, args.catalogue, args.products, args.unpriced)
     elif args.job == "generate-orders":

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.plans.catalogue import write_priced_catalogue
+from ordercraft.plans.line_records import lines_without_record, load_order_lines
 from ordercraft.plans.lines import rejected_lines, repair_order_lines
 from ordercraft.plans.orders import clean_orders
 from ordercraft.plans.outliers import clean_product_sales_no_outliers
@@ -71,6 +72,16 @@ def run_quarantine_rejected_lines(spark: SparkSession, lines_path: str, quaranti
     write_table(rejected, quarantine_path, partition_by=("reason",))
 
 
+def run_load_order_lines(spark: SparkSession, lines_path: str, records_path: str, aside_path: str) -> None:
+    """Raw order files to order records, and the lines that hold none to a second new folder (both Parquet)."""
+    for path in (records_path, aside_path):
+        if exists(spark, path):
+            raise FileExistsError(path)
+    lines = read_numbered_lines(spark, lines_path)
+    write_table(load_order_lines(lines), records_path)
+    write_table(lines_without_record(lines), aside_path)
+
+
 def run_price_catalogue(spark: SparkSession, catalogue_path: str, products_path: str, unpriced_path: str) -> None:
     """The catalogue export (Parquet) to priced, numbered products, setting unpriced listings aside."""
     write_priced_catalogue(spark.read.parquet(catalogue_path), products_path, unpriced_path)

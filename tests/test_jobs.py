@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from ordercraft.plans import jobs
+from ordercraft.plans import jobs, line_records
 from ordercraft.plans import lines as ln
 from ordercraft.plans import orders as o
 from ordercraft.plans import product_sales as ps
@@ -102,6 +102,13 @@ def test_line_jobs(spark, data_root, tmp_path):
     qdir = str(tmp_path / "rejected")
     jobs.run_quarantine_rejected_lines(spark, src, qdir)
     assert spark.read.parquet(qdir).count() == ln.rejected_lines(table).count()
+    records, aside = str(tmp_path / "records"), str(tmp_path / "aside")
+    jobs.run_load_order_lines(spark, src, records, aside)
+    assert spark.read.parquet(records).count() == line_records.load_order_lines(table).count()
+    assert spark.read.parquet(aside).count() == line_records.lines_without_record(table).count()
+    with pytest.raises(FileExistsError):
+        jobs.run_load_order_lines(spark, src, str(tmp_path / "new"), aside)
+    assert not os.path.exists(tmp_path / "new")
 
 
 def test_price_catalogue_job(spark, data_root, tmp_path):
