@@ -20,42 +20,44 @@ from ordercraft.llm.hashing import span_codes
 from ordercraft.llm.storage import documents_table, stored
 
 # Bytes on either side that a cut must outdo.  Chunks are longer than this, about twice as long on average.
-REACH = 24
+REACH = 16
 # A chunk without a natural cut (a long run of one letter) ends here.
 LONGEST_CHUNK = 512
-# A shorter run of repeated chunks is taken for coincidence.
-LEAST_PASSAGE = 100
+# A shorter run of repeated chunks is taken for coincidence.  A shared passage loses the bytes before its first
+# cut and after its last one, about 80 in all, so this finds passages of 250 bytes and more.
+LEAST_PASSAGE = 130
 
-GEAR = np.random.default_rng(7).integers(0, 2**32, 256, np.uint32)
+GEAR = np.random.default_rng(7).integers(0, 2**16, 256, np.uint16)
 BYTE_CODES = np.random.default_rng(11).integers(1, 2**64, 256, np.uint64)
 
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
     """The rolling hash after each byte: every step shifts it left by one bit and adds the byte's gear value.
 
-    A byte has left the 32 bits after 32 steps, so sums over 1, 2, 4, ... bytes give all hashes at once.
+    A byte has left the 16 bits after 16 steps, so sums over 1, 2, 4, ... bytes give all hashes at once.
     """
     rolled = GEAR[data]
-    for width in (1, 2, 4, 8, 16):
-        rolled[width:] += rolled[:-width] << np.uint32(width)
+    for width in (1, 2, 4, 8):
+        rolled[width:] += rolled[:-width] << np.uint16(width)
     return rolled
 
 
-def _largest_around(values: np.ndarray, reach: int) -> np.ndarray:
-    """The largest of each value and its ``reach`` neighbours on either side."""
-    edge = np.zeros(reach, values.dtype)
-    window, width = np.concatenate([edge, values, edge]), 1
-    while width * 2 <= 2 * reach + 1:
-        window = np.maximum(window[:-width], window[width:])
-        width *= 2
-    rest = 2 * reach + 1 - width
-    return np.maximum(window[: len(window) - rest], window[rest:]) if rest else window
+def _largest_in_runs(values: np.ndarray, length: int) -> np.ndarray:
+    """The largest of every ``length`` values in a row."""
+    width = 1
+    while width < length:
+        step = min(width, length - width)
+        values, width = np.maximum(values[:-step], values[step:]), width + step
+    return values
 
 
 def chunk_ends(data: np.ndarray) -> np.ndarray:
     """Where the chunks of ``data`` end; together they cover it."""
     rolled = gear_hash(data)
-    peaks = np.flatnonzero((rolled == _largest_around(rolled, REACH)) & (rolled > 0)) + 1
+    edge = np.zeros(REACH, rolled.dtype)
+    largest = _largest_in_runs(np.concatenate([edge, rolled, edge]), REACH)
+    # Of equal hashes the first one cuts, so that a run of one letter is not cut at every byte.
+    peaks = np.flatnonzero((rolled > largest[: len(data)]) & (rolled >= largest[REACH + 1 :])) + 1
     ends = np.append(peaks[peaks < len(data)], len(data))
     starts = np.append(0, ends[:-1])
     if len(ends) and (ends - starts).max() > LONGEST_CHUNK:

@@ -305,6 +305,30 @@ def test_repeated_passages_are_cut_from_later_documents(docs, no_docs):
     assert substring_dedup.repeated_passages(no_docs).count() == 0
 
 
+def test_passages_of_over_fifty_words_are_found(spark):
+    # Made-up texts: each passage of 51 words stands in two of them, between other words of 2 to 6 letters.
+    rng = random.Random(5)
+
+    def words(count: int) -> str:
+        return " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 6))) for _ in range(count))
+
+    passages = [words(51) for _ in range(300)]
+    rows = [(2 * k + late, f"{words(40)} {passage} {words(40)}") for k, passage in enumerate(passages) for late in (0, 1)]
+    rows += [(k, words(130)) for k in range(600, 900)]
+    texts = dict(rows)
+    found = {r.doc_id: r for r in substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    missed = set(range(1, 600, 2)) - set(found)
+    assert len(missed) <= 6 and not set(found) - set(range(1, 600, 2))
+    for doc_id, r in found.items():
+        assert r.kept_in == doc_id - 1
+        assert texts[doc_id][r.start : r.start + r.length] in texts[r.kept_in]
+
+
+def test_one_letter_makes_long_chunks():
+    ends = substring_dedup.chunk_ends(np.full(100_000, ord("-"), np.uint8))
+    assert ends[-1] == 100_000 and len(ends) < 220
+
+
 def test_cut_texts_hold_only_their_own_characters(spark):
     text = "日本語 テキスト é ab" * 3
     size = len(text.encode())
