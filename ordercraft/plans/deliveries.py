@@ -39,7 +39,7 @@ def restore_order_fields(raw: DataFrame) -> DataFrame:
 
     A field gets the most frequent sound value among all rows of the same product or customer, ties
     going to the smallest.  It stays as it is where the id is faulty too or no sound value exists.
-    Only rows with a faulty field are joined.
+    Only rows with a faulty field are joined; those without a sound id are spread over the tasks by their content.
     """
     whole = F.lit(True)
     for name in REFILLED_FROM:
@@ -50,8 +50,9 @@ def restore_order_fields(raw: DataFrame) -> DataFrame:
     for name, key in REFILLED_FROM.items():
         counted = raw.filter(_sound(key) & _sound(name)).groupBy(key, name).agg(F.count(F.lit(1)).alias("rows"))
         usual = counted.groupBy(key).agg(F.min_by(name, F.struct(-F.col("rows"), name)).alias(f"usual_{name}"))
-        faulty = faulty.join(usual, key, "left")
-        refill = ~_sound(name) & F.col(f"usual_{name}").isNotNull()
+        place = F.when(_sound(key), F.col(key)).otherwise(F.xxhash64(*raw.columns).cast("string"))
+        faulty = faulty.withColumn("place", place).join(usual.withColumnRenamed(key, "place"), "place", "left").drop("place")
+        refill = _sound(key) & ~_sound(name) & F.col(f"usual_{name}").isNotNull()
         values[name] = F.when(refill, F.col(f"usual_{name}")).otherwise(F.col(name))
         restored = restored + refill.cast("int")
     refilled = faulty.select(*[value.alias(name) for name, value in values.items()], restored.alias("restored"))
