@@ -9,13 +9,15 @@ first that a piece fits into in logarithmic time.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +29,11 @@ END_OF_DOCUMENT = 1
 # Rests packed together; more of them leave less padding and take more time each.
 GROUP_PIECES = 4096
 
-# Entries a Python worker remembers of each kind before it starts afresh.
-CACHED_WORDS = 900_000
-CACHED_STEMS = 600_000
+# Words a Python worker remembers before it starts afresh.
+CACHED_WORDS = 1_000_000
 
-TEXTS_AT_ONCE = 32
+# Bytes of text encoded together, unless one text has more.
+TEXT_BYTES_AT_ONCE = 16 * 2**20
 
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
@@ -42,7 +44,19 @@ def default_tokenizer() -> str:
 
 
 # Letters that stay single letters in any normal form, then ASCII punctuation.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:-@\[-`{-~]*)$"
+
+# Words that the tokenizer gets as one text.
+WORDS_IN_A_LINE = 1000
+
+
+def picked(ids: np.ndarray, ends: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``ids``, the k-th of which ends before ``ends[k]``: those numbered in ``which``, joined, and their ends."""
+    lengths = np.diff(ends, prepend=0)[which]
+    joined_ends = np.cumsum(lengths)
+    places = np.repeat(ends[which] - joined_ends, lengths)
+    places += np.arange(len(places))
+    return ids[places], joined_ends
 
 
 class WordEncoder:
@@ -50,64 +64,76 @@ class WordEncoder:
 
     Its tokens never cross white space, nor the border between letters and punctuation, and it
     ignores case.  So a text's ids are those of its words, and a plain word's ids are those of its
-    letters and of the punctuation after them.  Most words of a corpus repeat and cost a lookup.
+    letters and of the punctuation after them.  Only parts not met before reach the tokenizer; all
+    else is done for whole columns of words at once.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[bytes, bytes] = {}
-        self.stems: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.parts = pa.array([], pa.large_string())
+        self.ids, self.ends = np.zeros(0, "<u4"), np.zeros(0, np.int64)
 
     def encode(self, text: str) -> bytes:
         """The text's ids as unsigned 32-bit little-endian integers."""
-        return self.encode_texts([text])[0]
-
-    def encode_texts(self, texts: list[str]) -> list[bytes]:
-        """The ids of a few texts, whose new words are encoded together."""
-        split = [text.encode("utf-8", "replace").split() for text in texts]
-        words = set().union(*split)
-        known = self.words
-        new = words.difference(known)
-        if new:
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = words
-            self.learn(new)
-        return [b"".join(map(known.__getitem__, own)) for own in split]
-
-    def learn(self, words: set[bytes]) -> None:
-        parts: dict[bytes, tuple[str, ...]] = {}
-        for word in words:
-            text = word.decode()
-            plain = PLAIN_WORD.fullmatch(text)
-            parts[word] = (plain[1].lower(), plain[2]) if plain else (text,)
-        if len(self.stems) > CACHED_STEMS:
-            self.stems.clear()
-        stems = self.stems
-        stems[""] = b""
-        new = {part for found in parts.values() for part in found if part not in stems}
-        # Letters are encoded together, as each run of them ends with a token that ends a word.
-        letters = [part for part in new if part.isalpha() and PLAIN_WORD.fullmatch(part)]
-        if letters:
-            ids = np.array(self.encode_all([" ".join(letters)])[0], "<u4")
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            raw, start = ids.tobytes(), 0
-            for part, end in zip(letters, (4 * ends).tolist(), strict=True):
-                stems[part] = raw[start:end]
-                start = end
-        others = list(new.difference(letters))
-        for part, ids in zip(others, self.encode_all(others)):
-            stems[part] = np.array(ids, "<u4").tobytes()
-        for word, found in parts.items():
-            self.words[word] = b"".join([stems[part] for part in found])
-
-    def encode_all(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return self.encode_texts(pa.array([text.encode("utf-8", "replace")]).cast(pa.string()))[0].tobytes()
+
+    def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one text after another, and where those of each text end."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        ids, ends = picked(*self.encode_words(words.dictionary), words.indices.to_numpy())
+        last_words = np.cumsum(pc.list_value_length(split).to_numpy())
+        return ids, np.concatenate([[0], ends])[last_words]
+
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words, joined, and where those of each word end."""
+        plain = pc.extract_regex(words, PLAIN_WORD)
+        letters = pc.coalesce(pc.utf8_lower(pc.struct_field(plain, "letters")), words)
+        marks = pc.fill_null(pc.struct_field(plain, "marks"), "")
+        parts = pa.concat_arrays([letters, marks]).dictionary_encode()
+        numbers = self.numbers_of(parts.dictionary)[parts.indices.to_numpy()]
+        # The two parts of each word, one after the other.
+        ids, ends = picked(self.ids, self.ends, numbers.reshape(2, -1).T.ravel())
+        return ids, ends[1::2]
+
+    def numbers_of(self, parts: pa.Array) -> np.ndarray:
+        """The numbers under which the ids of distinct parts are remembered, new ones included."""
+        numbers = pc.fill_null(pc.index_in(parts, self.parts), -1).to_numpy().astype(np.int64)
+        if len(self.parts) + np.count_nonzero(numbers < 0) > CACHED_WORDS:
+            self.forget()
+            numbers[:] = -1
+        letters = pc.match_substring_regex(parts, "^[A-Za-zÀ-ÖØ-öø-ÿ]+$").to_numpy(zero_copy_only=False)
+        for chosen, encoded in ((letters, self.encode_letters), (~letters, self.encode_others)):
+            new = np.flatnonzero(chosen & (numbers < 0))
+            if len(new):
+                numbers[new] = len(self.parts) + np.arange(len(new))
+                added = parts.take(pa.array(new))
+                ids, lengths = encoded(added)
+                self.parts = pa.concat_arrays([self.parts, added])
+                self.ends = np.concatenate([self.ends, len(self.ids) + np.cumsum(lengths)])
+                self.ids = np.concatenate([self.ids, ids])
+        return numbers
+
+    def encode_letters(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Runs of letters are encoded together, as each ends with a token that ends a word."""
+        lines = pa.array([*range(0, len(runs), WORDS_IN_A_LINE), len(runs)], pa.int32())
+        ids, _ = self.encode_others(pc.binary_join(pa.ListArray.from_arrays(lines, runs), pa.scalar(" ", runs.type)))
+        lengths = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+        if len(lengths) != len(runs):
+            raise ValueError("the tokenizer does not end every word with a token of its own")
+        return ids, lengths
+
+    def encode_others(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = [text.ids for text in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), "<u4"), np.array([len(ids) for ids in found])
 
 
 @lru_cache(maxsize=1)
@@ -122,28 +148,41 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQU
     A document's ids end with :data:`END_OF_DOCUMENT`, so an empty or null text gives one piece of
     one id.  All pieces of a document but its last are whole sequences.
     """
-    end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = worker_encoder(tokenizer)
         for batch in batches:
-            rows = []
-            texts = [text or "" for text in batch["text"]]
-            encoded = (ids for k in range(0, len(texts), TEXTS_AT_ONCE) for ids in encoder.encode_texts(texts[k : k + TEXTS_AT_ONCE]))
-            for doc_id, ids in zip(batch["doc_id"], encoded):
-                ids += end
-                total = len(ids) // 4
-                for start in range(0, total, sequence_tokens):
-                    part = ids[4 * start : 4 * (start + sequence_tokens)]
-                    rows.append((doc_id, start, len(part) // 4, total, part))
-            frame = pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
-            yield frame.astype({"doc_id": "Int64"})
-
-    cut = docs.select("doc_id", "text").mapInPandas(pieces, PIECE_SCHEMA)
+            for rows in few_bytes_at_once(batch):
+                ids, ends = encoder.encode_texts(pc.fill_null(rows["text"], ""))
+                yield pieces_of(rows["doc_id"], np.insert(ids, ends, END_OF_DOCUMENT), ends + np.arange(1, len(ends) + 1), sequence_tokens)
+
+    cut = docs.select("doc_id", "text").mapInArrow(pieces, PIECE_SCHEMA)
     return stored(cut.withColumn("piece_id", F.monotonically_increasing_id()), "token-pieces", compression="zstd")
 
 
+def few_bytes_at_once(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of about :data:`TEXT_BYTES_AT_ONCE`, each of one row at least."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)
+    slices = np.cumsum(sizes) // TEXT_BYTES_AT_ONCE
+    firsts = np.flatnonzero(np.diff(slices, prepend=-1)).tolist()
+    for first, after in zip(firsts, [*firsts[1:], len(sizes)]):
+        yield batch.slice(first, after - first)
+
+
+def pieces_of(doc_ids: pa.Array, ids: np.ndarray, ends: np.ndarray, sequence_tokens: int) -> pa.RecordBatch:
+    """Rows of :data:`PIECE_SCHEMA` for documents whose ``ids`` stand one after another up to ``ends``."""
+    totals = np.diff(ends, prepend=0)
+    counts = -(-totals // sequence_tokens)
+    doc = np.repeat(np.arange(len(totals)), counts)
+    starts = (np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)) * sequence_tokens
+    lengths = np.minimum(totals[doc] - starts, sequence_tokens)
+    borders = np.concatenate([[0], 4 * np.cumsum(lengths)]).astype(np.int32)
+    parts = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(borders), pa.py_buffer(ids)])
+    columns = [doc_ids.take(pa.array(doc)).cast(pa.int64()), pa.array(starts), pa.array(lengths), pa.array(totals[doc]), parts]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
+
+
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each piece and its offset there, taking pieces from longest to shortest.
 

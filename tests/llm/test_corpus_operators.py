@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import sys
 import time
 import tracemalloc
 import zlib
@@ -14,6 +15,7 @@ from itertools import combinations
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -179,6 +181,36 @@ def test_word_encoder_agrees_with_the_tokenizer_on_odd_texts():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_word_encoder_handles_words_by_columns_not_one_by_one():
+    encoder = packing.WordEncoder(packing.default_tokenizer())
+    letters = "abcdefghij"
+    text = "\x0b".join("".join(letters[int(digit)] for digit in str(k)) + "." * (k % 3) for k in range(20_000)) + " "
+    calls = 0
+
+    def count(frame, event, arg):
+        nonlocal calls
+        calls += event in ("call", "c_call")
+
+    sys.setprofile(count)
+    try:
+        ids = encoder.encode(text)
+    finally:
+        sys.setprofile(None)
+    assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert calls < 5_000
+
+
+def test_packing_starts_afresh_with_words_and_splits_large_batches(spark, monkeypatch):
+    encoder = packing.WordEncoder(packing.default_tokenizer())
+    monkeypatch.setattr(packing, "CACHED_WORDS", 5)
+    for text in ("one two, three", "four five. six", "one six! seven (x)"):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(packing, "TEXT_BYTES_AT_ONCE", 4)
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(6), "text": ["longer", None, "", "ab", "cd", "e"]})
+    slices = [rows["doc_id"].to_pylist() for rows in packing.few_bytes_at_once(batch)]
+    assert sum(slices, []) == list(range(6)) and len(slices) > 1
+
+
 def test_page_text_keeps_layout_and_leaves_out_hidden_parts(spark):
     page = """<title>t</title><style>.off{display:none}</style><h1>A &amp; B</h1><p>one<p>two<br>lines
     <ul><li>x<li>y<ol><li>z</ol></ul><table><tr><th>k<th>v<tr><td>long<td>2</table><i class=off>no</i><p hidden>no</p><script>no</script>"""
