@@ -21,6 +21,8 @@ worked off in batches of steady size instead of one huge batch.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,6 +131,10 @@ def start_clean_product_sales(
 # The newest versions of the report that a running job keeps, so that a reader can finish with an older one.
 REPORT_VERSIONS = 3
 
+# The running totals are one row per group, so a few partitions hold them.  Each task of a batch reports to the
+# driver on every partition of the state: that traffic grows with the square of their number, in every batch.
+STATE_PARTITIONS = 16
+
 REPORT_SCHEMA = "Category string, country string, Sales double, Units_Sold bigint"
 
 
@@ -147,6 +153,18 @@ def _publish(report_path: str):
     return write
 
 
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream started inside gets few state partitions; one restarted keeps those in its checkpoint."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(before), STATE_PARTITIONS)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_sales_by_category_country(
     spark: SparkSession,
     landing_path: str,
@@ -169,7 +187,8 @@ def start_sales_by_category_country(
     )
     report = sales_report(clean_product_sales(feed), by_country=True)
     writer = report.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path)
-    return _trigger(writer.foreachBatch(_publish(report_path)), available_now, interval).start()
+    with _few_state_partitions(spark):
+        return _trigger(writer.foreachBatch(_publish(report_path)), available_now, interval).start()
 
 
 def _batch_of(version: str) -> int:

@@ -90,6 +90,22 @@ def test_a_running_report_keeps_few_versions(spark, data_root, tmp_path):
     assert _rows(feeds.read_sales_report(spark, report)) == _rows(expected)
 
 
+def test_running_report_keeps_its_few_totals_in_few_partitions(spark, data_root, tmp_path):
+    orders = spark.read.parquet(os.path.join(data_root, "sf0.001", "shop_orders.parquet"))
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "40")
+    try:
+        report = _run(spark, feeds.start_sales_by_category_country, _waves(orders, 2), _land_orders, str(tmp_path))
+        assert spark.conf.get(key) == "40"
+    finally:
+        spark.conf.set(key, before)
+    partitions = [name for name in os.listdir(tmp_path / "ckpt" / "state" / "0") if name.isdigit()]
+    assert len(partitions) == feeds.STATE_PARTITIONS
+    expected = ps.sales_report(ps.clean_product_sales(orders.select(*ORDER_FIELDS)), by_country=True)
+    assert _rows(feeds.read_sales_report(spark, report)) == _rows(expected)
+
+
 def test_report_before_any_batch_is_empty(spark, tmp_path):
     report = feeds.read_sales_report(spark, str(tmp_path / "nothing"))
     assert report.count() == 0 and report.columns == ["Category", "country", "Sales", "Units_Sold"]
