sales_as_reported: go through the order history once

Symptom: the report read the shuffled order history twice, once for its monthly changes and once to find the first report of each month.
Evidence: over 1,557,803 feed rows it wrote 503 MB of shuffle data but read 751 MB; the sort and the windows over all versions ran in two stages.
Fix: running totals are taken over the monthly changes alone, and each is repeated until the next change, so no join with a second copy of the changes is needed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 907 -> 610 s, shuffle 5.10 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 44 -> 26 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 4282 -> 2605 s, shuffle 30.52 -> 27.69 GB, spill 3.00 -> 2.99 GB, read 6.85 -> 6.85 GB, longest task 81 -> 52 s, peak JVM execution memory of a task 1007 -> 940 MB; with hot keys, at 1 GB of input CPU 937 -> 652 s, shuffle 5.04 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 48 -> 28 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -73,18 +73,20 @@ def sales_as_reported(raw: DataFrame) -> DataFrame:
             sum_money(F.col("price"), F.col("qty").cast("bigint") * F.col("change.sign")).alias("total"),
         )
     )
-    # Every later report shows a month of orders again: one row for each pair of months.
-    reports = months.agg(F.sort_array(F.collect_list("month"))).scalar()
-    every = changes.groupBy("order_month").agg(F.min("report_month").alias("first"))
-    every = every.select("order_month", "first", F.explode(reports).alias("report_month")).filter("report_month >= first").drop("first")
-    so_far = Window.partitionBy("order_month").orderBy("report_month").rowsBetween(Window.unboundedPreceding, 0)
-    running = every.join(changes, ["order_month", "report_month"], "left").select(
-        "report_month",
+    # Totals hold from the report in which they change until the next such report: only these few rows are repeated.
+    by_report = Window.partitionBy("order_month").orderBy("report_month")
+    so_far = by_report.rowsBetween(Window.unboundedPreceding, 0)
+    totals = changes.select(
         "order_month",
+        F.col("report_month").alias("first"),
+        F.lead("report_month").over(by_report).alias("next"),
         F.sum("orders").over(so_far).alias("orders"),
         F.coalesce(cents(sum_totals(F.col("total"), so_far)), F.lit(0.0)).alias("revenue"),
     )
-    return running.filter("orders > 0")
+    reports = months.agg(F.sort_array(F.collect_list("month"))).scalar()
+    shown = totals.filter("orders > 0").withColumn("report_month", F.explode(reports))
+    shown = shown.filter("report_month >= first AND (next IS NULL OR report_month < next)")
+    return shown.select("report_month", "order_month", "orders", "revenue")
 
 
 def sales_as_reported_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,6 +49,45 @@ def test_history_of_returning_and_repeated_versions(spark):
     assert found == [("01-02", "01-05", 1), ("01-05", "01-09", 2), ("01-09", "", 1)]
 
 
+def _delivered(spark, *orders):
+    """A made-up feed: per row the file's arrival day and the fields that differ from a plain order of one piece for 1.5."""
+    plain = dict.fromkeys(ORDER_FIELDS, "1") | {"datetime": "2024-01-05 10:00:00", "price": "1.5"}
+    rows = [plain | fields | {"source_file": f"inbox/{day}/a.csv"} for day, fields in orders]
+    return spark.createDataFrame(rows, ", ".join(f"{name} string" for name in (*ORDER_FIELDS, "source_file")))
+
+
+def test_reports_repeat_totals_until_they_change(spark):
+    february = {"datetime": "2024-02-01 10:00:00"}
+    feed = _delivered(
+        spark,
+        ("2024-01-10", {}),
+        ("2024-01-10", {}),
+        ("2024-02-10", {"order_id": "2", "price": "NaN"}),
+        ("2024-02-11", {"order_id": None}),
+        ("2024-03-10", {"order_id": "2", "price": "NaN"}),
+        ("2024-04-10", february),
+        ("2024-04-10", {"order_id": "2"} | february),
+        ("2024-05-10", {"order_id": "3", "datetime": "no date"}),
+        ("2024-06-10", {"qty": "4"}),
+    )
+    found = sorted(tuple(row) for row in history.sales_as_reported(feed).collect())
+    assert found == [
+        ("2024-01", "2024-01", 1, 1.5),
+        ("2024-02", "2024-01", 2, 1.5),
+        ("2024-03", "2024-01", 2, 1.5),
+        ("2024-04", "2024-02", 2, 3.0),
+        ("2024-05", "2024-02", 2, 3.0),
+        ("2024-06", "2024-01", 1, 6.0),
+        ("2024-06", "2024-02", 1, 1.5),
+    ]
+
+
+def test_report_goes_through_the_history_once(spark, tables, capsys):
+    history.sales_as_reported_from_tables(spark, tables).explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("partial_max(struct(source_file") == 1 and "Join" not in plan
+
+
 def test_baskets_equal_a_plain_scan(spark):
     rng = random.Random(4)
     moments = {c: sorted({datetime(2024, 2, 27) + timedelta(seconds=rng.choice([600, 1800, 1801]) * k) for k in range(200) if rng.random() < 0.8}) for c in (1, 2)}
