sales_as_reported: shuffle order versions without repeated columns

Symptom: the order history behind the report shuffles every version twice, each time with the order id written twice and with the hour and the total, which follow from other columns.
Evidence: over 1,557,803 feed rows the two shuffles by order wrote 254 and 248 MB, nearly all of the report's 503 MB.
Fix: the history keeps these three columns out of the shuffled rows and adds them again at the end, by the rules of the order cleaning.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 907 -> 610 s, shuffle 5.10 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 44 -> 26 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 4282 -> 2605 s, shuffle 30.52 -> 27.69 GB, spill 3.00 -> 2.99 GB, read 6.85 -> 6.85 GB, longest task 81 -> 52 s, peak JVM execution memory of a task 1007 -> 940 MB; with hot keys, at 1 GB of input CPU 937 -> 652 s, shuffle 5.04 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 48 -> 28 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordercraft.functions.money import cents, sum_money, sum_totals
-from ordercraft.plans.orders import REVENUE_SQL, clean_orders
+from ordercraft.plans.orders import REVENUE_SQL, clean_orders, hour_of, line_total
 from ordercraft.plans.sql_fragments import CLEAN_ORDERS_SQL
 from ordercraft.plans.tables import order_feed
 from ordercraft.schema import CLEAN_ORDER_COLUMNS
@@ -30,14 +30,16 @@ def order_history(raw: DataFrame) -> DataFrame:
     each order and day is compared with the one before it.
     """
     dated = clean_orders(raw, keep=["source_file"]).withColumn("valid_from", arrival_day()).filter("valid_from IS NOT NULL")
-    latest = F.max(F.struct("source_file", *CLEAN_ORDER_COLUMNS)).alias("latest")
+    # The id is the key, and hour and total follow from other columns: the rows are shuffled without them.
+    compared = [name for name in CLEAN_ORDER_COLUMNS if name not in ("order_id", "hour", "total")]
+    latest = F.max(F.struct("source_file", *compared)).alias("latest")
     by_day = dated.groupBy("order_id", "valid_from").agg(latest)
-    versions = by_day.select(
-        "order_id", "valid_from", F.struct(*[F.col(f"latest.{name}") for name in CLEAN_ORDER_COLUMNS]).alias("version")
-    )
+    versions = by_day.select("order_id", "valid_from", F.struct(*[F.col(f"latest.{name}") for name in compared]).alias("version"))
     days = Window.partitionBy("order_id").orderBy("valid_from")
     changed = versions.withColumn("before", F.lag("version").over(days)).filter(~F.col("version").eqNullSafe(F.col("before")))
-    return changed.withColumn("valid_to", F.lead("valid_from").over(days)).select("version.*", "valid_from", "valid_to")
+    valid = changed.withColumn("valid_to", F.lead("valid_from").over(days)).select("order_id", "version.*", "valid_from", "valid_to")
+    whole = valid.withColumns({"hour": hour_of(F.col("time")), "total": line_total()})
+    return whole.select(*CLEAN_ORDER_COLUMNS, "valid_from", "valid_to")
 
 
 def order_history_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

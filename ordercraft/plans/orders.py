@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.functions.money import cents, sum_money
@@ -24,6 +24,16 @@ from ordercraft.plans.tables import order_feed
 from ordercraft.schema import CLEAN_ORDER_COLUMNS
 
 
+def hour_of(time: Column) -> Column:
+    """The text of ``time`` before its first colon."""
+    return split_part(time, ":", 0)
+
+
+def line_total() -> Column:
+    """Quantity times price of an order row."""
+    return F.col("qty") * F.col("price")
+
+
 def derive_report_columns(typed: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Add date, time, hour, the two category parts and the line total; drop their sources.
 
@@ -37,10 +47,10 @@ def derive_report_columns(typed: DataFrame, keep: Iterable[str] = ()) -> DataFra
         {
             "date": split_part(F.col("datetime"), " ", 0),
             "time": time,
-            "hour": split_part(time, ":", 0),
+            "hour": hour_of(time),
             "product_category_1": split_part(F.col("product_category"), ",", 0),
             "product_category_2": split_part(F.col("product_category"), ",", 1),
-            "total": F.col("qty") * F.col("price"),
+            "total": line_total(),
         }
     ).select(*CLEAN_ORDER_COLUMNS, *keep)
 

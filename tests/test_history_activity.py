@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordercraft.plans import activity, deliveries, history
+from ordercraft.plans.orders import clean_orders
 from ordercraft.plans.tables import order_feed
 from ordercraft.schema import CLEAN_ORDER_COLUMNS, ORDER_FIELDS
 from tests.compare import assert_same_rows
@@ -88,6 +89,20 @@ def test_report_goes_through_the_history_once(spark, tables, capsys):
     assert plan.count("partial_max(struct(source_file") == 1 and "Join" not in plan
 
 
+def test_history_shuffles_no_column_that_follows_from_others(spark, capsys):
+    times = ["2024-01-05 10:00:00", "2024-01-05", "2024-01-05 1000", "2024-01-05 "]
+    amounts = [{"qty": "3", "price": "0.1"}, {"qty": "0", "price": "7.25"}, {"price": "NaN"}, {"qty": "-2", "price": "-0.0"}]
+    orders = [{"order_id": f"{k}", "datetime": t} | amount for k, (t, amount) in enumerate(zip(times, amounts))]
+    feed = _delivered(spark, *[("2024-01-10", fields) for fields in orders])
+    found = history.order_history(feed)
+    expected = clean_orders(feed)
+    assert sorted(map(repr, found.drop("valid_from", "valid_to").collect())) == sorted(map(repr, expected.collect()))
+    assert expected.count() == len(orders)
+    found.explain(mode="formatted")
+    latest = capsys.readouterr().out.split("partial_max(struct(")[1].split("))")[0]
+    assert "source_file" in latest and not any(name in latest for name in ("order_id", "hour", "total"))
+
+
 def test_baskets_equal_a_plain_scan(spark):
     rng = random.Random(4)
     moments = {c: sorted({datetime(2024, 2, 27) + timedelta(seconds=rng.choice([600, 1800, 1801]) * k) for k in range(200) if rng.random() < 0.8}) for c in (1, 2)}
